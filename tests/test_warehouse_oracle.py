@@ -1,0 +1,27 @@
+"""Silver and gold tables equal their SQL statements run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_bag, duck, duck_rows, rows_of, sf_dir
+from strata.plans import gold, jobs, silver
+
+CASES = [
+    ("silver_customers", jobs.silver_customers, silver.SILVER_CUSTOMERS_SQL),
+    ("silver_products", jobs.silver_products, silver.SILVER_PRODUCTS_SQL),
+    ("silver_sales", jobs.silver_sales, silver.SILVER_SALES_SQL),
+    ("silver_demographics", jobs.silver_demographics, silver.SILVER_DEMOGRAPHICS_SQL),
+    ("silver_locations", jobs.silver_locations, silver.SILVER_LOCATIONS_SQL),
+    ("silver_categories", jobs.silver_categories, silver.SILVER_CATEGORIES_SQL),
+    ("dim_customers", jobs.dim_customers, gold.DIM_CUSTOMERS_SQL),
+    ("dim_products", jobs.dim_products, gold.DIM_PRODUCTS_SQL),
+    ("fact_sales", jobs.fact_sales, gold.FACT_SALES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_oracle(spark, folder, name, job, sql):
+    path = sf_dir(folder)
+    assert_same_bag(rows_of(job(spark, path)), duck_rows(duck(path), sql))
