@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import gold, silver
+from strata.plans import checks, gold, profiles, reports, silver
+from strata.session import run_root
 from strata.sources.tables import read_all_bronze, read_bronze
 
 
@@ -61,3 +62,174 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Gold sales fact."""
     return gold.build_gold(_silver(spark, folder))["fact_sales"]
+
+
+# ------------------------------------------------------------- quality checks
+
+def _bronze_silver(spark: SparkSession, folder: str):
+    bronze = read_all_bronze(spark, folder)
+    return bronze, silver.build_silver(bronze)
+
+
+def _check_job(name: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        bronze, cleaned = _bronze_silver(spark, folder)
+        return checks.BRONZE_CHECKS[name](bronze, cleaned)
+    job.__name__ = name
+    job.__doc__ = f"Data-quality check {name} over the raw tables."
+    return job
+
+
+def _gold_check_job(name: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        cleaned = _silver(spark, folder)
+        return checks.GOLD_CHECKS[name](cleaned, gold.build_gold(cleaned))
+    job.__name__ = name
+    job.__doc__ = f"Gold integration check {name}."
+    return job
+
+
+cust_key_violations = _check_job("cust_key_violations")
+cust_untrimmed_names = _check_job("cust_untrimmed_names")
+cust_gender_values = _check_job("cust_gender_values")
+prd_untrimmed_names = _check_job("prd_untrimmed_names")
+prd_cost_null_or_negative = _check_job("prd_cost_null_or_negative")
+prd_line_values = _check_job("prd_line_values")
+prd_date_order_violations = _check_job("prd_date_order_violations")
+sales_unknown_products = _check_job("sales_unknown_products")
+sales_invalid_order_dates = _check_job("sales_invalid_order_dates")
+sales_date_order_violations = _check_job("sales_date_order_violations")
+sales_measure_violations = _check_job("sales_measure_violations")
+sales_repair_preview = _check_job("sales_repair_preview")
+demo_birthdate_out_of_range = _check_job("demo_birthdate_out_of_range")
+demo_gender_values = _check_job("demo_gender_values")
+loc_unknown_customers = _check_job("loc_unknown_customers")
+loc_country_values = _check_job("loc_country_values")
+cat_unused_categories = _check_job("cat_unused_categories")
+prd_unknown_categories = _check_job("prd_unknown_categories")
+cat_untrimmed_text = _check_job("cat_untrimmed_text")
+cat_category_values = _check_job("cat_category_values")
+cat_subcategory_values = _check_job("cat_subcategory_values")
+cat_maintenance_values = _check_job("cat_maintenance_values")
+
+customer_join_fanout = _gold_check_job("customer_join_fanout")
+gender_source_conflicts = _gold_check_job("gender_source_conflicts")
+product_join_fanout = _gold_check_job("product_join_fanout")
+fact_missing_customers = _gold_check_job("fact_missing_customers")
+fact_missing_products = _gold_check_job("fact_missing_products")
+
+
+def bronze_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All bronze and silver checks in one run; findings stored below a fresh run folder."""
+    bronze, cleaned = _bronze_silver(spark, folder)
+    return checks.bronze_quality_suite(spark, bronze, cleaned,
+                                       f"{run_root(spark, 'checks')}/bronze_checks")
+
+
+def gold_integration_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The five gold integration checks in one run; findings stored below a run folder."""
+    cleaned = _silver(spark, folder)
+    return checks.gold_integration_suite(spark, cleaned, gold.build_gold(cleaned),
+                                         f"{run_root(spark, 'checks')}/gold_checks")
+
+
+# ------------------------------------------------------------------- profiles
+
+def value_domain_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw values of every coded column, with row counts."""
+    return profiles.value_domain_profile(read_all_bronze(spark, folder))
+
+
+def untrimmed_text_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Leading and trailing spaces counted in every raw string column."""
+    return profiles.untrimmed_text_scan(read_all_bronze(spark, folder))
+
+
+def key_violations_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated or NULL natural keys of every raw table."""
+    return profiles.key_violations_all(read_all_bronze(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and NULLs of every raw column."""
+    return profiles.null_profile(read_all_bronze(spark, folder))
+
+
+def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct values of every raw column (exact when small)."""
+    return profiles.approx_distinct_profile(read_all_bronze(spark, folder))
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw string values wider than their declared column width."""
+    return profiles.conform_schema(read_all_bronze(spark, folder))
+
+
+def orphan_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched rows both ways for every relationship of the silver tables."""
+    return profiles.orphan_keys_report(_silver(spark, folder))
+
+
+def key_normalization_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned keys that several raw keys collapse into."""
+    return profiles.key_normalization_collisions(read_all_bronze(spark, folder))
+
+
+# -------------------------------------------------------------------- reports
+
+def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return gold.build_gold(_silver(spark, folder))
+
+
+def sales_by_year_country_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by order year, customer country and product category over the star."""
+    g = _star(spark, folder)
+    return reports.sales_by_year_country_category(g["fact_sales"], g["dim_customers"],
+                                                  g["dim_products"])
+
+
+def monthly_sales_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales, quantity, orders and customers per product line."""
+    g = _star(spark, folder)
+    return reports.monthly_sales_by_product_line(g["fact_sales"], g["dim_products"])
+
+
+def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, lines, amount and first/last order date of every gold customer."""
+    g = _star(spark, folder)
+    return reports.customer_sales_summary(g["dim_customers"], g["fact_sales"])
+
+
+def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best-selling current products per category."""
+    g = _star(spark, folder)
+    return reports.top_products_by_category(g["fact_sales"], g["dim_products"])
+
+
+def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile line amount per category."""
+    g = _star(spark, folder)
+    return reports.approx_sales_quantiles(g["fact_sales"], g["dim_products"])
+
+
+def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customers per order month."""
+    return reports.approx_monthly_customers(
+        silver.clean_sales(read_bronze(spark, folder, "crm_sales_details")))
+
+
+def sales_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines changed by each silver sales rule."""
+    return reports.sales_repair_audit(read_bronze(spark, folder, "crm_sales_details"))
+
+
+def sales_invalid_int_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid integer dates of the three raw sales date columns."""
+    return reports.sales_invalid_int_dates(read_bronze(spark, folder, "crm_sales_details"))
+
+
+def product_version_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales line with the product version valid on its order date and the margin."""
+    return reports.product_version_at_order(
+        silver.clean_sales(read_bronze(spark, folder, "crm_sales_details")),
+        silver.clean_products(read_bronze(spark, folder, "crm_prd_info")))

@@ -1,0 +1,89 @@
+"""Checks, profiles and reports equal their SQL statements run by DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_bag, duck, duck_rows, rows_of, sf_dir
+from strata.plans import checks, jobs, profiles, reports
+
+EXACT = {**checks.CHECK_SQL, **checks.GOLD_CHECK_SQL,
+         "value_domain_profile": profiles.VALUE_DOMAIN_PROFILE_SQL,
+         "untrimmed_text_scan": profiles.UNTRIMMED_TEXT_SCAN_SQL,
+         "key_violations_all": profiles.KEY_VIOLATIONS_ALL_SQL,
+         "null_profile": profiles.NULL_PROFILE_SQL,
+         "conform_schema": profiles.CONFORM_SCHEMA_SQL,
+         "key_normalization_collisions": profiles.KEY_NORMALIZATION_COLLISIONS_SQL,
+         "orphan_keys_report": profiles.ORPHAN_KEYS_REPORT_SQL,
+         "sales_by_year_country_category": reports.SALES_BY_YEAR_COUNTRY_CATEGORY_SQL,
+         "monthly_sales_by_product_line": reports.MONTHLY_SALES_BY_PRODUCT_LINE_SQL,
+         "customer_sales_summary": reports.CUSTOMER_SALES_SUMMARY_SQL,
+         "top_products_by_category": reports.TOP_PRODUCTS_BY_CATEGORY_SQL,
+         "sales_repair_audit": reports.SALES_REPAIR_AUDIT_SQL,
+         "sales_invalid_int_dates": reports.SALES_INVALID_INT_DATES_SQL,
+         "product_version_at_order": reports.PRODUCT_VERSION_AT_ORDER_SQL}
+
+ORDERED = {"sales_measure_violations": 3, "loc_country_values": 1, "sales_repair_preview": None}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(EXACT))
+def test_matches_oracle(spark, folder, name):
+    path = sf_dir(folder)
+    got = rows_of(getattr(jobs, name)(spark, path))
+    want = duck_rows(duck(path), EXACT[name])
+    assert_same_bag(got, want)
+    if name in ORDERED:
+        if ORDERED[name] is None:
+            keys = [(r[3], r[1], r[4]) for r in got]
+        else:
+            keys = [r[:ORDERED[name]] for r in got]
+        assert keys == sorted(keys, key=lambda t: [(v is not None, v) for v in t])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_monthly_customer_estimate_within_tolerance(spark, folder):
+    path = sf_dir(folder)
+    got = {r[0]: (r[1], r[2]) for r in rows_of(jobs.approx_monthly_customers(spark, path))}
+    want = {r[0]: (r[1], r[2]) for r in duck_rows(duck(path), reports.APPROX_MONTHLY_CUSTOMERS_SQL)}
+    assert got.keys() == want.keys()
+    for k, (lines, est) in got.items():
+        assert lines == want[k][0]
+        assert abs(est - want[k][1]) <= 0.05 * want[k][1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_distinct_profile_exact_when_small(spark, folder):
+    path = sf_dir(folder)
+    con = duck(path)
+    got = rows_of(jobs.approx_distinct_profile(spark, path))
+    assert len(got) == len(rows_of(jobs.null_profile(spark, path)))
+    for table, column, est in got:
+        exact = con.execute(f"SELECT count(DISTINCT {column}) FROM {table}").fetchone()[0]
+        if exact <= 1000:
+            assert est == exact, (table, column)
+        else:
+            assert abs(est - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quantiles_rank_within_one_percent(spark, folder):
+    path = sf_dir(folder)
+    con = duck(path)
+    from strata.plans.gold import GOLD_CTES
+    values = {}
+    for cat, amount in con.execute(
+            f"WITH {GOLD_CTES} SELECT p.category, f.sales_amount FROM fact_sales f "
+            "LEFT JOIN dim_products p ON p.product_key = f.product_key "
+            "WHERE f.sales_amount IS NOT NULL").fetchall():
+        values.setdefault(cat, []).append(amount)
+    got = rows_of(jobs.approx_sales_quantiles(spark, path))
+    assert {r[0] for r in got} == set(values)
+    for cat, n, p50, p90 in got:
+        xs = sorted(values[cat])
+        assert n == len(xs)
+        for q, v in ((0.5, p50), (0.9, p90)):
+            lo = sum(1 for x in xs if x < v)
+            hi = sum(1 for x in xs if x <= v)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (cat, q, v)
