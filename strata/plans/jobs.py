@@ -6,11 +6,14 @@ These are the warehouse's entry points; every job reads the full tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, gold, profiles, reports, silver
+from strata.plans import checks, gold, loads, merges, profiles, reports, silver
 from strata.session import run_root
-from strata.sources.tables import read_all_bronze, read_bronze
+from strata.sources import extracts
+from strata.sources.tables import TableStore, read_all_bronze, read_bronze, read_table
 
 
 def _silver(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -233,3 +236,98 @@ def product_version_at_order(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_version_at_order(
         silver.clean_sales(read_bronze(spark, folder, "crm_sales_details")),
         silver.clean_products(read_bronze(spark, folder, "crm_prd_info")))
+
+
+# ---------------------------------------------------------- loads and merges
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "extract_lines")
+
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, run_root(spark, label))
+
+
+def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivered file into its bronze table; per-file read/loaded/rejected counts."""
+    return loads.load_bronze(spark, _lines(spark, folder), _store(spark, "bronze"))
+
+
+def csv_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed bronze sales rows parsed from every delivered sales file, with their source."""
+    lines = _lines(spark, folder)
+    sales = lines.where(extracts.target_table("file_name") == "crm_sales_details")
+    return extracts.typed_rows(extracts.classify(sales), "crm_sales_details", keep_source=True)
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every malformed delivered line with the reason it was rejected."""
+    return extracts.quarantine(extracts.classify(_lines(spark, folder)))
+
+
+def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered data rows against loaded rows, per bronze table."""
+    store = _store(spark, "bronze")
+    loads.load_bronze(spark, _lines(spark, folder), store)
+    return loads.reconcile_row_counts(spark, store)
+
+
+def load_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the six silver tables into a fresh store; rows written per table."""
+    return loads.load_silver(spark, read_all_bronze(spark, folder), _store(spark, "silver"))
+
+
+def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver, store the dimensions and the fact, publish three views."""
+    store = _store(spark, "gold")
+    loads.load_silver(spark, read_all_bronze(spark, folder), store)
+    return loads.publish_gold(spark, store)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh: silver, gold, both quality suites; row counts per table."""
+    return loads.warehouse_refresh(spark, read_all_bronze(spark, folder),
+                                   _store(spark, "refresh"), run_id=uuid.uuid4().hex)
+
+
+def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A refresh stopped after three silver tables, then rerun with the same run id.
+
+    The rerun skips the tables the stopped run had already switched and ends
+    in the same state as one uninterrupted refresh.
+    """
+    bronze = read_all_bronze(spark, folder)
+    store = _store(spark, "restart")
+    run_id = uuid.uuid4().hex
+    stop_after = loads.SILVER_STEPS[2]
+
+    def stop(layer: str, table: str, seconds: float) -> None:
+        if layer == "silver" and table == stop_after:
+            raise loads.StopRefresh(f"stopped after {layer}.{table}")
+
+    try:
+        loads.warehouse_refresh(spark, bronze, store, run_id=run_id, on_table=stop)
+    except loads.StopRefresh:
+        pass
+    return loads.warehouse_refresh(spark, bronze, store, run_id=run_id)
+
+
+def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivered customer files into the stored silver customers."""
+    delivered = merges.delivered_rows(_lines(spark, folder), "crm_cust_info")
+    return merges.customer_upsert(spark, read_bronze(spark, folder, "crm_cust_info"),
+                                  delivered, _store(spark, "customers"))
+
+
+def product_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivered product versions into the stored silver product history."""
+    delivered = merges.delivered_rows(_lines(spark, folder), "crm_prd_info")
+    return merges.product_history_merge(spark, read_bronze(spark, folder, "crm_prd_info"),
+                                        delivered, _store(spark, "products"))
+
+
+def sales_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the delivered sales files to silver sales, each exactly once."""
+    return merges.sales_incremental_append(
+        spark, read_bronze(spark, folder, "crm_sales_details"), _lines(spark, folder),
+        run_root(spark, "sales"))

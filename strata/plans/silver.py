@@ -67,9 +67,15 @@ def clean_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
         "prd_start_dt", "prd_end_dt"), load_ts)
 
 
-def clean_sales(raw: DataFrame, load_ts: dt.datetime = LOAD_TS, strict: bool = False) -> DataFrame:
-    """Integer dates to dates; amount and price repaired from the raw values. Drops no rows."""
+def clean_sales(raw: DataFrame, load_ts: dt.datetime = LOAD_TS, strict: bool = False,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Integer dates to dates; amount and price repaired from the raw values. Drops no rows.
+
+    ``keep`` names extra input columns (such as the source file and line) to
+    carry in front of the cleaned ones.
+    """
     return stamp(raw.select(
+        *keep,
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         int_to_date("sls_order_dt", strict).alias("sls_order_dt"),
         int_to_date("sls_ship_dt", strict).alias("sls_ship_dt"),

@@ -17,6 +17,7 @@ from strata.sources.schemas import BRONZE
 
 _VERSION_PREFIX = "v"
 _COMMIT_MARKER = "_SUCCESS"
+_RUN_MARKER = "_RUN"
 
 
 def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -64,19 +65,14 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
+    """The first line of a small marker file."""
     fs, jpath = _fs(spark, path)
-    stream = fs.open(jpath)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
     try:
-        data = bytearray()
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 4096)
-        while True:
-            n = stream.read(buf)
-            if n <= 0:
-                break
-            data.extend(bytes(buf)[:n])
-        return data.decode("utf-8")
+        return reader.readLine() or ""
     finally:
-        stream.close()
+        reader.close()
 
 
 class TableStore:
@@ -111,18 +107,29 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {layer}.{table}")
         return self.spark.read.parquet(path)
 
-    def full_refresh(self, df: DataFrame, layer: str, table: str) -> str:
+    def full_refresh(self, df: DataFrame, layer: str, table: str,
+                     run_id: str | None = None) -> str:
         """Replace a table's contents: write a new version, visible only once committed.
 
         Reruns never accumulate rows, and a failed write leaves the previous
-        version as the readable one.
+        version as the readable one.  With ``run_id`` the version records which
+        run wrote it, so a restarted run can skip tables it already switched.
         """
         existing = self._versions(layer, table)
         number = max([int(v[1:]) for v in existing], default=0) + 1
         path = f"{self.table_path(layer, table)}/{_VERSION_PREFIX}{number:06d}"
         df.write.mode("errorifexists").parquet(path)
+        if run_id:
+            write_marker(self.spark, f"{path}/{_RUN_MARKER}", run_id)
         return path
 
+    def written_by(self, run_id: str, layer: str, table: str) -> bool:
+        """Whether the current version of a table was written by run ``run_id``."""
+        path = self.current_path(layer, table)
+        marker = f"{path}/{_RUN_MARKER}" if path else None
+        return bool(marker and path_exists(self.spark, marker)
+                    and read_marker(self.spark, marker) == run_id)
+
     def publish_view(self, layer: str, table: str, view_name: str | None = None) -> DataFrame:
         """Register the current version of a stored table as a named view for SQL users."""
         df = self.read(layer, table)
