@@ -110,13 +110,13 @@ def approx_sales_quantiles(fact: DataFrame, products: DataFrame,
                     F.col("q")[1].cast("int").alias("p90")))
 
 
-def approx_monthly_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_customers(sales: DataFrame, lg_k: int = 14) -> DataFrame:
     """Exact line count and estimated distinct buying customers per order month.
 
     Months with few customers are counted exactly (see ``approx_distinct_by``).
     """
     out = approx_distinct_by(sales, month_start("sls_order_dt"), "order_month",
-                             "sls_cust_id", rsd)
+                             "sls_cust_id", lg_k)
     return out.select("order_month", F.col("n_rows").alias("lines"),
                       F.col("distinct_estimate").alias("customers_estimate"))
 
