@@ -12,6 +12,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _calendar_date(x: Column) -> Column:
+    """The date written by an eight-digit positive ``yyyymmdd`` integer, else NULL.
+
+    Built from integer arithmetic (year, month, day checked against the
+    month's last day) rather than a text parse, which is several times
+    cheaper per row and exact for every 8-digit value.
+    """
+    year = (x / 10000).cast("int")
+    month = (x / 100).cast("int") % 100
+    day = x % 100
+    shape_ok = (x >= 10_000_000) & (x <= 99_999_999) & month.between(1, 12) & (day >= 1)
+    month_end = F.dayofmonth(F.last_day(F.when(shape_ok, F.make_date(year, month, F.lit(1)))))
+    return F.when(shape_ok & (day <= month_end), F.make_date(year, month, day))
+
+
 def int_to_date(c: str | Column, strict: bool = False) -> Column:
     """A ``yyyymmdd`` integer as a date.
 
@@ -20,9 +35,10 @@ def int_to_date(c: str | Column, strict: bool = False) -> Column:
     date (``20230230``) become NULL, or raise when ``strict``.
     """
     x = _col(c)
-    text = x.cast("string")
-    parse = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((x != 0) & (F.length(text) == 8), parse)
+    if strict:
+        text = x.cast("string")
+        return F.when((x != 0) & (F.length(text) == 8), F.to_date(text, "yyyyMMdd"))
+    return _calendar_date(x)
 
 
 def is_invalid_int_date(c: str | Column, calendar: bool = False) -> Column:
@@ -34,7 +50,7 @@ def is_invalid_int_date(c: str | Column, calendar: bool = False) -> Column:
     x = _col(c)
     bad = (x <= 0) | (F.length(x.cast("string")) != 8)
     if calendar:
-        bad = bad | F.try_to_date(x.cast("string"), "yyyyMMdd").isNull()
+        bad = bad | _calendar_date(x).isNull()
     return x.isNotNull() & bad
 
 

@@ -17,10 +17,18 @@ from pyspark.sql import functions as F
 from strata.functions.text import join_key
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+# Largest lookup (in rows) that is broadcast to every task instead of shuffled.
+# Lookups are projected to a key and one or two columns before the check, so
+# this bounds the broadcast to a few tens of megabytes.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast when ``df`` holds at most ``max_rows`` rows, else return it as is.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap whatever the size.
+    The check reads at most ``max_rows + 1`` rows, so it is cheap whatever the
+    size.  Beyond the bound the join stays a shuffle join, whose skewed
+    partitions AQE splits.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
@@ -54,7 +62,7 @@ def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     fk = join_key(fact_key) if string_key else F.col(fact_key)
     dk = join_key(dim_key) if string_key else F.col(dim_key)
     jk = f"__jk_{surrogate}"
-    slim = dim.select(dk.alias(jk), F.col(surrogate))
+    slim = broadcast_if_bounded(dim.select(dk.alias(jk), F.col(surrogate)))
     return fact.withColumn(jk, fk).join(slim, jk, "left").drop(jk)
 
 

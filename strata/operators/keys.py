@@ -84,30 +84,40 @@ def surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
                                          F.col(_COPIES) - F.col(_CHUNK) * chunk_rows))
                .drop(_COPIES))
     order_cols = sort_cols + [_CHUNK]
+    # Materialise the collapsed rows once: the size count, the boundary sample
+    # and the numbering all read them, and recomputing upstream joins is costly.
+    chunked = chunked.checkpoint()
 
     stats = chunked.agg(F.count(F.lit(1)).alias("n"), F.sum(_LEN).alias("rows")).first()
     n_chunks, n_rows = int(stats["n"] or 0), int(stats["rows"] or 0)
     n_buckets = max(1, min(max_buckets, math.ceil(n_rows / rows_per_bucket)))
+    i = "__i"
 
-    if n_buckets > 1:
-        chunked = chunked.checkpoint()
-        fraction = min(1.0, sample_per_bucket * n_buckets / max(1, n_chunks))
-        key_col = _sort_key(order_cols).alias(_SORT)
-        sample = (chunked.select(key_col).sample(False, fraction, seed)
-                  .orderBy(*[F.asc_nulls_first(f"{_SORT}.{c}") for c in order_cols])
-                  .collect())
-        keys = [r[_SORT] for r in sample]
-        step = len(keys) / n_buckets
-        boundaries = []
-        for i in range(1, n_buckets):
-            b = keys[min(len(keys) - 1, int(i * step))] if keys else None
-            if b is not None and (not boundaries or b != boundaries[-1]):
-                boundaries.append(b)
-        key_type = chunked.select(key_col).schema[_SORT].dataType
-        bucket = _bucket_of(_sort_key(order_cols), boundaries, key_type)
-        n_buckets = len(boundaries) + 1
-    else:
-        bucket = F.lit(0)
+    if n_buckets == 1:
+        # Few enough rows for one ordered task: no bucket offsets are needed.
+        before = Window.orderBy(*[F.asc_nulls_first(c) for c in order_cols]).rowsBetween(
+            Window.unboundedPreceding, -1)
+        ranked = chunked.withColumn(_BEFORE, F.coalesce(F.sum(_LEN).over(before), F.lit(0)))
+        out = ranked.select("*", F.explode(F.sequence(
+            F.lit(0).cast("bigint"), F.col(_LEN) - 1)).alias(i))
+        key = (F.col(_BEFORE) + F.col(i) + 1).cast("bigint").alias(name)
+        return out.select(key, *cols)
+
+    fraction = min(1.0, sample_per_bucket * n_buckets / max(1, n_chunks))
+    key_col = _sort_key(order_cols).alias(_SORT)
+    sample = (chunked.select(key_col).sample(False, fraction, seed)
+              .orderBy(*[F.asc_nulls_first(f"{_SORT}.{c}") for c in order_cols])
+              .collect())
+    keys = [r[_SORT] for r in sample]
+    step = len(keys) / n_buckets
+    boundaries = []
+    for b_i in range(1, n_buckets):
+        b = keys[min(len(keys) - 1, int(b_i * step))] if keys else None
+        if b is not None and (not boundaries or b != boundaries[-1]):
+            boundaries.append(b)
+    key_type = chunked.select(key_col).schema[_SORT].dataType
+    bucket = _bucket_of(_sort_key(order_cols), boundaries, key_type)
+    n_buckets = len(boundaries) + 1
 
     bucketed = chunked.withColumn(_BUCKET, bucket.cast("int"))
     totals = bucketed.groupBy(_BUCKET).agg(F.sum(_LEN).alias(_ROWS))
@@ -122,7 +132,6 @@ def surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
               .withColumn(_BEFORE, F.coalesce(F.sum(_LEN).over(in_bucket), F.lit(0))))
     # offsets has one row per bucket, a size fixed by n_buckets, so it is broadcast.
     numbered = ranged.join(F.broadcast(offsets), _BUCKET)
-    i = "__i"
     out = numbered.select(
         "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(_LEN) - 1)).alias(i))
     key = (F.col(_OFFSET) + F.col(_BEFORE) + F.col(i) + 1).cast("bigint").alias(name)

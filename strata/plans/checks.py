@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import join_key, prefer, strip_chars
@@ -179,22 +180,23 @@ GOLD_CHECKS: dict[str, Callable[[Tables, Tables], DataFrame]] = {
 # ----------------------------------------------------------------------- suites
 
 def run_suite(spark: SparkSession, checks: dict[str, Callable[[], DataFrame]],
-              folder: str) -> DataFrame:
+              folder: str, parallelism: int = 4) -> DataFrame:
     """Store each check's offending rows in ``<folder>/<check>`` and report their counts.
 
-    Counts are read back from the stored results, so the report and the
-    stored findings always agree.
+    Each count is observed while its rows are written, so the report and the
+    stored findings always agree without a second pass.  Checks are
+    independent, so a few run at once and keep the cluster busy while small
+    checks finish.
     """
-    rows = []
-    for name, check in checks.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        check().write.mode("overwrite").parquet(path)
-        rows.append(spark.read.parquet(path).select(
-            F.lit(name).alias("check_name"), F.count(F.lit(1)).alias("n_rows")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    def run(name: str) -> tuple[str, int]:
+        observed = Observation(f"check_{name}")
+        rows = checks[name]().observe(observed, F.count(F.lit(1)).alias("n_rows"))
+        rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+        return name, int(observed.get["n_rows"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(run, checks))
+    return spark.createDataFrame(counts, "check_name string, n_rows bigint")
 
 
 def bronze_quality_suite(spark: SparkSession, bronze: Tables, silver: Tables,

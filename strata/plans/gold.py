@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import join_key, prefer
-from strata.operators.joins import lookup_keys
+from strata.operators.joins import broadcast_if_bounded, lookup_keys
 from strata.operators.keys import surrogate_key
 from strata.plans.silver import SILVER_CTES
 
@@ -27,12 +27,13 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame,
     """Silver customers left-joined to demographics and locations on the customer key.
 
     One row per customer x matching demographics row x matching location row.
-    All three sides are keyed by the same normalised key, so a shuffle join
-    partitions each side once and both joins reuse that partitioning.
+    A side proven small is broadcast; otherwise all three sides are keyed by
+    the same normalised key, so a shuffle join partitions each side once and
+    both joins reuse that partitioning.
     """
     c = customers.withColumn("__jk", join_key("cst_key"))
-    d = demographics.select(join_key("cid").alias("__jk"), "bdate", "gen")
-    loc = locations.select(join_key("cid").alias("__jk"), "cntry")
+    d = broadcast_if_bounded(demographics.select(join_key("cid").alias("__jk"), "bdate", "gen"))
+    loc = broadcast_if_bounded(locations.select(join_key("cid").alias("__jk"), "cntry"))
     return c.join(d, "__jk", "left").join(loc, "__jk", "left").drop("__jk")
 
 
@@ -58,7 +59,8 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (NULL end date) left-joined to their category."""
     current = products.where(F.col("prd_end_dt").isNull()).withColumn("__jk", join_key("cat_id"))
-    cats = categories.select(join_key("id").alias("__jk"), "cat", "subcat", "maintenance")
+    cats = broadcast_if_bounded(
+        categories.select(join_key("id").alias("__jk"), "cat", "subcat", "maintenance"))
     return current.join(cats, "__jk", "left").drop("__jk")
 
 

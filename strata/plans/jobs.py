@@ -123,8 +123,14 @@ fact_missing_products = _gold_check_job("fact_missing_products")
 
 
 def bronze_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """All bronze and silver checks in one run; findings stored below a fresh run folder."""
+    """All bronze and silver checks in one run; findings stored below a fresh run folder.
+
+    The cleaned customer and product keys that several checks compare against
+    are materialised once instead of being rebuilt by each check.
+    """
     bronze, cleaned = _bronze_silver(spark, folder)
+    for table in ("crm_cust_info", "crm_prd_info"):
+        cleaned[table] = cleaned[table].checkpoint()
     return checks.bronze_quality_suite(spark, bronze, cleaned,
                                        f"{run_root(spark, 'checks')}/bronze_checks")
 
