@@ -108,3 +108,8 @@ def rename(columns: Mapping[str, str] | Iterable[tuple[str, str]]) -> list[Colum
     """Projection list that selects, orders and renames columns: ``{source: business_name}``."""
     items = columns.items() if isinstance(columns, Mapping) else columns
     return [F.col(src).alias(dst) for src, dst in items]
+
+
+def fill_default(c: str | Column, default) -> Column:
+    """The value, or ``default`` when it is NULL (other values, negatives included, kept)."""
+    return F.coalesce(_col(c), F.lit(default))

@@ -51,3 +51,8 @@ def derive_end_dates(df: DataFrame, key: str, start: str, end: str,
                   ).otherwise(F.array_repeat(own_end, n))
     out = joined.select(*cols, F.explode(ends).alias(end))
     return out.select(*df.columns)
+
+
+def current_rows(df: DataFrame, end: str) -> DataFrame:
+    """Versions still valid: those whose end date is NULL."""
+    return df.where(F.col(end).isNull())

@@ -87,3 +87,19 @@ def out_of_range(df: DataFrame, column: str, low: dt.date, high: dt.date) -> Dat
 def ordered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sort a report ascending on the columns, NULLs first."""
     return df.orderBy(*[F.asc_nulls_first(c) for c in columns])
+
+
+def value_domains(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column, value, n_rows) for every distinct value of the listed columns, in one scan."""
+    args: list[Column] = []
+    for c in columns:
+        args += [F.lit(c), F.col(c).cast("string")]
+    long = df.select(F.stack(F.lit(len(columns)), *args).alias("column", "value"))
+    return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def source_conflicts(df: DataFrame, master: str, fallback: str, resolved: Column,
+                     names: tuple[str, str, str]) -> DataFrame:
+    """Every distinct (master value, fallback value, resolved value), agreements included."""
+    return df.select(F.col(master).alias(names[0]), F.col(fallback).alias(names[1]),
+                     resolved.alias(names[2])).distinct()

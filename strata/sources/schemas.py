@@ -9,6 +9,7 @@ and every other text column 50).
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D = T.StringType(), T.LongType(), T.IntegerType(), T.DateType()
@@ -87,3 +88,24 @@ GOLD = {
         ("order_date", D), ("shipping_date", D), ("due_date", D),
         ("sales_amount", I), ("quantity", I), ("price", I)),
 }
+
+
+def conform(df, table: str, layer: dict | None = None, on_violation: str = "fail"):
+    """Give rows a table's column order and declared types, and police string widths.
+
+    ``on_violation="fail"`` raises on the first string wider than its declared
+    width (the load fails, as a typed insert would); ``"null"`` keeps the row
+    with the value nulled.  Widths are checked in the same projection, so the
+    check costs no extra pass.
+    """
+    schema = (layer or BRONZE)[table]
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        if isinstance(f.dataType, T.StringType):
+            too_wide = F.char_length(c) > width_of(f.name)
+            message = F.concat(F.lit(f"{table}.{f.name} wider than {width_of(f.name)}: "), c)
+            c = (F.when(too_wide, F.raise_error(message)).otherwise(c) if on_violation == "fail"
+                 else F.when(~too_wide | c.isNull(), c))
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
