@@ -51,19 +51,70 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 1_000_000,
+             seed: int = 7) -> list:
+    """Keys holding at least ``share`` of the rows, judged on a bounded sample.
+
+    At most ``1 / share`` keys can qualify, so the list collected is bounded.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, sample_rows / total)
+    sample = df.select(key).sample(False, fraction, seed).where(F.col(key).isNotNull())
+    n = sample.count()
+    if n == 0:
+        return []
+    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return [r[0] for r in counted.where(F.col("__n") >= share * n).collect()]
+
+
+def salted_left_join(big: DataFrame, small: DataFrame, key: str, salts: int = 32,
+                     share: float = 0.01) -> DataFrame:
+    """Left equi-join on ``key`` that spreads hot keys of ``big`` over ``salts`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of the whole row;
+    rows of ``small`` with a hot key are copied once per salt; every other row
+    uses salt 0.  The join is on (key, salt), so a key owning a third of
+    ``big`` is split into ``salts`` similar partitions, while ``small`` grows
+    only by ``salts`` copies of the few hot keys.
+    """
+    hot = hot_keys(big, key, share)
+    if not hot:
+        return big.join(small, key, "left")
+    is_hot = F.col(key).isin(hot)
+    salted_big = big.withColumn(
+        "__salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
+                                        F.lit(salts))).otherwise(F.lit(0)))
+    salted_small = small.withColumn(
+        "__salt", F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("bigint"),
+                                                       F.lit(salts - 1).cast("bigint")))
+                            .otherwise(F.array(F.lit(0).cast("bigint")))))
+    return salted_big.join(salted_small, [key, "__salt"], "left").drop("__salt")
+
+
+def left_lookup(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """Left join a lookup on ``key``: broadcast when proven small, else salted shuffle."""
+    bounded = broadcast_if_bounded(small)
+    if bounded is not small:
+        return big.join(bounded, key, "left")
+    return salted_left_join(big, small, key)
+
+
 def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 surrogate: str, string_key: bool = True) -> DataFrame:
     """Attach a dimension's surrogate key to each fact row by natural key.
 
     Only the natural and surrogate key columns of the dimension take part, so
-    the shuffled or broadcast side is as narrow as possible.  Unmatched facts
-    stay with a NULL key.
+    the shuffled or broadcast side is as narrow as possible.  A dimension
+    proven small is broadcast; a larger one is joined with hot fact keys
+    salted.  Unmatched facts stay with a NULL key.
     """
     fk = join_key(fact_key) if string_key else F.col(fact_key)
     dk = join_key(dim_key) if string_key else F.col(dim_key)
     jk = f"__jk_{surrogate}"
-    slim = broadcast_if_bounded(dim.select(dk.alias(jk), F.col(surrogate)))
-    return fact.withColumn(jk, fk).join(slim, jk, "left").drop(jk)
+    slim = dim.select(dk.alias(jk), F.col(surrogate))
+    return left_lookup(fact.withColumn(jk, fk), slim, jk).drop(jk)
 
 
 def orphans_not_in(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column) -> DataFrame:

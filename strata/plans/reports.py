@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import int_to_date, is_invalid_int_date, month_start
 from strata.functions.measures import amount_needs_repair, price_needs_repair
 from strata.functions.text import join_key
-from strata.operators.joins import broadcast_if_bounded
+from strata.operators.joins import left_lookup
 from strata.operators.profile import approx_distinct_by
 from strata.plans.gold import GOLD_CTES
 from strata.plans.silver import SILVER_CTES
@@ -26,11 +26,9 @@ def _with_attributes(fact: DataFrame, customers: DataFrame | None,
                      products: DataFrame | None, customer_cols=(), product_cols=()) -> DataFrame:
     out = fact
     if customers is not None:
-        out = out.join(broadcast_if_bounded(customers.select("customer_key", *customer_cols)),
-                       "customer_key", "left")
+        out = left_lookup(out, customers.select("customer_key", *customer_cols), "customer_key")
     if products is not None:
-        out = out.join(broadcast_if_bounded(products.select("product_key", *product_cols)),
-                       "product_key", "left")
+        out = left_lookup(out, products.select("product_key", *product_cols), "product_key")
     return out
 
 

@@ -156,3 +156,25 @@ def test_not_in_and_left_anti_semantics(spark):
     assert keys(orphans_not_in(probe, F.col("k"), ref([1, None]), F.col("r"))) == []
     assert keys(orphans_not_in(probe, F.col("k"), ref([]), F.col("r"))) == [None, 1, 2]
     assert keys(unmatched(probe, F.col("k"), ref([1]), F.col("r"))) == [None, 2]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from strata.operators.joins import salted_left_join
+    # Made-up rows: key 1 owns most of the big side; key 3 has two lookup rows.
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0), (3, 1), (None, 2), (9, 3)],
+                                "k int, v int")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "d")], "k int, name string")
+    got = sorted((tuple(r) for r in salted_left_join(big, small, "k", salts=8).collect()), key=repr)
+    want = sorted((tuple(r) for r in big.join(small, "k", "left").collect()), key=repr)
+    assert got == want
+
+
+def test_fact_lookup_without_broadcast_matches(spark, monkeypatch):
+    from conftest import sf_dir
+    from strata.operators import joins
+    from strata.plans import jobs
+    folder = sf_dir("odd")
+    want = sorted((tuple(r) for r in jobs.fact_sales(spark, folder).collect()), key=repr)
+    monkeypatch.setattr(joins.broadcast_if_bounded, "__defaults__", (0,))
+    got = sorted((tuple(r) for r in jobs.fact_sales(spark, folder).collect()), key=repr)
+    assert got == want
