@@ -21,18 +21,31 @@ _RUN_MARKER = "_RUN"
 
 
 def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one bronze table (``<folder>/<table>.parquet``) with its declared types."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in BRONZE[table].fields])
+    """Read one bronze table (``<folder>/<table>.parquet``) with its declared schema.
+
+    The schema is given to the reader, never inferred from file footers, so
+    planning touches no data file and every column arrives typed as declared.
+    """
+    return spark.read.schema(BRONZE[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
 def read_all_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: read_bronze(spark, folder, t) for t in BRONZE}
 
 
+# Delivered extract lines, as the landing zone stores them.
+EXTRACT_LINES_SCHEMA = ("file_name string, line_no bigint, line string, "
+                        "received_at timestamp_ntz")
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read any parquet table stored as ``<folder>/<table>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    """Read a parquet table stored as ``<folder>/<table>.parquet`` (declared schema when known)."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if table in BRONZE:
+        return spark.read.schema(BRONZE[table]).parquet(path)
+    if table == "extract_lines":
+        return spark.read.schema(EXTRACT_LINES_SCHEMA).parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
