@@ -34,17 +34,6 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return sf_dir("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(sf_dir("odd")) else sf_dir("odd")
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with each bronze table registered as a view under its name."""
     con = duckdb.connect()

@@ -62,6 +62,7 @@ def test_rules_on_handmade_lines(spark):
 
 def test_read_real_csv_files(spark):
     folder = tempfile.mkdtemp(prefix="strata-csv-")
+    # A made-up delivery: one good row, one short row, a blank line.
     with open(os.path.join(folder, "a.csv"), "w", newline="") as out:
         out.write("ID,CAT,SUBCAT,MAINTENANCE\r\nAB_CD, Bikes,Road ,Yes\r\nXX,1,2\r\n\r\n")
     rows = extracts.read_extract(spark, folder, "erp_px_cat_g1v2").collect()

@@ -85,6 +85,7 @@ def test_future_birth_dates(spark):
 
 
 def test_newest_customer_row_wins(spark):
+    # Made-up customers: three versions of id 1, a NULL id, a tie on id 2.
     rows = [(1, "K1", "a", "b", "S", "F", D(2020, 1, 1)), (1, "K1", "a", "b", "S", "F", D(2021, 1, 1)),
             (1, "K1", "z", "b", "S", "F", None), (None, "K9", "a", "b", "S", "F", D(2022, 1, 1)),
             (2, "K2", "b", "x", "M", "M", D(2020, 1, 1)), (2, "K2", "a", "x", "M", "M", D(2020, 1, 1))]
