@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 _COPIES, _CHUNK, _LEN, _BUCKET, _BEFORE, _OFFSET, _ROWS, _SORT = (
@@ -84,11 +84,13 @@ def surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
                                          F.col(_COPIES) - F.col(_CHUNK) * chunk_rows))
                .drop(_COPIES))
     order_cols = sort_cols + [_CHUNK]
-    # Materialise the collapsed rows once: the size count, the boundary sample
-    # and the numbering all read them, and recomputing upstream joins is costly.
-    chunked = chunked.checkpoint()
-
-    stats = chunked.agg(F.count(F.lit(1)).alias("n"), F.sum(_LEN).alias("rows")).first()
+    # Materialise the collapsed rows once: the boundary sample and the
+    # numbering both read them, and recomputing upstream joins is costly.  The
+    # sizes are observed while the checkpoint is written, with no extra pass.
+    sizes = Observation("surrogate_key_sizes")
+    chunked = chunked.observe(sizes, F.count(F.lit(1)).alias("n"),
+                              F.sum(_LEN).alias("rows")).checkpoint()
+    stats = sizes.get
     n_chunks, n_rows = int(stats["n"] or 0), int(stats["rows"] or 0)
     n_buckets = max(1, min(max_buckets, math.ceil(n_rows / rows_per_bucket)))
     i = "__i"
