@@ -183,7 +183,8 @@ def run_suite(spark: SparkSession, checks: dict[str, Callable[[], DataFrame]],
               folder: str, parallelism: int = 4) -> DataFrame:
     """Store each check's offending rows in ``<folder>/<check>`` and report their counts.
 
-    Each count is observed while its rows are written, so the report and the
+    ``folder`` must be new: findings are written, never overwritten.  Each
+    count is observed while its rows are written, so the report and the
     stored findings always agree without a second pass.  Checks are
     independent, so a few run at once and keep the cluster busy while small
     checks finish.
@@ -191,7 +192,7 @@ def run_suite(spark: SparkSession, checks: dict[str, Callable[[], DataFrame]],
     def run(name: str) -> tuple[str, int]:
         observed = Observation(f"check_{name}")
         rows = checks[name]().observe(observed, F.count(F.lit(1)).alias("n_rows"))
-        rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+        rows.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}")
         return name, int(observed.get["n_rows"])
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -237,6 +237,12 @@ def sales_invalid_int_dates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_invalid_int_dates(read_bronze(spark, folder, "crm_sales_details"))
 
 
+def sales_late_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders dated weeks or more before the orders numbered around them."""
+    return reports.late_orders(
+        silver.clean_sales(read_bronze(spark, folder, "crm_sales_details")))
+
+
 def product_version_at_order(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales line with the product version valid on its order date and the margin."""
     return reports.product_version_at_order(

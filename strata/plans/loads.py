@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,8 +155,8 @@ def warehouse_refresh(spark: SparkSession, bronze: Tables, store: TableStore,
     """Rebuild silver, publish gold, run both quality suites; report row counts.
 
     Silver is fully written before gold is built; each table is switched only
-    after it is complete.  Suite findings are stored with the run below
-    ``checks/``; a per-table log of row counts and seconds is stored as
+    after it is complete.  Suite findings are stored below a new folder of
+    ``checks/`` named after the run; a per-table log of row counts and seconds is stored as
     ``runs/refresh_log``.  Findings never cause rows to be dropped.
     Returns ``layer, table_name, row_count`` for the six silver and three
     gold tables.
@@ -172,7 +173,7 @@ def warehouse_refresh(spark: SparkSession, bronze: Tables, store: TableStore,
 
     s = read_layer(store, "silver", SILVER_STEPS)
     g = read_layer(store, "gold", GOLD_VIEWS)
-    suite_root = f"{store.root}/checks/{run_id or 'latest'}"
+    suite_root = f"{store.root}/checks/{run_id or 'run'}-{uuid.uuid4().hex[:12]}"
     bronze_findings = checks.bronze_quality_suite(spark, bronze, s, f"{suite_root}/bronze")
     gold_findings = checks.gold_integration_suite(spark, s, g, f"{suite_root}/gold")
     store.full_refresh(bronze_findings.unionByName(gold_findings), "checks", "summary", run_id)

@@ -200,6 +200,36 @@ def product_version_at_order(sales: DataFrame, products: DataFrame) -> DataFrame
                          "sls_quantity", "prd_id", "prd_cost", margin.alias("margin"))
 
 
+def late_orders(sales: DataFrame, block_size: int = 64, min_days: int = 14) -> DataFrame:
+    """Orders dated well before the orders numbered around them (rows delivered late).
+
+    Order numbers (``SO`` + digits) are issued in time order.  Each order's date
+    is the latest order date among its lines; orders are grouped into blocks
+    of ``block_size`` consecutive numbers, and an order is late when its date
+    lies more than ``min_days`` days before the median date of its block.
+    Blocks bound every group, so no key or block can gather a large share of
+    the rows; the per-order aggregation is combined map-side.
+
+    Returns ``sls_ord_num, order_date, block_median_date, days_early, lines``.
+    """
+    seq = F.regexp_extract("sls_ord_num", r"^SO([0-9]{1,18})$", 1)
+    orders = (sales.where(F.col("sls_order_dt").isNotNull() & (seq != ""))
+              .groupBy("sls_ord_num")
+              .agg(F.max("sls_order_dt").alias("order_date"),
+                   F.count(F.lit(1)).alias("lines"))
+              .withColumn("__block", F.floor(
+                  F.regexp_extract("sls_ord_num", r"^SO([0-9]{1,18})$", 1).cast("decimal(18,0)")
+                  / block_size).cast("bigint")))
+    medians = orders.groupBy("__block").agg(
+        F.percentile_approx(F.unix_date("order_date"), 0.5, 10_000).alias("__median"))
+    joined = orders.join(medians, "__block")
+    early = F.col("__median") - F.unix_date("order_date")
+    return (joined.where(early > min_days)
+            .select("sls_ord_num", "order_date",
+                    F.date_from_unix_date("__median").alias("block_median_date"),
+                    early.cast("int").alias("days_early"), "lines"))
+
+
 # ------------------------------------------------------------ SQL statements
 
 SALES_BY_YEAR_COUNTRY_CATEGORY_SQL = f"""

@@ -76,3 +76,49 @@ def test_each_raw_key_has_one_current_version(spark):
         F.count_if(F.col("prd_end_dt").isNull()).alias("current"))
     assert per_key.where("current <> 1").count() == 0
     assert rebuilt.count() == raw.count()
+
+
+def _python_late_orders(rows, block=64, min_days=14):
+    """Brute force over (order number, order date) pairs of cleaned sales lines."""
+    import re
+    per_order = {}
+    for num, d in rows:
+        m = re.fullmatch(r"SO([0-9]{1,18})", num or "")
+        if d is None or not m:
+            continue
+        cur = per_order.get(num)
+        per_order[num] = (max(cur[0], d), cur[1] + 1, int(m.group(1))) if cur else (d, 1, int(m.group(1)))
+    blocks = {}
+    for num, (d, n, seq) in per_order.items():
+        blocks.setdefault(seq // block, []).append(d)
+    out = set()
+    for num, (d, n, seq) in per_order.items():
+        days = sorted(blocks[seq // block])
+        median = days[(len(days) - 1) // 2]
+        if (median - d).days > min_days:
+            out.add((num, d, median, (median - d).days, n))
+    return out
+
+
+def test_late_orders_match_brute_force(spark):
+    from strata.plans import jobs, silver
+    folder = sf_dir("sf0.01")
+    got = {tuple(r) for r in jobs.sales_late_orders(spark, folder).collect()}
+    lines = silver.clean_sales(read_bronze(spark, folder, "crm_sales_details")).select(
+        "sls_ord_num", "sls_order_dt").collect()
+    want = _python_late_orders([tuple(r) for r in lines])
+    assert got == want
+    assert len(got) > 0
+
+
+def test_late_orders_on_made_up_rows(spark):
+    from strata.plans import reports
+    # Made-up orders: SO1..SO9 on consecutive days, SO5 dated two months early,
+    # plus a malformed number and a NULL date that are ignored.
+    base = dt.date(2024, 3, 1)
+    rows = [(f"SO{i}", base + dt.timedelta(days=i)) for i in range(1, 10)]
+    rows[4] = ("SO5", dt.date(2024, 1, 2))
+    rows += [("X7", dt.date(2020, 1, 1)), ("SO11", None)]
+    df = spark.createDataFrame(rows, "sls_ord_num string, sls_order_dt date")
+    got = [tuple(r)[:1] for r in reports.late_orders(df, block_size=64).collect()]
+    assert got == [("SO5",)]
