@@ -110,12 +110,12 @@ class SalesAppendLog:
         return [f"{base}/{a}" for a in list_children(self.spark, base)
                 if path_exists(self.spark, f"{base}/{a}/rows/_SUCCESS")]
 
-    def applied_files(self) -> set[str]:
+    def applied_files(self) -> DataFrame:
+        """Names of the files applied so far (a DataFrame: the list grows with time)."""
         attempts = self._attempts()
         if not attempts:
-            return set()
-        files = self.spark.read.parquet(*[f"{a}/files" for a in attempts])
-        return {r[0] for r in files.select("file_name").distinct().collect()}
+            return self.spark.createDataFrame([], "file_name string")
+        return self.spark.read.parquet(*[f"{a}/files" for a in attempts]).select("file_name")
 
     def ensure_base(self, bronze_sales: DataFrame, load_ts: dt.datetime) -> None:
         if not self.store.exists("silver", "sales_base"):
@@ -126,9 +126,11 @@ class SalesAppendLog:
         """Apply every delivered sales file not yet applied; returns the files applied now."""
         sales_lines = lines.where(
             extracts.target_table("file_name") == F.lit("crm_sales_details"))
-        done = self.applied_files()
-        names = [r[0] for r in sales_lines.select("file_name").distinct().collect()]
-        pending = sorted(n for n in names if n not in done)
+        # Only this delivery's new file names reach the driver; the growing
+        # history of applied files stays a distributed anti join.
+        delivered = sales_lines.select("file_name").distinct()
+        pending = sorted(r[0] for r in
+                         delivered.join(self.applied_files(), "file_name", "left_anti").collect())
         if not pending:
             return []
         batch = sales_lines.where(F.col("file_name").isin(pending))

@@ -179,3 +179,24 @@ def test_fact_lookup_without_broadcast_matches(spark, monkeypatch):
     monkeypatch.setattr(joins.broadcast_if_bounded, "__defaults__", (0,))
     got = sorted((tuple(r) for r in jobs.fact_sales(spark, folder).collect()), key=repr)
     assert got == want
+
+
+def test_conform_orders_types_and_polices_widths(spark):
+    from strata.sources.schemas import conform
+    # Made-up category rows: one too wide, columns out of order, id as text.
+    wide = "x" * 51
+    df = spark.createDataFrame([("Yes", "Bikes", "AB_CD", "Road"), ("No", wide, "EF_GH", "Mtb")],
+                               "maintenance string, cat string, id string, subcat string")
+    nulled = conform(df, "erp_px_cat_g1v2", on_violation="null")
+    assert nulled.columns == ["id", "cat", "subcat", "maintenance"]
+    assert sorted((tuple(r) for r in nulled.collect()), key=repr) == \
+        [("AB_CD", "Bikes", "Road", "Yes"), ("EF_GH", None, "Mtb", "No")]
+    with pytest.raises(Exception):
+        conform(df, "erp_px_cat_g1v2").collect()
+
+
+def test_value_domains_in_one_scan(spark):
+    from strata.operators.quality import value_domains
+    df = spark.createDataFrame([("a", 1), ("a", None), (None, 1)], "s string, n int")
+    got = sorted((tuple(r) for r in value_domains(df, ["s", "n"]).collect()), key=repr)
+    assert got == sorted([("s", "a", 2), ("s", None, 1), ("n", "1", 2), ("n", None, 1)], key=repr)
