@@ -51,22 +51,22 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 1_000_000,
-             seed: int = 7) -> list:
-    """Keys holding at least ``share`` of the rows, judged on a bounded sample.
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, tracked: int = 10_000) -> list:
+    """Keys holding at least ``share`` of the rows, found in one pass.
 
-    At most ``1 / share`` keys can qualify, so the list collected is bounded.
+    A frequent-items sketch (``approx_top_k``, at most ``tracked`` items per
+    task, merged map-side) counts the heaviest keys while the rows are counted,
+    so no sample and no second pass is needed.  At most ``1 / share`` keys can
+    qualify, so the list collected is bounded.
     """
-    total = df.count()
-    if total == 0:
+    top = max(1, int(1 / share) + 1)
+    row = (df.where(F.col(key).isNotNull())
+           .agg(F.expr(f"approx_top_k(`{key}`, {top}, {tracked})").alias("top"),
+                F.count(F.lit(1)).alias("n"))
+           .first())
+    if not row or not row["n"]:
         return []
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key).sample(False, fraction, seed).where(F.col(key).isNotNull())
-    n = sample.count()
-    if n == 0:
-        return []
-    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return [r[0] for r in counted.where(F.col("__n") >= share * n).collect()]
+    return [t["item"] for t in row["top"] if t["count"] >= share * row["n"]]
 
 
 def salted_left_join(big: DataFrame, small: DataFrame, key: str, salts: int = 32,

@@ -200,3 +200,12 @@ def test_value_domains_in_one_scan(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), (None, 1)], "s string, n int")
     got = sorted((tuple(r) for r in value_domains(df, ["s", "n"]).collect()), key=repr)
     assert got == sorted([("s", "a", 2), ("s", None, 1), ("n", "1", 2), ("n", None, 1)], key=repr)
+
+
+def test_hot_keys_found_in_one_pass(spark):
+    from strata.operators.joins import hot_keys
+    # Made-up keys: 7 owns a third of the rows, 8 a tenth, the rest are rare.
+    rows = [(7,)] * 300 + [(8,)] * 90 + [(i,) for i in range(100, 610)] + [(None,)] * 50
+    df = spark.createDataFrame(rows, "k int")
+    assert sorted(hot_keys(df, "k", share=0.05)) == [7, 8]
+    assert hot_keys(df, "k", share=0.2) == [7]
