@@ -51,10 +51,13 @@ def classify_deliveries(store: TableStore, lines: DataFrame, run_id: str | None
     """Judge every delivered line once and keep the judgement as a staging table.
 
     The six table writes, the quarantine and the per-file report all read the
-    staged lines, so the delivered text is parsed exactly once.
+    staged lines, so the delivered text is parsed exactly once.  The staging
+    table is laid out by target table and status, so each table's load reads
+    only the good lines of its own files.
     """
     classified = extracts.classify(lines.select("file_name", "line_no", "line"))
-    store.full_refresh(classified, "staging", "classified_lines", run_id)
+    store.full_refresh(classified.where(F.col("target_table").isNotNull()), "staging",
+                       "classified_lines", run_id, partition_by=["target_table", "status"])
     return store.read("staging", "classified_lines")
 
 

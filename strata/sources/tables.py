@@ -121,17 +121,22 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def full_refresh(self, df: DataFrame, layer: str, table: str,
-                     run_id: str | None = None) -> str:
+                     run_id: str | None = None, partition_by: list[str] | None = None) -> str:
         """Replace a table's contents: write a new version, visible only once committed.
 
         Reruns never accumulate rows, and a failed write leaves the previous
         version as the readable one.  With ``run_id`` the version records which
         run wrote it, so a restarted run can skip tables it already switched.
+        ``partition_by`` lays the version out in folders by those columns, so
+        readers filtering on them prune whole folders.
         """
         existing = self._versions(layer, table)
         number = max([int(v[1:]) for v in existing], default=0) + 1
         path = f"{self.table_path(layer, table)}/{_VERSION_PREFIX}{number:06d}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         if run_id:
             write_marker(self.spark, f"{path}/{_RUN_MARKER}", run_id)
         return path
