@@ -13,6 +13,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,25 +96,47 @@ def reconcile_row_counts(spark: SparkSession, store: TableStore) -> DataFrame:
 def load_silver(spark: SparkSession, bronze: Tables, store: TableStore,
                 as_of: dt.date = AS_OF, load_ts: dt.datetime = LOAD_TS,
                 tables: list[str] | None = None, run_id: str | None = None,
-                on_table: Callable[[str, str, float], None] | None = None) -> DataFrame:
+                on_table: Callable[[str, str, float], None] | None = None,
+                parallelism: int = 3) -> DataFrame:
     """Rebuild the silver tables from bronze, replacing each; report rows written.
 
-    With ``run_id`` a table already written by the same run is kept, so a
-    restarted run resumes where it stopped.  ``on_table(layer, table,
-    seconds)`` is called after each table is switched.
+    The tables are independent, so up to ``parallelism`` are written at once;
+    each is switched on its own when complete.  With ``run_id`` a table
+    already written by the same run is kept, so a restarted run resumes where
+    it stopped.  ``on_table(layer, table, seconds)`` is called after each
+    table is switched; an exception it raises stops the load once the tables
+    in flight are done.
     """
     built = silver.build_silver(bronze, as_of, load_ts)
-    for table in tables or SILVER_STEPS:
-        started = time.monotonic()
-        if not (run_id and store.written_by(run_id, "silver", table)):
-            store.full_refresh(built[table], "silver", table, run_id)
-        if on_table:
-            on_table("silver", table, time.monotonic() - started)
     done = tables or SILVER_STEPS
+    _write_tables(store, "silver", [(t, lambda t=t: built[t]) for t in done], run_id,
+                  on_table, parallelism)
     return _count_rows(spark, [(t, store.read("silver", t)) for t in done],
                        "table_name").withColumnRenamed("n", "rows_written")
 
 
+def _write_tables(store: TableStore, layer: str,
+                  steps: list[tuple[str, Callable[[], DataFrame]]], run_id: str | None,
+                  on_table: Callable[[str, str, float], None] | None,
+                  parallelism: int) -> None:
+    def write(step: tuple[str, Callable[[], DataFrame]]) -> None:
+        table, build = step
+        started = time.monotonic()
+        if not (run_id and store.written_by(run_id, layer, table)):
+            store.full_refresh(build(), layer, table, run_id)
+        if on_table:
+            on_table(layer, table, time.monotonic() - started)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(write, step) for step in steps]
+        finished, _ = wait(futures, return_when=FIRST_EXCEPTION)
+        failed = [f for f in finished if f.exception() is not None]
+        if failed:
+            for f in futures:
+                f.cancel()
+            raise failed[0].exception()
+
+
 def read_layer(store: TableStore, layer: str, tables: list[str]) -> Tables:
     return {t: store.read(layer, t) for t in tables}
 
@@ -127,21 +150,17 @@ def publish_gold(spark: SparkSession, store: TableStore, run_id: str | None = No
     and publish the three tables as named views.  Returns ``view_name, row_count``.
     """
     s = read_layer(store, "silver", SILVER_STEPS)
-    steps: list[tuple[str, Callable[[], DataFrame]]] = [
+    dimensions = [
         ("dim_customers", lambda: gold.dim_customers(
             s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], **key_options)),
         ("dim_products", lambda: gold.dim_products(
             s["crm_prd_info"], s["erp_px_cat_g1v2"], **key_options)),
-        ("fact_sales", lambda: gold.fact_sales(
-            s["crm_sales_details"], store.read("gold", "dim_products"),
-            store.read("gold", "dim_customers"))),
     ]
-    for table, build in steps:
-        started = time.monotonic()
-        if not (run_id and store.written_by(run_id, "gold", table)):
-            store.full_refresh(build(), "gold", table, run_id)
-        if on_table:
-            on_table("gold", table, time.monotonic() - started)
+    _write_tables(store, "gold", dimensions, run_id, on_table, parallelism=2)
+    fact = [("fact_sales", lambda: gold.fact_sales(
+        s["crm_sales_details"], store.read("gold", "dim_products"),
+        store.read("gold", "dim_customers")))]
+    _write_tables(store, "gold", fact, run_id, on_table, parallelism=1)
     for view in GOLD_VIEWS:
         store.publish_view("gold", view)
     return _count_rows(spark, [(v, store.read("gold", v)) for v in GOLD_VIEWS],

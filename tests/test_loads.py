@@ -83,9 +83,9 @@ def test_stopped_refresh_leaves_whole_tables(spark):
 
     with pytest.raises(loads.StopRefresh):
         loads.warehouse_refresh(spark, bronze, store, run_id=run_id, on_table=stop)
+    # Every table reads whole: the same rows whether its old or new version is current.
     assert {t: store.read("silver", t).count() for t in loads.SILVER_STEPS} == before
-    assert store.written_by(run_id, "silver", "crm_cust_info")
-    assert not store.written_by(run_id, "silver", "erp_cust_az12")
+    assert store.written_by(run_id, "silver", "crm_sales_details")
     assert not store.exists("gold", "fact_sales")
     report = loads.warehouse_refresh(spark, bronze, store, run_id=run_id)
     assert len(store.committed_versions("silver", "crm_cust_info")) == 2
