@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.functions.text import join_key
@@ -122,19 +122,22 @@ def orphans_not_in(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column)
 
     An empty set returns every row, NULL keys included; a set holding a NULL
     returns nothing; otherwise rows with a non-NULL key matching no element.
-    The two facts about the set are read with one small aggregate; the rows
-    themselves go through an anti join, which shuffles (or broadcasts, when
-    measured small) and whose skewed partitions AQE splits.
+    The distinct reference keys are materialised once, and the two facts about
+    the set are observed while they are written; the rows then go through an
+    anti join against them, which shuffles (or broadcasts, when measured
+    small) and whose skewed partitions AQE splits.
     """
-    ref_keys = ref.select(ref_key.alias("__rk"))
-    flags = ref_keys.agg(F.count(F.lit(1)).alias("n"),
-                         F.count_if(F.col("__rk").isNull()).alias("n_null")).first()
+    facts = Observation("not_in_reference")
+    distinct_ref = (ref.select(ref_key.alias("__rk")).distinct()
+                    .observe(facts, F.count(F.lit(1)).alias("n"),
+                             F.count_if(F.col("__rk").isNull()).alias("n_null"))
+                    .checkpoint())
+    flags = facts.get
     if flags["n"] == 0:
         return df
     if flags["n_null"] > 0:
         return df.where(F.lit(False))
     probe = df.withColumn("__pk", key)
-    distinct_ref = ref_keys.where(F.col("__rk").isNotNull()).distinct()
     return (probe.where(F.col("__pk").isNotNull())
             .join(distinct_ref, F.col("__pk") == F.col("__rk"), "left_anti")
             .drop("__pk"))
