@@ -175,8 +175,15 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_keys_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Unmatched rows both ways for every relationship of the silver tables."""
-    return profiles.orphan_keys_report(_silver(spark, folder))
+    """Unmatched rows both ways for every relationship of the silver tables.
+
+    Customers and products take part in several relationships, so they are
+    materialised once instead of being rebuilt by each.
+    """
+    cleaned = _silver(spark, folder)
+    for table in ("crm_cust_info", "crm_prd_info"):
+        cleaned[table] = cleaned[table].checkpoint()
+    return profiles.orphan_keys_report(cleaned)
 
 
 def key_normalization_collisions(spark: SparkSession, folder: str) -> DataFrame:

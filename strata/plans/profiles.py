@@ -58,14 +58,25 @@ def approx_distinct_profile(bronze: Tables) -> DataFrame:
 
 
 def conform_schema(bronze: Tables) -> DataFrame:
-    """String values longer than their declared column width, with their row counts."""
+    """String values longer than their declared column width, with their row counts.
+
+    Each table is scanned once: rows with any over-wide value are kept, their
+    string columns unpivoted with each column's width, and the over-wide
+    values counted.
+    """
     frames = []
     for table, df in bronze.items():
-        for c in string_columns(table):
-            too_long = df.where(F.char_length(c) > width_of(c)).select(
-                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                F.col(c).alias("value"))
-            frames.append(too_long)
+        cols = string_columns(table)
+        too_wide = None
+        args = []
+        for c in cols:
+            cond = F.char_length(c) > width_of(c)
+            too_wide = cond if too_wide is None else too_wide | cond
+            args += [F.lit(c), F.col(c), F.lit(width_of(c))]
+        long = df.where(too_wide).select(
+            F.lit(table).alias("table_name"),
+            F.stack(F.lit(len(cols)), *args).alias("column_name", "value", "width"))
+        frames.append(long.where(F.char_length("value") > F.col("width")).drop("width"))
     return (_union(frames).groupBy("table_name", "column_name", "value")
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select("table_name", "column_name", "value",
