@@ -322,3 +322,19 @@ LEFT JOIN silver_products p
  AND p.prd_start_dt <= s.sls_order_dt
  AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
 """
+
+LATE_ORDERS_SQL = f"""
+WITH {SILVER_CTES},
+orders AS (
+  SELECT sls_ord_num, max(sls_order_dt) AS order_date, count(*) AS lines,
+         CAST(regexp_extract(sls_ord_num, '^SO([0-9]{{1,18}})$', 1) AS BIGINT) // 64
+             AS block
+  FROM silver_sales
+  WHERE sls_order_dt IS NOT NULL AND regexp_full_match(sls_ord_num, 'SO[0-9]{{1,18}}')
+  GROUP BY sls_ord_num),
+medians AS (SELECT block, quantile_disc(order_date, 0.5) AS median FROM orders GROUP BY block)
+SELECT o.sls_ord_num, o.order_date, m.median AS block_median_date,
+       CAST(m.median - o.order_date AS INTEGER) AS days_early, o.lines
+FROM orders o JOIN medians m ON m.block = o.block
+WHERE m.median - o.order_date > 14
+"""

@@ -45,3 +45,20 @@ def test_sales_product_keys_keep_every_line(spark):
 def test_conform_nulls_over_wide_values(spark):
     df = steps.conform_rows(spark, sf_dir("odd"))
     assert df.where(F.char_length("cst_firstname") > 50).count() == 0
+
+
+@pytest.mark.parametrize("name", sorted(steps.STEP_SQL))
+def test_step_matches_oracle(spark, name):
+    from conftest import assert_same_bag, duck, duck_rows
+    path = sf_dir("odd")
+    assert_same_bag(rows_of(getattr(steps, name)(spark, path)),
+                    duck_rows(duck(path), steps.STEP_SQL[name]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_orders_match_oracle(spark, folder):
+    from conftest import assert_same_bag, duck, duck_rows
+    from strata.plans import reports
+    path = sf_dir(folder)
+    assert_same_bag(rows_of(jobs.sales_late_orders(spark, path)),
+                    duck_rows(duck(path), reports.LATE_ORDERS_SQL))
