@@ -28,8 +28,13 @@ LOAD_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
 def stamp(df: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
-    """Add the load time as ``dwh_create_date`` to every row."""
-    return df.withColumn("dwh_create_date", F.lit(load_ts).cast("timestamp_ntz"))
+    """Add the load time as ``dwh_create_date`` to every row.
+
+    The wall-clock value is written as text and cast, so it is the same
+    whatever the session or machine time zone.
+    """
+    text = load_ts.replace(tzinfo=None).isoformat(sep=" ")
+    return df.withColumn("dwh_create_date", F.lit(text).cast("timestamp_ntz"))
 
 
 def clean_customers(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:

@@ -209,3 +209,13 @@ def test_hot_keys_found_in_one_pass(spark):
     df = spark.createDataFrame(rows, "k int")
     assert sorted(hot_keys(df, "k", share=0.05)) == [7, 8]
     assert hot_keys(df, "k", share=0.2) == [7]
+
+
+def test_load_stamp_ignores_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = silver.stamp(spark.range(1)).first()["dwh_create_date"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2025, 1, 1, 0, 0, 0)
