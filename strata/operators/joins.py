@@ -9,8 +9,6 @@ row count that stops early has proven the side small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -148,8 +146,3 @@ def unmatched(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column) -> Da
     probe = df.withColumn("__pk", key)
     keys = ref.select(ref_key.alias("__rk")).where(F.col("__rk").isNotNull()).distinct()
     return probe.join(keys, F.col("__pk") == F.col("__rk"), "left_anti").drop("__pk")
-
-
-def matched_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Row count per key, NULL keys forming one group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))

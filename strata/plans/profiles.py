@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from strata.functions.text import join_key, key_product, strip_chars, strip_prefix
 from strata.operators import profile
-from strata.operators.profile import _union
+from strata.operators.profile import union_all
 from strata.plans.silver import SILVER_CTES
 from strata.sources.schemas import BRONZE, string_columns, width_of
 
@@ -77,7 +77,7 @@ def conform_schema(bronze: Tables) -> DataFrame:
             F.lit(table).alias("table_name"),
             F.stack(F.lit(len(cols)), *args).alias("column_name", "value", "width"))
         frames.append(long.where(F.char_length("value") > F.col("width")).drop("width"))
-    return (_union(frames).groupBy("table_name", "column_name", "value")
+    return (union_all(frames).groupBy("table_name", "column_name", "value")
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select("table_name", "column_name", "value",
                     F.char_length("value").cast("int").alias("char_length"), "n_rows"))
@@ -112,7 +112,7 @@ def orphan_keys_report(silver: Tables) -> DataFrame:
                                            F.lit("child_orphans").alias("direction"), "n_rows"))
         frames.append(parent_unused.select(F.lit(name).alias("relationship"),
                                            F.lit("parent_unused").alias("direction"), "n_rows"))
-    return _union(frames)
+    return union_all(frames)
 
 
 def key_normalization_collisions(bronze: Tables) -> DataFrame:
@@ -132,7 +132,7 @@ def key_normalization_collisions(bronze: Tables) -> DataFrame:
                    .where(F.col("n_raw_keys") > 1))
         frames.append(grouped.select(F.lit(table).alias("table_name"), "normalized_key",
                                      "n_raw_keys", "n_rows"))
-    return _union(frames)
+    return union_all(frames)
 
 
 # ------------------------------------------------------------ SQL statements

@@ -10,12 +10,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.functions.dates import int_to_date, null_after
 from strata.functions.measures import repaired_amount, repaired_price
 from strata.functions.text import (
-    COUNTRY_ALIASES, CRM_GENDER_CODES, MARITAL_CODES, PRODUCT_LINE_CODES, decode, fill_default,
+    COUNTRY_ALIASES, CRM_GENDER_CODES, MARITAL_CODES, decode, fill_default,
     key_category, key_product, normalize_aliases, prefer, rename, strip_chars, strip_prefix,
     trim_spaces)
 from strata.operators import quality as q
