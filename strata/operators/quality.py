@@ -53,9 +53,14 @@ def null_or_negative(df: DataFrame, column: str) -> DataFrame:
     return df.where(c.isNull() | (c < 0))
 
 
+def out_of_order_condition(earlier: str, later: Sequence[str]) -> Column:
+    """``earlier`` exceeds any of ``later``; equal values and NULL comparisons are false."""
+    return F.coalesce(_any([F.col(earlier) > F.col(c) for c in later]), F.lit(False))
+
+
 def out_of_order(df: DataFrame, earlier: str, later: Sequence[str]) -> DataFrame:
     """Rows where ``earlier`` exceeds any of ``later``; equal values and NULLs pass."""
-    return df.where(F.coalesce(_any([F.col(earlier) > F.col(c) for c in later]), F.lit(False)))
+    return df.where(out_of_order_condition(earlier, later))
 
 
 def invalid_int_dates(df: DataFrame, column: str, calendar: bool = False) -> DataFrame:

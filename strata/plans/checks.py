@@ -15,6 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import is_invalid_int_date
+from strata.functions.measures import measure_violation
 from strata.functions.text import join_key, prefer, strip_chars
 from strata.operators import quality as q
 from strata.operators.joins import orphans_not_in, unmatched
@@ -200,10 +202,34 @@ def run_suite(spark: SparkSession, checks: dict[str, Callable[[], DataFrame]],
     return spark.createDataFrame(counts, "check_name string, n_rows bigint")
 
 
+# Sales checks that only keep rows matching a row-level predicate.
+SALES_ROW_CHECKS = ("sales_invalid_order_dates", "sales_date_order_violations",
+                    "sales_measure_violations", "sales_repair_preview")
+
+
+def suspect_sales(sales: DataFrame) -> DataFrame:
+    """Sales lines that any row-level sales check could report (a superset of each)."""
+    return sales.where(
+        is_invalid_int_date("sls_order_dt")
+        | q.out_of_order_condition("sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
+        | measure_violation("sls_sales", "sls_quantity", "sls_price"))
+
+
 def bronze_quality_suite(spark: SparkSession, bronze: Tables, silver: Tables,
                          folder: str) -> DataFrame:
-    return run_suite(spark, {n: (lambda f=f: f(bronze, silver))
-                             for n, f in BRONZE_CHECKS.items()}, folder)
+    """Run every bronze and silver check; store each one's rows below ``folder``.
+
+    The sales table is the largest input: the row-level sales checks share
+    one scan that keeps only suspect lines (materialised once), and each of
+    them re-applies its own predicate to that small set.  Only the NOT IN
+    check over product keys reads the whole table again.
+    """
+    narrowed = {**bronze, "crm_sales_details":
+                suspect_sales(bronze["crm_sales_details"]).checkpoint()}
+    return run_suite(spark, {
+        n: (lambda f=f, tables=(narrowed if n in SALES_ROW_CHECKS else bronze):
+            f(tables, silver))
+        for n, f in BRONZE_CHECKS.items()}, folder)
 
 
 def gold_integration_suite(spark: SparkSession, silver: Tables, gold: Tables,
