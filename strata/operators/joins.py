@@ -121,9 +121,9 @@ def orphans_not_in(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column)
     An empty set returns every row, NULL keys included; a set holding a NULL
     returns nothing; otherwise rows with a non-NULL key matching no element.
     The distinct reference keys are materialised once, and the two facts about
-    the set are observed while they are written; the rows then go through an
-    anti join against them, which shuffles (or broadcasts, when measured
-    small) and whose skewed partitions AQE splits.
+    the set (and its size) are observed while they are written; the rows then
+    go through an anti join, broadcast when that observed size is small,
+    otherwise shuffled with AQE splitting skewed partitions.
     """
     facts = Observation("not_in_reference")
     distinct_ref = (ref.select(ref_key.alias("__rk")).distinct()
@@ -135,6 +135,8 @@ def orphans_not_in(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column)
         return df
     if flags["n_null"] > 0:
         return df.where(F.lit(False))
+    if flags["n"] <= BROADCAST_MAX_ROWS:
+        distinct_ref = F.broadcast(distinct_ref)
     probe = df.withColumn("__pk", key)
     return (probe.where(F.col("__pk").isNotNull())
             .join(distinct_ref, F.col("__pk") == F.col("__rk"), "left_anti")
@@ -142,7 +144,11 @@ def orphans_not_in(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column)
 
 
 def unmatched(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column) -> DataFrame:
-    """Rows of ``df`` with a NULL key or a key no reference row has (``LEFT JOIN ... IS NULL``)."""
+    """Rows of ``df`` with a NULL key or a key no reference row has (``LEFT JOIN ... IS NULL``).
+
+    The distinct reference keys are broadcast when proven small.
+    """
     probe = df.withColumn("__pk", key)
-    keys = ref.select(ref_key.alias("__rk")).where(F.col("__rk").isNotNull()).distinct()
+    keys = broadcast_if_bounded(
+        ref.select(ref_key.alias("__rk")).where(F.col("__rk").isNotNull()).distinct())
     return probe.join(keys, F.col("__pk") == F.col("__rk"), "left_anti").drop("__pk")
