@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import int_to_date, is_invalid_int_date, month_start
 from strata.functions.measures import amount_needs_repair, price_needs_repair
 from strata.functions.text import join_key
-from strata.operators.joins import left_lookup
+from strata.operators.joins import broadcast_if_bounded, left_lookup
 from strata.operators.profile import approx_distinct_by
 from strata.plans.gold import GOLD_CTES
 from strata.plans.silver import SILVER_CTES
@@ -170,6 +170,8 @@ def product_version_at_order(sales: DataFrame, products: DataFrame) -> DataFrame
     month) before the exact range test, so a product with many versions never
     pairs every line with every version, and a product with many lines is
     spread over its months.  Lines with no match keep one row with NULLs.
+    The exploded versions are broadcast when proven small, so the lines are
+    then not shuffled at all.
     """
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales",
                          "sls_quantity")
@@ -190,6 +192,7 @@ def product_version_at_order(sales: DataFrame, products: DataFrame) -> DataFrame
                         F.col("prd_start_dt").alias("__vs"), F.col("prd_end_dt").alias("__ve"),
                         F.explode(F.when((start <= upto) & (lo <= hi), F.sequence(lo, hi))
                                   .otherwise(F.array().cast("array<int>"))).alias("__vm")))
+    versions = broadcast_if_bounded(versions)
     cond = ((F.col("__jk") == F.col("__vk")) & (F.col("__m") == F.col("__vm"))
             & (F.col("__vs") <= F.col("sls_order_dt"))
             & (F.col("__ve").isNull() | (F.col("sls_order_dt") <= F.col("__ve"))))
