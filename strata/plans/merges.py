@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import key_category, key_product
+from strata.operators.joins import broadcast_if_bounded
 from strata.plans import silver
 from strata.plans.silver import LOAD_TS
 from strata.sources import extracts
@@ -46,7 +47,10 @@ def customer_upsert(spark: SparkSession, bronze_customers: DataFrame, delivered:
         store.full_refresh(silver.clean_customers(bronze_customers, load_ts), "silver",
                            "crm_cust_info")
     current = store.read("silver", "crm_cust_info")
-    touched = delivered.where(F.col("cst_id").isNotNull()).select("cst_id").distinct()
+    # A delivery names few ids compared with the table: broadcast them when
+    # proven small, so neither the bronze nor the stored table is shuffled.
+    touched = broadcast_if_bounded(
+        delivered.where(F.col("cst_id").isNotNull()).select("cst_id").distinct())
     candidates = bronze_customers.join(touched, "cst_id", "left_semi").unionByName(
         delivered.where(F.col("cst_id").isNotNull()))
     rebuilt = silver.clean_customers(candidates, load_ts)
@@ -70,7 +74,8 @@ def product_history_merge(spark: SparkSession, bronze_products: DataFrame,
         store.full_refresh(silver.clean_products(bronze_products, load_ts), "silver",
                            "crm_prd_info")
     current = store.read("silver", "crm_prd_info")
-    new_ids = delivered.where(F.col("prd_id").isNotNull()).select("prd_id").distinct()
+    new_ids = broadcast_if_bounded(
+        delivered.where(F.col("prd_id").isNotNull()).select("prd_id").distinct())
     kept_bronze = bronze_products.join(new_ids, "prd_id", "left_anti")
     replaced = bronze_products.join(new_ids, "prd_id", "left_semi")
     merged_input = kept_bronze.unionByName(delivered)
@@ -79,8 +84,9 @@ def product_history_merge(spark: SparkSession, bronze_products: DataFrame,
         return df.select(key_category("prd_key").alias("cat_id"),
                          key_product("prd_key").alias("prd_key"))
 
-    touched = (image(delivered).unionByName(image(replaced)).distinct()
-               .select(F.col("cat_id").alias("__p0"), F.col("prd_key").alias("__p1")))
+    touched = broadcast_if_bounded(
+        image(delivered).unionByName(image(replaced)).distinct()
+        .select(F.col("cat_id").alias("__p0"), F.col("prd_key").alias("__p1")))
     with_image = merged_input.select("*", key_category("prd_key").alias("__cat"),
                                      key_product("prd_key").alias("__prd"))
     affected_input = _match_pairs(with_image, touched, ("__cat", "__prd"))
