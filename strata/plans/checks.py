@@ -31,55 +31,67 @@ Tables = dict[str, DataFrame]
 # ---------------------------------------------------------------- bronze checks
 
 def cust_key_violations(bronze: Tables, silver: Tables) -> DataFrame:
+    """Customer ids that repeat or are NULL, with row counts: silver keeps one row per id."""
     return q.key_violations(bronze["crm_cust_info"], ["cst_id"])
 
 
 def cust_untrimmed_names(bronze: Tables, silver: Tables) -> DataFrame:
+    """Customers whose first or last name has leading or trailing spaces."""
     return q.untrimmed(bronze["crm_cust_info"], ["cst_firstname", "cst_lastname"])
 
 
 def cust_gender_values(bronze: Tables, silver: Tables) -> DataFrame:
+    """Distinct raw customer gender codes with row counts, to review the decoding."""
     return q.value_domain(bronze["crm_cust_info"], "cst_gndr")
 
 
 def prd_untrimmed_names(bronze: Tables, silver: Tables) -> DataFrame:
+    """Products whose name has leading or trailing spaces."""
     return q.untrimmed(bronze["crm_prd_info"], ["prd_nm"])
 
 
 def prd_cost_null_or_negative(bronze: Tables, silver: Tables) -> DataFrame:
+    """Products whose cost is NULL or negative (silver defaults NULL to 0)."""
     return q.null_or_negative(bronze["crm_prd_info"], "prd_cost")
 
 
 def prd_line_values(bronze: Tables, silver: Tables) -> DataFrame:
+    """Distinct raw product line codes with row counts, to review the decoding."""
     return q.value_domain(bronze["crm_prd_info"], "prd_line")
 
 
 def prd_date_order_violations(bronze: Tables, silver: Tables) -> DataFrame:
+    """Product versions whose reported end date precedes their start date."""
     return q.out_of_order(bronze["crm_prd_info"], "prd_start_dt", ["prd_end_dt"])
 
 
 def sales_unknown_products(bronze: Tables, silver: Tables) -> DataFrame:
+    """Sales lines whose product number is NOT IN the cleaned product keys."""
     return orphans_not_in(bronze["crm_sales_details"], join_key("sls_prd_key"),
                           silver["crm_prd_info"], join_key("prd_key"))
 
 
 def sales_invalid_order_dates(bronze: Tables, silver: Tables) -> DataFrame:
+    """Sales lines whose integer order date is <= 0 or not eight digits."""
     return q.invalid_int_dates(bronze["crm_sales_details"], "sls_order_dt").select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt")
 
 
 def sales_date_order_violations(bronze: Tables, silver: Tables) -> DataFrame:
+    """Sales lines ordered after their shipping or due date."""
     return q.out_of_order(bronze["crm_sales_details"], "sls_order_dt",
                           ["sls_ship_dt", "sls_due_dt"])
 
 
 def sales_measure_violations(bronze: Tables, silver: Tables) -> DataFrame:
+    """Amount, quantity and price of lines breaking amount = quantity x price, sorted."""
     cols = ["sls_sales", "sls_quantity", "sls_price"]
     bad = q.measure_violations(bronze["crm_sales_details"], *cols).select(*cols)
     return q.ordered(bad, cols)
 
 
 def sales_repair_preview(bronze: Tables, silver: Tables) -> DataFrame:
+    """Distinct raw and repaired amount and price of the lines failing the measure check."""
     preview = q.repair_preview(bronze["crm_sales_details"], "sls_sales", "sls_quantity",
                                "sls_price")
     return q.ordered(preview, ["sls_sales", "sls_quantity", "sls_price"])
@@ -87,46 +99,56 @@ def sales_repair_preview(bronze: Tables, silver: Tables) -> DataFrame:
 
 def demo_birthdate_out_of_range(bronze: Tables, silver: Tables,
                                 as_of: dt.date = AS_OF) -> DataFrame:
+    """Distinct birth dates before 1924-01-01 or after the reference date."""
     return q.out_of_range(bronze["erp_cust_az12"], "bdate", OLDEST_BIRTHDATE, as_of)
 
 
 def demo_gender_values(bronze: Tables, silver: Tables) -> DataFrame:
+    """Distinct raw ERP gender values with row counts, to review the decoding."""
     return q.value_domain(bronze["erp_cust_az12"], "gen")
 
 
 def loc_unknown_customers(bronze: Tables, silver: Tables) -> DataFrame:
+    """Location rows whose dash-free customer key is NOT IN the cleaned customer keys."""
     return orphans_not_in(bronze["erp_loc_a101"], join_key(strip_chars("cid", "-")),
                           silver["crm_cust_info"], join_key("cst_key"))
 
 
 def loc_country_values(bronze: Tables, silver: Tables) -> DataFrame:
+    """Distinct raw countries with row counts, sorted, to review the normalisation."""
     return q.ordered(q.value_domain(bronze["erp_loc_a101"], "cntry"), ["cntry"])
 
 
 def cat_unused_categories(bronze: Tables, silver: Tables) -> DataFrame:
+    """Category rows whose id is NOT IN the category ids of cleaned products."""
     return orphans_not_in(bronze["erp_px_cat_g1v2"], join_key("id"),
                           silver["crm_prd_info"], join_key("cat_id"))
 
 
 def prd_unknown_categories(bronze: Tables, silver: Tables) -> DataFrame:
+    """Cleaned product versions whose category id has no category row."""
     return unmatched(silver["crm_prd_info"], join_key("cat_id"),
                      bronze["erp_px_cat_g1v2"], join_key("id")).select(
         "prd_id", "prd_key", "cat_id", "prd_start_dt", "prd_end_dt")
 
 
 def cat_untrimmed_text(bronze: Tables, silver: Tables) -> DataFrame:
+    """Category rows whose category, subcategory or maintenance has stray spaces."""
     return q.untrimmed(bronze["erp_px_cat_g1v2"], ["cat", "subcat", "maintenance"])
 
 
 def cat_category_values(bronze: Tables, silver: Tables) -> DataFrame:
+    """Distinct raw category values with row counts."""
     return q.value_domain(bronze["erp_px_cat_g1v2"], "cat")
 
 
 def cat_subcategory_values(bronze: Tables, silver: Tables) -> DataFrame:
+    """Distinct raw subcategory values with row counts."""
     return q.value_domain(bronze["erp_px_cat_g1v2"], "subcat")
 
 
 def cat_maintenance_values(bronze: Tables, silver: Tables) -> DataFrame:
+    """Distinct raw maintenance flags with row counts."""
     return q.value_domain(bronze["erp_px_cat_g1v2"], "maintenance")
 
 
@@ -145,12 +167,14 @@ BRONZE_CHECKS: dict[str, Callable[[Tables, Tables], DataFrame]] = {
 # ------------------------------------------------------------------ gold checks
 
 def customer_join_fanout(silver: Tables, gold: Tables) -> DataFrame:
+    """Customer ids repeated after enrichment with demographics and locations."""
     joined = enriched_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
                                 silver["erp_loc_a101"])
     return q.fanout(joined, ["cst_id"])
 
 
 def gender_source_conflicts(silver: Tables, gold: Tables) -> DataFrame:
+    """Distinct CRM gender, ERP gender and resolved gender combinations."""
     joined = enriched_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
                                 silver["erp_loc_a101"])
     return joined.select(F.col("cst_gndr").alias("crm_gender"),
@@ -159,16 +183,19 @@ def gender_source_conflicts(silver: Tables, gold: Tables) -> DataFrame:
 
 
 def product_join_fanout(silver: Tables, gold: Tables) -> DataFrame:
+    """Product numbers repeated among current products joined to categories."""
     return q.fanout(current_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
                     ["prd_key"])
 
 
 def fact_missing_customers(silver: Tables, gold: Tables) -> DataFrame:
+    """Sales facts whose customer key is NULL or absent from the customer dimension."""
     return unmatched(gold["fact_sales"], F.col("customer_key"),
                      gold["dim_customers"], F.col("customer_key"))
 
 
 def fact_missing_products(silver: Tables, gold: Tables) -> DataFrame:
+    """Sales facts whose product key is NULL or absent from the product dimension."""
     return unmatched(gold["fact_sales"], F.col("product_key"),
                      gold["dim_products"], F.col("product_key"))
 

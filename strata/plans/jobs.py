@@ -79,7 +79,7 @@ def _check_job(name: str):
         bronze, cleaned = _bronze_silver(spark, folder)
         return checks.BRONZE_CHECKS[name](bronze, cleaned)
     job.__name__ = name
-    job.__doc__ = f"Data-quality check {name} over the raw tables."
+    job.__doc__ = checks.BRONZE_CHECKS[name].__doc__
     return job
 
 
@@ -88,7 +88,7 @@ def _gold_check_job(name: str):
         cleaned = _silver(spark, folder)
         return checks.GOLD_CHECKS[name](cleaned, gold.build_gold(cleaned))
     job.__name__ = name
-    job.__doc__ = f"Gold integration check {name}."
+    job.__doc__ = checks.GOLD_CHECKS[name].__doc__
     return job
 
 
