@@ -17,7 +17,8 @@ CHEAP = ["silver_customers", "silver_products", "silver_sales", "dim_customers",
          "customer_sales_summary", "top_products_by_category", "product_version_at_order",
          "approx_sales_quantiles", "approx_monthly_customers", "sales_unknown_products",
          "loc_unknown_customers", "csv_quarantine", "csv_bulk_load", "null_profile",
-         "value_domain_profile", "orphan_keys_report", "key_normalization_collisions"]
+         "value_domain_profile", "orphan_keys_report", "key_normalization_collisions",
+         "sales_late_orders", "conform_schema", "sales_repair_audit", "sales_invalid_int_dates"]
 
 
 def _plan(df) -> str:
