@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm import mixing, simhash
+from strata.llm import mixing, quality, simhash, token_files, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +27,34 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    return quality.judged(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+# The id that ends a document; the vocabulary has no end-of-document token of its own.
+END_ID = 1
+
+
+def token_dataset(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Write documents as binary token files and read every document back from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenizer)
+    index, folder = token_files.write_token_files(docs, path, END_ID)
+    return token_files.read_token_files(index, folder).withColumnRenamed("key", "doc_id")
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, length and checksum of every document in the binary token files."""
+    return token_dataset(_table(spark, folder, "documents"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then read every record back."""
+    pages = _table(spark, folder, "pages").select(
+        "page_id", "url", "html", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    records = warc.read_archive(*warc.write_archive(pages, tie=("file", "row")))
+    return records.select(
+        F.col("key").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"), "url")
