@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm import mixing, quality, simhash, token_files, warc
+from strata.llm import decontamination, mixing, quality, simhash, token_files, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,10 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(
         F.col("key").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("bigint").alias("refers_to"), "url")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a 13-word passage of the benchmark, and the verdict."""
+    found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
