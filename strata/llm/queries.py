@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm import decontamination, mixing, quality, simhash, token_files, warc
+from strata.llm import decontamination, mixing, quality, simhash, token_files, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,21 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def _held_out(key: str = "doc_id"):
+    """A fixed quarter of all documents, whose labels are never learned."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Classifier:
+    return toxicity.fit(docs, labels.where(~_held_out()))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, with a held-out quarter to judge it by."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity_model(docs, _table(spark, folder, "labels"))
+    return toxicity.score(docs.select("doc_id", "lang", "text"), model).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic")
