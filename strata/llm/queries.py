@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm import decontamination, mixing, quality, simhash, token_files, toxicity, warc
+from strata.llm import decontamination, html_text, mixing, quality, simhash, token_files, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs.select("doc_id", "lang", "text"), model).select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic")
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
