@@ -125,9 +125,10 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
             "contaminated": (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * least_share)})
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
+                      **options) -> DataFrame:
     """The documents that are not contaminated, with their columns."""
-    bad = materialise(contamination(docs, items, **options).where("contaminated").select(
-        F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__hash")).distinct(), "contaminated")
-    return docs.join(broadcast_if_bounded(bad), F.col("doc_id").eqNullSafe(F.col("__doc"))
-                     & (F.xxhash64("text") == F.col("__hash")), "left_anti")
+    bad = materialise(contamination(docs, items, key, text, **options).where("contaminated").select(
+        F.col(key).alias("__key"), F.col("text_hash").alias("__hash")).distinct(), "contaminated")
+    return docs.join(broadcast_if_bounded(bad), docs[key].eqNullSafe(F.col("__key"))
+                     & (F.xxhash64(docs[text]) == F.col("__hash")), "left_anti")

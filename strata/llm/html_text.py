@@ -149,7 +149,7 @@ def _same_start(first: str, second: str) -> int:
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = []
-        for path, lines, *near in zip(*(batch.column(i).to_pylist() for i in range(2, 7))):
+        for path, lines, *near in zip(*(batch.column(i).to_pylist() for i in range(2, 8))):
             pages = [(-_same_start(path, p), i, text) for i, (p, text) in enumerate(zip(near[::2], near[1::2]))
                      if p is not None]
             kept.append(without_template(lines, min(pages)[2]) if pages else lines)
@@ -168,11 +168,10 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     kind = pages.schema[key].dataType.simpleString()
     scanned = materialise(pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"), F.col(html))
                           .mapInArrow(_scan, f"key {kind}, url string, lines array<string>, settled boolean"), "pages")
-    parts = F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)([^?#]*)", F.lit(1)), \
-        F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)([^?#]*)", F.lit(2))
+    host, path = (F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)([^?#]*)", part), F.lit(""))
+                  for part in (1, 2))
     unmarked = scanned.where("not settled").select(
-        "key", "url", F.coalesce(F.lower(parts[0]), F.lit("")).alias("host"),
-        F.coalesce(parts[1], F.lit("")).alias("path"), "lines", F.lit(1).alias("one"))
+        "key", "url", F.lower(host).alias("host"), path.alias("path"), "lines", F.lit(1).alias("one"))
     # Neighbours are looked up inside runs of 1,000 pages of a host, in path order.
     ordered = running_totals(unmarked, ["host"], ["path", "url", "key"], "one").withColumn(
         "run", F.floor(F.col("before") / 1000))

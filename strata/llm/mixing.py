@@ -49,8 +49,8 @@ def fair_mix(rows: DataFrame, source: str = "source", size: str = "size", tie: t
              seed: int = 17) -> tuple[DataFrame, DataFrame]:
     """(documents, served): the stored rows with their targets, and the mix in order.
 
-    ``documents`` holds every input row plus ``__row``, ``source_size`` and
-    ``target``.  ``served`` holds one row (__row, copy, finish, position, size)
+    ``documents`` holds every input row plus ``__row``, ``__source_size`` and
+    ``__target``.  ``served`` holds one row (__row, copy, finish, position, size)
     per document taken, sorted by finish time over all partitions; copies beyond the first
     come after the whole source was served once.  ``tie`` names the columns
     that seed the shuffle, so the same rows are always mixed alike.  Documents
@@ -72,7 +72,8 @@ def fair_mix(rows: DataFrame, source: str = "source", size: str = "size", tie: t
     ).where(F.col("finish") < 2).drop("before").withColumn("everything", F.lit(0))
     placed = running_totals(served, ["everything"], ["finish", "rank", "shuffled", "__row"], "size", "position")
     taken = placed.where(F.col("position") + F.col("size") <= F.floor(F.col("all_words") * budget))
-    documents = stored.join(small.select(F.col("source").alias("__source"), "source_size", "target"),
+    documents = stored.join(small.select(
+        F.col("source").alias("__source"), F.col("source_size").alias("__source_size"), F.col("target").alias("__target")),
                             stored[source].eqNullSafe(F.col("__source"))).drop("__source")
     return documents, taken.select("__row", "copy", "finish", "position", "size")
 
@@ -90,6 +91,7 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget:
     """
     sized = docs.withColumns({"__size": word_count(), "__text": F.xxhash64("text")})
     documents, served = fair_mix(sized, "source", "__size", ("doc_id", "__text"), weights, budget, repeats)
-    return (documents.join(served.select("__row", "finish"), "__row")
-            .repartitionByRange("finish", "__row").sortWithinPartitions("finish", "__row")
+    places = materialise(served.select("__row", F.col("position").alias("__position")), "mix-served")
+    return (documents.join(broadcast_if_bounded(places), "__row")
+            .repartitionByRange("__position", "__row").sortWithinPartitions("__position", "__row")
             .select(*docs.columns))

@@ -20,7 +20,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     documents, served = mixing.fair_mix(docs, tie=("doc_id", "text_hash"))
     taken = served.groupBy("__row").agg(F.sum("size").alias("taken"))
     return documents.join(taken, "__row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+        "doc_id", "size", F.col("__source_size").alias("source_size"), F.col("__target").alias("target"),
+        F.coalesce("taken", F.lit(0)).alias("taken"), "source")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from strata.llm.components import connected_components
 from strata.llm.storage import materialise
+from strata.operators.joins import broadcast_if_bounded
 
 HASH_SEED = 42
 _CHUNK = 1 << 18
@@ -178,7 +179,7 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     rows = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "simhash-rows")
     groups = near_duplicate_groups(rows.select("__row", text), "__row", text, shingle, distance)
     order = F.struct(F.col(key).isNull(), F.col(key), F.xxhash64(*[F.col(c) for c in columns]), F.col("__row"))
-    best = (rows.select("__row", order.alias("__order")).join(groups, "__row")
-            .groupBy("component_id").agg(F.min("__order").alias("best"))
-            .select(F.col("best.__row").alias("__row")))
-    return rows.join(best, "__row", "left_semi").select(*columns)
+    members = rows.select("__row", order.alias("__order")).join(groups, "__row")
+    best = members.groupBy("component_id").agg(F.min("__order").alias("best")).select(F.col("best.__row").alias("__row"))
+    removed = materialise(rows.select("__row").join(best, "__row", "left_anti"), "simhash-removed")
+    return rows.join(broadcast_if_bounded(removed), "__row", "left_anti").select(*columns)

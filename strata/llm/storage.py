@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from strata.session import run_root
 
@@ -27,3 +27,12 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(uri)
+
+
+def dealt_by_size(rows: DataFrame, size: str, order: list[str], most: int = 64 << 20) -> DataFrame:
+    """Deal rows to partitions by ranges of ``order`` so that each stands for about ``most`` bytes of ``size``.
+
+    For small rows that name large pieces of files, whose own size says nothing about the work.
+    """
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    return rows.repartitionByRange(int(total // most) + 1, *order).sortWithinPartitions(*order)

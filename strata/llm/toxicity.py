@@ -235,21 +235,25 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 def _scorer(model: Classifier):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            last = batch.num_columns - 1
-            for rows in text_slices(batch, last):
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(model.score(rows.column(last)))],
-                                                 names=[*rows.schema.names[:-1], "score"])
+            for rows in text_slices(batch, 0):
+                scores = pa.array(model.score(rows.column(0)))
+                yield pa.RecordBatch.from_arrays([scores, *rows.columns[1:]], names=["0", *rows.schema.names[1:]])
     return run
 
 
-def score(docs: DataFrame, model: Classifier, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Replace the text by ``score``, and add ``toxic``: whether it reaches the threshold of the row's language.
+def score(docs: DataFrame, model: Classifier, text: str = "text", lang: str = "lang",
+          out: str = "score", verdict: str = "toxic") -> DataFrame:
+    """Add ``out``, the score of the text, and ``verdict``: whether it reaches the threshold of the row's language.
 
-    NULL and empty texts are scored as texts without words.  All other columns stay.
+    All columns stay.  NULL and empty texts are scored as texts without words.
     """
-    others = docs.drop(text)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema), "score double"])
-    scored = docs.select(*[F.col(c) for c in others.columns], text).mapInArrow(_scorer(model), schema)
+    fields = ", ".join([f"`{out}` double", *(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)])
+    scored = docs.select(F.col(text).alias("0"), *[F.col(c) for c in docs.columns]).mapInArrow(_scorer(model), fields)
     pairs = [F.lit(x) for pair in model.thresholds.items() for x in pair]
     own = F.try_element_at(F.create_map(*pairs), F.col(lang)) if pairs else F.lit(None).cast("double")
-    return scored.withColumn("toxic", F.col("score") >= F.coalesce(own, F.lit(model.threshold)))
+    return scored.withColumn(verdict, F.col(out) >= F.coalesce(own, F.lit(model.threshold)))
+
+
+def drop_toxic(docs: DataFrame, model: Classifier, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The documents that the classifier doesn't reject, with their columns."""
+    return score(docs, model, text, lang, "__score", "__toxic").where("not __toxic").select(*docs.columns)

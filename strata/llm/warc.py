@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from strata.llm.storage import materialise, open_folder
+from strata.llm.storage import dealt_by_size, materialise, open_folder
 from strata.operators.joins import broadcast_if_bounded
 from strata.session import run_root
 
@@ -172,5 +172,5 @@ def read_archive(index: DataFrame, folder: str, gap: int = 64 << 10, most: int =
     """
     schema = ("key string, url string, record_type string, payload_digest string, payload_bytes bigint, "
               "refers_to string, payload binary")
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
-            .sortWithinPartitions("file", "offset").mapInArrow(_reader(folder, gap, most), schema))
+    return (dealt_by_size(index.select("file", "offset", "length"), "length", ["file", "offset"], most=16 << 20)
+            .mapInArrow(_reader(folder, gap, most), schema))
