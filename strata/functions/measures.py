@@ -14,6 +14,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _times(quantity: Column, price: Column) -> Column:
+    """The product as bigint, which no two ints can overflow."""
+    return quantity.cast("bigint") * price.cast("bigint")
+
+
 def amount_needs_repair(amount: str | Column, qty: str | Column, price: str | Column) -> Column:
     """Amount is NULL, not positive, or differs from quantity x |price|.
 
@@ -21,7 +26,7 @@ def amount_needs_repair(amount: str | Column, qty: str | Column, price: str | Co
     amount is then kept.
     """
     a, q, p = _col(amount), _col(qty), _col(price)
-    return F.coalesce(a.isNull() | (a <= 0) | (a != q * F.abs(p)), F.lit(False))
+    return F.coalesce(a.isNull() | (a <= 0) | (a != _times(q, F.abs(p.cast("bigint")))), F.lit(False))
 
 
 def price_needs_repair(price: str | Column) -> Column:
@@ -30,16 +35,19 @@ def price_needs_repair(price: str | Column) -> Column:
 
 
 def repaired_amount(amount: str | Column, qty: str | Column, price: str | Column) -> Column:
-    """quantity x |price| when the amount needs repair, else the amount."""
+    """quantity x |price| when the amount needs repair, else the amount.
+
+    A product that no int can hold makes the amount NULL; the row stays.
+    """
     a, q, p = _col(amount), _col(qty), _col(price)
-    return F.when(amount_needs_repair(a, q, p), q * F.abs(p)).otherwise(a)
+    return F.when(amount_needs_repair(a, q, p), _times(q, F.abs(p.cast("bigint"))).try_cast("int")).otherwise(a)
 
 
 def repaired_price(amount: str | Column, qty: str | Column, price: str | Column) -> Column:
     """Raw amount divided by quantity, truncated toward zero, when the price is NULL or
     not positive; NULL when quantity is 0 or NULL."""
     a, q, p = _col(amount), _col(qty), _col(price)
-    return F.when(price_needs_repair(p), truncating_div(a, q).cast("int")).otherwise(p)
+    return F.when(price_needs_repair(p), truncating_div(a, q).try_cast("int")).otherwise(p)
 
 
 def truncating_div(dividend: str | Column, divisor: str | Column) -> Column:
@@ -57,5 +65,5 @@ def measure_violation(amount: str | Column, qty: str | Column, price: str | Colu
     three is NULL or not positive."""
     a, q, p = _col(amount), _col(qty), _col(price)
     return F.coalesce(
-        (a != q * p) | a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0),
+        (a != _times(q, p)) | a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0),
         F.lit(True))

@@ -9,6 +9,8 @@ row count that stops early has proven the side small.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -49,70 +51,74 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01, tracked: int = 10_000) -> list:
-    """Keys holding at least ``share`` of the rows, found in one pass.
+def hot_keys(df: DataFrame, key: str | Column, share: float = 0.01, tracked: int = 10_000) -> dict:
+    """Keys holding at least ``share`` of the rows with their shares, found in one pass.
 
     A frequent-items sketch (``approx_top_k``, at most ``tracked`` items per
     task, merged map-side) counts the heaviest keys while the rows are counted,
     so no sample and no second pass is needed.  At most ``1 / share`` keys can
-    qualify, so the list collected is bounded.
+    qualify, so what is collected is bounded.
     """
     top = max(1, int(1 / share) + 1)
-    row = (df.where(F.col(key).isNotNull())
-           .agg(F.expr(f"approx_top_k(`{key}`, {top}, {tracked})").alias("top"),
-                F.count(F.lit(1)).alias("n"))
+    row = (df.select(_c(key).alias("key")).where("key IS NOT NULL")
+           .agg(F.expr(f"approx_top_k(key, {top}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
            .first())
-    if not row or not row["n"]:
-        return []
-    return [t["item"] for t in row["top"] if t["count"] >= share * row["n"]]
+    return {t["item"]: t["count"] / row["n"] for t in row["top"] or [] if t["count"] >= share * row["n"]}
 
 
-def salted_left_join(big: DataFrame, small: DataFrame, key: str, salts: int = 32,
-                     share: float = 0.01) -> DataFrame:
-    """Left equi-join on ``key`` that spreads hot keys of ``big`` over ``salts`` tasks.
+def salted_left_join(big: DataFrame, small: DataFrame, key: str, hot: dict | None = None) -> DataFrame:
+    """Left equi-join on ``key`` that spreads hot and NULL keys of ``big`` over many tasks.
 
-    Rows of ``big`` with a hot key get a salt from a hash of the whole row;
-    rows of ``small`` with a hot key are copied once per salt; every other row
-    uses salt 0.  The join is on (key, salt), so a key owning a third of
-    ``big`` is split into ``salts`` similar partitions, while ``small`` grows
-    only by ``salts`` copies of the few hot keys.
+    A hot key gets as many salts as its share of the rows would fill average
+    partitions; its rows are dealt to them by a hash of the whole row, and its
+    rows in ``small`` are copied once per salt.  NULL keys match nothing, so
+    they go anywhere.  ``hot`` gives the keys' shares when a table upstream of
+    ``big`` has been counted already.
     """
-    hot = hot_keys(big, key, share)
-    if not hot:
-        return big.join(small, key, "left")
-    is_hot = F.col(key).isin(hot)
-    salted_big = big.withColumn(
-        "__salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                                        F.lit(salts))).otherwise(F.lit(0)))
-    salted_small = small.withColumn(
-        "__salt", F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("bigint"),
-                                                       F.lit(salts - 1).cast("bigint")))
-                            .otherwise(F.array(F.lit(0).cast("bigint")))))
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(big, key, max(0.001, 1 / partitions)) if hot is None else hot
+    any_task = F.xxhash64(*[F.col(c) for c in big.columns])
+    salts = F.lit(1)
+    if hot:
+        counts = F.create_map(*[F.lit(x) for k, s in hot.items() for x in (k, math.ceil(s * partitions) + 1)])
+        salts = F.coalesce(F.try_element_at(counts, F.col(key)), F.lit(1))
+    salted_big = big.withColumn("__salt", F.when(F.col(key).isNull(), any_task).otherwise(
+        F.pmod(any_task, salts.cast("bigint"))))
+    salted_small = small.where(F.col(key).isNotNull()).withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts.cast("bigint") - 1)))
     return salted_big.join(salted_small, [key, "__salt"], "left").drop("__salt")
 
 
-def left_lookup(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """Left join a lookup on ``key``: broadcast when proven small, else salted shuffle."""
+def left_lookup(big: DataFrame, small: DataFrame, key: str, counted: tuple[DataFrame, Column] | None = None) -> DataFrame:
+    """Left join a lookup on ``key``: broadcast when proven small, else salted shuffle.
+
+    ``counted`` names the table and column to find hot keys in, so that joins
+    upstream of ``big`` don't run for it.
+    """
     bounded = broadcast_if_bounded(small)
     if bounded is not small:
         return big.join(bounded, key, "left")
-    return salted_left_join(big, small, key)
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(*counted, max(0.001, 1 / partitions)) if counted else None
+    return salted_left_join(big, small, key, hot)
 
 
 def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                surrogate: str, string_key: bool = True) -> DataFrame:
-    """Attach a dimension's surrogate key to each fact row by natural key.
-
-    Only the natural and surrogate key columns of the dimension take part, so
-    the shuffled or broadcast side is as narrow as possible.  A dimension
-    proven small is broadcast; a larger one is joined with hot fact keys
-    salted.  Unmatched facts stay with a NULL key.
+                surrogate: str, string_key: bool = True, also: tuple[str, ...] = (),
+                source: DataFrame | None = None) -> DataFrame:
+    """Attach a dimension's surrogate key, and the columns ``also``, to each fact row by natural key.
+
+    Only these columns of the dimension take part, so the shuffled or
+    broadcast side is as narrow as possible.  A dimension proven small is
+    broadcast; a larger one is joined with hot fact keys salted, which are
+    looked for in ``source``, the fact before any other join.  Unmatched facts
+    stay with a NULL key.
     """
     fk = join_key(fact_key) if string_key else F.col(fact_key)
     dk = join_key(dim_key) if string_key else F.col(dim_key)
     jk = f"__jk_{surrogate}"
-    slim = dim.select(dk.alias(jk), F.col(surrogate))
-    return left_lookup(fact.withColumn(jk, fk), slim, jk).drop(jk)
+    slim = dim.select(dk.alias(jk), F.col(surrogate), *also)
+    return left_lookup(fact.withColumn(jk, fk), slim, jk, (source if source is not None else fact, fk)).drop(jk)
 
 
 def orphans_not_in(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from strata.functions.text import join_key, prefer
 from strata.operators.joins import broadcast_if_bounded, lookup_keys
 from strata.operators.keys import surrogate_key
-from strata.plans.silver import SILVER_CTES
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
                     "maritial_status", "gender", "birthdate", "create_date"]
@@ -83,15 +82,18 @@ def dim_products(products: DataFrame, categories: DataFrame, **key_options) -> D
         "product_key", *PRODUCT_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
+               product_columns: tuple[str, ...] = (), customer_columns: tuple[str, ...] = ()) -> DataFrame:
     """Sales fact: every silver sales line with both surrogate keys.
 
-    The current product is used whatever the order date.  Only the natural and
-    surrogate key columns of each dimension are joined.
+    The current product is used whatever the order date.  Reports name the
+    dimension attributes that they group by; these come along with the keys,
+    so no dimension is joined twice.
     """
-    with_product = lookup_keys(sales, products, "sls_prd_key", "product_number", "product_key")
-    with_customer = lookup_keys(with_product, customers, "sls_cust_id", "customer_id",
-                                "customer_key", string_key=False)
+    with_product = lookup_keys(sales, products, "sls_prd_key", "product_number", "product_key",
+                               also=product_columns)
+    with_customer = lookup_keys(with_product, customers, "sls_cust_id", "customer_id", "customer_key",
+                                string_key=False, also=customer_columns, source=sales)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -100,72 +102,18 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"))
+        F.col("sls_price").alias("price"), *product_columns, *customer_columns)
 
 
-def build_gold(silver: dict[str, DataFrame], **key_options) -> dict[str, DataFrame]:
-    """The three gold tables from silver tables (dimensions not yet stored)."""
+def build_gold(silver: dict[str, DataFrame], product_columns: tuple[str, ...] = (),
+               customer_columns: tuple[str, ...] = (), **key_options) -> dict[str, DataFrame]:
+    """The three gold tables from silver tables (dimensions not yet stored).
+
+    The fact also carries the named dimension attributes.
+    """
     customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
                               silver["erp_loc_a101"], **key_options)
     products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], **key_options)
     return {"dim_customers": customers, "dim_products": products,
-            "fact_sales": fact_sales(silver["crm_sales_details"], products, customers)}
-
-
-_ENRICHED_SQL = """
-SELECT c.*, d.bdate, d.gen, l.cntry
-FROM silver_customers c
-LEFT JOIN silver_demographics d ON upper(rtrim(d.cid)) = upper(rtrim(c.cst_key))
-LEFT JOIN silver_locations l ON upper(rtrim(l.cid)) = upper(rtrim(c.cst_key))
-"""
-
-_CURRENT_PRODUCTS_SQL = """
-SELECT p.*, g.cat, g.subcat, g.maintenance
-FROM silver_products p
-LEFT JOIN silver_categories g ON upper(rtrim(g.id)) = upper(rtrim(p.cat_id))
-WHERE p.prd_end_dt IS NULL
-"""
-
-_NF = " ASC NULLS FIRST"
-
-DIM_CUSTOMERS_CTE = f"""
-dim_customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY {(_NF + ', ').join(CUSTOMER_COLUMNS)}{_NF}) AS BIGINT)
-             AS customer_key, *
-  FROM (SELECT cst_id AS customer_id, cst_key AS customer_number, cst_firstname AS first_name,
-               cst_lastname AS last_name, cntry AS country, cst_marital_status AS maritial_status,
-               coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a') AS gender, bdate AS birthdate,
-               cst_create_date AS create_date
-        FROM ({_ENRICHED_SQL}) AS e) AS r)
-"""
-
-_PRODUCT_ORDER = ["start_date", "product_number", "product_id", "product_name", "category_id",
-                  "category", "subcategory", "maintenance", "cost", "product_line"]
-
-DIM_PRODUCTS_CTE = f"""
-dim_products AS (
-  SELECT CAST(row_number() OVER (ORDER BY {(_NF + ', ').join(_PRODUCT_ORDER)}{_NF}) AS BIGINT)
-             AS product_key, *
-  FROM (SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name,
-               cat_id AS category_id, cat AS category, subcat AS subcategory, maintenance,
-               prd_cost AS cost, prd_line AS product_line, prd_start_dt AS start_date
-        FROM ({_CURRENT_PRODUCTS_SQL}) AS cp) AS r)
-"""
-
-FACT_SALES_CTE = """
-fact_sales AS (
-  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-         s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-         s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-  FROM silver_sales s
-  LEFT JOIN dim_products p ON upper(rtrim(p.product_number)) = upper(rtrim(s.sls_prd_key))
-  LEFT JOIN dim_customers c ON c.customer_id = s.sls_cust_id)
-"""
-
-# Common table expressions for the whole star, on top of the silver ones.
-GOLD_CTES = f"{SILVER_CTES}, {DIM_CUSTOMERS_CTE}, {DIM_PRODUCTS_CTE}, {FACT_SALES_CTE}"
-
-DIM_CUSTOMERS_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_customers"
-DIM_PRODUCTS_SQL = (f"WITH {GOLD_CTES} SELECT product_key, "
-                    f"{', '.join(PRODUCT_COLUMNS)} FROM dim_products")
-FACT_SALES_SQL = f"WITH {GOLD_CTES} SELECT * FROM fact_sales"
+            "fact_sales": fact_sales(silver["crm_sales_details"], products, customers,
+                                     product_columns, customer_columns)}

@@ -86,7 +86,8 @@ def _check_job(name: str):
 def _gold_check_job(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         cleaned = _silver(spark, folder)
-        return checks.GOLD_CHECKS[name](cleaned, gold.build_gold(cleaned))
+        star = gold.build_gold(cleaned) if name in checks.FACT_CHECKS else {}
+        return checks.GOLD_CHECKS[name](cleaned, star)
     job.__name__ = name
     job.__doc__ = checks.GOLD_CHECKS[name].__doc__
     return job
@@ -175,15 +176,8 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_keys_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Unmatched rows both ways for every relationship of the silver tables.
-
-    Customers and products take part in several relationships, so they are
-    materialised once instead of being rebuilt by each.
-    """
-    cleaned = _silver(spark, folder)
-    for table in ("crm_cust_info", "crm_prd_info"):
-        cleaned[table] = cleaned[table].checkpoint()
-    return profiles.orphan_keys_report(cleaned)
+    """Unmatched rows both ways for every relationship of the silver tables."""
+    return profiles.orphan_keys_report(_silver(spark, folder))
 
 
 def key_normalization_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,20 +187,20 @@ def key_normalization_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------------- reports
 
-def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return gold.build_gold(_silver(spark, folder))
+def _star(spark: SparkSession, folder: str, **attributes) -> dict[str, DataFrame]:
+    return gold.build_gold(_silver(spark, folder), **attributes)
 
 
 def sales_by_year_country_category(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by order year, customer country and product category over the star."""
-    g = _star(spark, folder)
+    g = _star(spark, folder, product_columns=("category",), customer_columns=("country",))
     return reports.sales_by_year_country_category(g["fact_sales"], g["dim_customers"],
                                                   g["dim_products"])
 
 
 def monthly_sales_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, quantity, orders and customers per product line."""
-    g = _star(spark, folder)
+    g = _star(spark, folder, product_columns=("product_line",))
     return reports.monthly_sales_by_product_line(g["fact_sales"], g["dim_products"])
 
 
@@ -224,7 +218,7 @@ def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th-percentile line amount per category."""
-    g = _star(spark, folder)
+    g = _star(spark, folder, product_columns=("category",))
     return reports.approx_sales_quantiles(g["fact_sales"], g["dim_products"])
 
 

@@ -35,25 +35,33 @@ def _match_pairs(df: DataFrame, pairs: DataFrame, left: tuple[str, str],
     return df.join(pairs, cond, "left_anti" if anti else "left_semi")
 
 
+def _delivered_before(store: TableStore, table: str, like: DataFrame) -> DataFrame:
+    """The rows of all earlier deliveries, kept in the bronze layer."""
+    return store.read("bronze", table) if store.exists("bronze", table) else like.limit(0)
+
+
 def customer_upsert(spark: SparkSession, bronze_customers: DataFrame, delivered: DataFrame,
                     store: TableStore, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
     """Merge delivered customer rows into the stored silver customer table.
 
-    Customers named by the delivery are re-decided from their bronze rows
-    plus the delivered ones (newest wins, same tie rules as a full load);
-    new ids are inserted; every other customer keeps its stored row.
+    Delivered rows are kept.  Customers named by the delivery are re-decided
+    from their bronze rows and those of all deliveries so far (newest wins,
+    same tie rules as a full load), so deliveries may arrive in any order and
+    more than once; new ids are inserted; every other customer keeps its
+    stored row.
     """
     if not store.exists("silver", "crm_cust_info"):
         store.full_refresh(silver.clean_customers(bronze_customers, load_ts), "silver",
                            "crm_cust_info")
+    named = delivered.where(F.col("cst_id").isNotNull())
+    earlier = _delivered_before(store, "crm_cust_info_delivered", named)
+    store.full_refresh(earlier.unionByName(named).distinct(), "bronze", "crm_cust_info_delivered")
+    everything = store.read("bronze", "crm_cust_info_delivered").unionByName(bronze_customers)
     current = store.read("silver", "crm_cust_info")
     # A delivery names few ids compared with the table: broadcast them when
     # proven small, so neither the bronze nor the stored table is shuffled.
-    touched = broadcast_if_bounded(
-        delivered.where(F.col("cst_id").isNotNull()).select("cst_id").distinct())
-    candidates = bronze_customers.join(touched, "cst_id", "left_semi").unionByName(
-        delivered.where(F.col("cst_id").isNotNull()))
-    rebuilt = silver.clean_customers(candidates, load_ts)
+    touched = broadcast_if_bounded(named.select("cst_id").distinct())
+    rebuilt = silver.clean_customers(everything.join(touched, "cst_id", "left_semi"), load_ts)
     kept = current.join(touched, "cst_id", "left_anti")
     store.full_refresh(kept.unionByName(rebuilt), "silver", "crm_cust_info")
     return store.read("silver", "crm_cust_info")
@@ -64,11 +72,12 @@ def product_history_merge(spark: SparkSession, bronze_products: DataFrame,
                           load_ts: dt.datetime = LOAD_TS) -> DataFrame:
     """Merge delivered product versions into the stored silver product history.
 
-    A delivered row replaces every bronze row with the same ``prd_id``.  End
-    dates are rebuilt for every raw key the delivery touches, so a new version
-    closes the previously current one.  Stored rows are matched by the
-    cleaned (category, product) pair a raw key maps to; every raw key mapping
-    to a touched pair is rebuilt, so no stale version survives.
+    Delivered rows are kept; one replaces every earlier row, raw or delivered,
+    with the same ``prd_id``.  End dates are rebuilt for every raw key the
+    delivery touches, so a new version closes the previously current one.
+    Stored rows are matched by the cleaned (category, product) pair a raw key
+    maps to; every raw key mapping to a touched pair is rebuilt, so no stale
+    version survives.
     """
     if not store.exists("silver", "crm_prd_info"):
         store.full_refresh(silver.clean_products(bronze_products, load_ts), "silver",
@@ -76,9 +85,12 @@ def product_history_merge(spark: SparkSession, bronze_products: DataFrame,
     current = store.read("silver", "crm_prd_info")
     new_ids = broadcast_if_bounded(
         delivered.where(F.col("prd_id").isNotNull()).select("prd_id").distinct())
-    kept_bronze = bronze_products.join(new_ids, "prd_id", "left_anti")
-    replaced = bronze_products.join(new_ids, "prd_id", "left_semi")
-    merged_input = kept_bronze.unionByName(delivered)
+    earlier = _delivered_before(store, "crm_prd_info_delivered", delivered)
+    # Rows without an id replace nothing; the same delivery must not add them twice.
+    unnamed = earlier.where("prd_id IS NULL").unionByName(delivered.where("prd_id IS NULL")).distinct()
+    latest = (earlier.where("prd_id IS NOT NULL").join(new_ids, "prd_id", "left_anti")
+              .unionByName(delivered.where("prd_id IS NOT NULL")).unionByName(unnamed))
+    replaced = bronze_products.unionByName(earlier).join(new_ids, "prd_id", "left_semi")
 
     def image(df: DataFrame) -> DataFrame:
         return df.select(key_category("prd_key").alias("cat_id"),
@@ -86,7 +98,11 @@ def product_history_merge(spark: SparkSession, bronze_products: DataFrame,
 
     touched = broadcast_if_bounded(
         image(delivered).unionByName(image(replaced)).distinct()
-        .select(F.col("cat_id").alias("__p0"), F.col("prd_key").alias("__p1")))
+        .select(F.col("cat_id").alias("__p0"), F.col("prd_key").alias("__p1")).checkpoint())
+    store.full_refresh(latest, "bronze", "crm_prd_info_delivered")
+    stored = store.read("bronze", "crm_prd_info_delivered")
+    all_ids = broadcast_if_bounded(stored.where("prd_id IS NOT NULL").select("prd_id").distinct())
+    merged_input = bronze_products.join(all_ids, "prd_id", "left_anti").unionByName(stored)
     with_image = merged_input.select("*", key_category("prd_key").alias("__cat"),
                                      key_product("prd_key").alias("__prd"))
     affected_input = _match_pairs(with_image, touched, ("__cat", "__prd"))
@@ -128,27 +144,26 @@ class SalesAppendLog:
             self.store.full_refresh(silver.clean_sales(bronze_sales, load_ts), "silver",
                                     "sales_base")
 
-    def append(self, lines: DataFrame, load_ts: dt.datetime = LOAD_TS) -> list[str]:
-        """Apply every delivered sales file not yet applied; returns the files applied now."""
+    def append(self, lines: DataFrame, load_ts: dt.datetime = LOAD_TS) -> int:
+        """Apply every delivered sales file not yet applied; returns how many that were."""
         sales_lines = lines.where(
             extracts.target_table("file_name") == F.lit("crm_sales_details"))
-        # Only this delivery's new file names reach the driver; the growing
-        # history of applied files stays a distributed anti join.
-        delivered = sales_lines.select("file_name").distinct()
-        pending = sorted(r[0] for r in
-                         delivered.join(self.applied_files(), "file_name", "left_anti").collect())
-        if not pending:
-            return []
-        batch = sales_lines.where(F.col("file_name").isin(pending))
-        classified = extracts.classify(batch)
+        # File names never reach the driver: what is pending is an anti join with
+        # the history, stored first and then met by a semi join with the lines.
         attempt = f"{self.root}/segments/attempt-{uuid.uuid4().hex}"
+        (sales_lines.select("file_name").distinct()
+         .join(self.applied_files(), "file_name", "left_anti").write.parquet(f"{attempt}/files"))
+        pending = self.spark.read.schema("file_name string").parquet(f"{attempt}/files")
+        applied = pending.count()
+        if not applied:
+            return 0
+        batch = sales_lines.join(broadcast_if_bounded(pending), "file_name", "left_semi")
+        classified = extracts.classify(batch)
         extracts.quarantine(classified).write.parquet(f"{attempt}/rejects")
-        self.spark.createDataFrame([(n,) for n in pending], "file_name string") \
-            .write.parquet(f"{attempt}/files")
         rows = silver.clean_sales(
             extracts.typed_rows(classified, "crm_sales_details", keep_source=True), load_ts)
         rows.write.parquet(f"{attempt}/rows")
-        return pending
+        return applied
 
     def read(self) -> DataFrame:
         """The silver sales table: base rows plus every committed segment."""

@@ -13,8 +13,7 @@ from pyspark.sql import types as T
 from strata.functions.text import join_key, key_product, strip_chars, strip_prefix
 from strata.operators import profile
 from strata.operators.profile import union_all
-from strata.plans.silver import SILVER_CTES
-from strata.sources.schemas import BRONZE, string_columns, width_of
+from strata.sources.schemas import string_columns, width_of
 
 Tables = dict[str, DataFrame]
 
@@ -99,19 +98,29 @@ def _key(df: DataFrame, column: str):
 
 
 def orphan_keys_report(silver: Tables) -> DataFrame:
-    """Unmatched rows in both directions for every relationship of the silver tables."""
+    """Unmatched rows in both directions for every relationship of the silver tables.
+
+    Each table is read once: its rows are counted per key of every
+    relationship it takes part in, combined map-side, and only these counts
+    are compared.
+    """
+    columns: dict[str, set[str]] = {}
+    for child, ck, parent, pk in RELATIONSHIPS.values():
+        columns.setdefault(child, set()).add(ck)
+        columns.setdefault(parent, set()).add(pk)
+    counts = {}
+    for table, keys in columns.items():
+        pairs = F.array(*[F.struct(F.lit(c).alias("column"), _key(silver[table], c).cast("string").alias("key"))
+                          for c in sorted(keys)])
+        counts[table] = silver[table].select(F.inline(pairs)).groupBy("column", "key").agg(
+            F.count(F.lit(1)).alias("n")).checkpoint()
     frames = []
     for name, (child, ck, parent, pk) in RELATIONSHIPS.items():
-        c = silver[child].select(_key(silver[child], ck).alias("__k"))
-        p = silver[parent].select(_key(silver[parent], pk).alias("__k"))
-        c_keys = c.where(F.col("__k").isNotNull()).distinct()
-        p_keys = p.where(F.col("__k").isNotNull()).distinct()
-        child_orphans = c.join(p_keys, "__k", "left_anti").agg(F.count(F.lit(1)).alias("n_rows"))
-        parent_unused = p.join(c_keys, "__k", "left_anti").agg(F.count(F.lit(1)).alias("n_rows"))
-        frames.append(child_orphans.select(F.lit(name).alias("relationship"),
-                                           F.lit("child_orphans").alias("direction"), "n_rows"))
-        frames.append(parent_unused.select(F.lit(name).alias("relationship"),
-                                           F.lit("parent_unused").alias("direction"), "n_rows"))
+        c, p = counts[child].where(F.col("column") == ck), counts[parent].where(F.col("column") == pk)
+        for direction, rows, others in (("child_orphans", c, p), ("parent_unused", p, c)):
+            lost = rows.join(others.select("key"), "key", "left_anti").agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"))
+            frames.append(lost.select(F.lit(name).alias("relationship"), F.lit(direction).alias("direction"), "n_rows"))
     return union_all(frames)
 
 
@@ -133,65 +142,3 @@ def key_normalization_collisions(bronze: Tables) -> DataFrame:
         frames.append(grouped.select(F.lit(table).alias("table_name"), "normalized_key",
                                      "n_raw_keys", "n_rows"))
     return union_all(frames)
-
-
-# ------------------------------------------------------------ SQL statements
-
-def _union_sql(parts: list[str]) -> str:
-    return "\nUNION ALL\n".join(parts)
-
-
-VALUE_DOMAIN_PROFILE_SQL = _union_sql([
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
-    f"count(*) AS n_rows FROM {t} GROUP BY {c}"
-    for t, cols in CODED_COLUMNS.items() for c in cols])
-
-UNTRIMMED_TEXT_SCAN_SQL = _union_sql([
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS n_values, "
-    f"count(*) FILTER (WHERE starts_with({c}, ' ')) AS n_leading, "
-    f"count(*) FILTER (WHERE ends_with({c}, ' ')) AS n_trailing FROM {t}"
-    for t in BRONZE for c in string_columns(t)])
-
-KEY_VIOLATIONS_ALL_SQL = _union_sql([
-    f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, count(*) AS n_rows "
-    f"FROM {t} GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"
-    for t, k in NATURAL_KEYS.items()])
-
-NULL_PROFILE_SQL = _union_sql([
-    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, "
-    f"count(*) FILTER (WHERE {f.name} IS NULL) AS n_null FROM {t}"
-    for t in BRONZE for f in BRONZE[t].fields])
-
-CONFORM_SCHEMA_SQL = _union_sql([
-    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, "
-    f"CAST(length({c}) AS INTEGER) AS char_length, count(*) AS n_rows FROM {t} "
-    f"WHERE length({c}) > {width_of(c)} GROUP BY {c}"
-    for t in BRONZE for c in string_columns(t)])
-
-KEY_NORMALIZATION_COLLISIONS_SQL = _union_sql([
-    f"SELECT '{t}' AS table_name, upper(rtrim({expr})) AS normalized_key, "
-    f"count(DISTINCT {raw}) AS n_raw_keys, count(*) AS n_rows FROM {t} WHERE {raw} IS NOT NULL "
-    f"GROUP BY 2 HAVING count(DISTINCT {raw}) > 1"
-    for t, raw, expr in [
-        ("crm_prd_info", "prd_key", "substring(prd_key, 7)"),
-        ("erp_cust_az12", "cid",
-         "CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END"),
-        ("erp_loc_a101", "cid", "replace(cid, '-', '')")]])
-
-ORPHAN_KEYS_REPORT_SQL = f"WITH {SILVER_CTES} " + _union_sql([
-    part
-    for name, (child, ck, parent, pk, nk) in {
-        "demographics_customers": ("silver_demographics", "cid", "silver_customers", "cst_key", True),
-        "locations_customers": ("silver_locations", "cid", "silver_customers", "cst_key", True),
-        "products_categories": ("silver_products", "cat_id", "silver_categories", "id", True),
-        "sales_products": ("silver_sales", "sls_prd_key", "silver_products", "prd_key", True),
-        "sales_customers": ("silver_sales", "sls_cust_id", "silver_customers", "cst_id", False),
-    }.items()
-    for part in [
-        f"SELECT '{name}' AS relationship, 'child_orphans' AS direction, count(*) AS n_rows "
-        f"FROM {child} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE "
-        + (f"upper(rtrim(p.{pk})) = upper(rtrim(c.{ck}))" if nk else f"p.{pk} = c.{ck}") + ")",
-        f"SELECT '{name}' AS relationship, 'parent_unused' AS direction, count(*) AS n_rows "
-        f"FROM {parent} p WHERE NOT EXISTS (SELECT 1 FROM {child} c WHERE "
-        + (f"upper(rtrim(p.{pk})) = upper(rtrim(c.{ck}))" if nk else f"p.{pk} = c.{ck}") + ")",
-    ]])

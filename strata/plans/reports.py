@@ -15,20 +15,20 @@ from strata.functions.dates import int_to_date, is_invalid_int_date, month_start
 from strata.functions.measures import amount_needs_repair, price_needs_repair
 from strata.functions.text import join_key
 from strata.operators.joins import broadcast_if_bounded, left_lookup
+from strata.operators.keys import surrogate_key
 from strata.operators.profile import approx_distinct_by
-from strata.plans.gold import GOLD_CTES
-from strata.plans.silver import SILVER_CTES
 
 SALES_DATE_COLUMNS = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
 
 
 def _with_attributes(fact: DataFrame, customers: DataFrame | None,
                      products: DataFrame | None, customer_cols=(), product_cols=()) -> DataFrame:
+    """Look up the attributes that the fact doesn't carry yet."""
     out = fact
-    if customers is not None:
-        out = left_lookup(out, customers.select("customer_key", *customer_cols), "customer_key")
-    if products is not None:
-        out = left_lookup(out, products.select("product_key", *product_cols), "product_key")
+    for dim, key, columns in ((customers, "customer_key", customer_cols), (products, "product_key", product_cols)):
+        missing = [c for c in columns if c not in fact.columns]
+        if dim is not None and missing:
+            out = left_lookup(out, dim.select(key, *missing), key, (fact, F.col(key)))
     return out
 
 
@@ -111,13 +111,9 @@ def approx_sales_quantiles(fact: DataFrame, products: DataFrame,
                     F.col("q")[1].cast("int").alias("p90")))
 
 
-def approx_monthly_customers(sales: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Exact line count and estimated distinct buying customers per order month.
-
-    Months with few customers are counted exactly (see ``approx_distinct_by``).
-    """
-    out = approx_distinct_by(sales, month_start("sls_order_dt"), "order_month",
-                             "sls_cust_id", lg_k)
+def approx_monthly_customers(sales: DataFrame) -> DataFrame:
+    """Exact line count and estimated distinct buying customers per order month."""
+    out = approx_distinct_by(sales, month_start("sls_order_dt"), "order_month", "sls_cust_id")
     return out.select("order_month", F.col("n_rows").alias("lines"),
                       F.col("distinct_estimate").alias("customers_estimate"))
 
@@ -203,141 +199,36 @@ def product_version_at_order(sales: DataFrame, products: DataFrame) -> DataFrame
                          "sls_quantity", "prd_id", "prd_cost", margin.alias("margin"))
 
 
-def late_orders(sales: DataFrame, block_size: int = 64, min_days: int = 14) -> DataFrame:
+def late_orders(sales: DataFrame, neighbours: int = 32, min_days: int = 14) -> DataFrame:
     """Orders dated well before the orders numbered around them (rows delivered late).
 
-    Order numbers (``SO`` + digits) are issued in time order.  Each order's date
-    is the latest order date among its lines; orders are grouped into blocks
-    of ``block_size`` consecutive numbers, and an order is late when its date
-    lies more than ``min_days`` days before the median date of its block.
-    Blocks bound every group, so no key or block can gather a large share of
-    the rows; the per-order aggregation is combined map-side.
+    Order numbers (``SO`` + digits, however many) are issued in time order.
+    Each order's date is the latest order date among its lines; an order is
+    late when its date lies more than ``min_days`` days before the median date
+    of the ``neighbours`` orders on either side and itself.
+
+    Orders are numbered without a single-task window and cut into blocks; each
+    block also receives the orders next to it, so every order sees all its
+    neighbours and no group can outgrow its block.
 
-    Returns ``sls_ord_num, order_date, block_median_date, days_early, lines``.
+    Returns ``sls_ord_num, order_date, neighbour_median_date, days_early, lines``.
     """
-    seq = F.regexp_extract("sls_ord_num", r"^SO([0-9]{1,18})$", 1)
-    orders = (sales.where(F.col("sls_order_dt").isNotNull() & (seq != ""))
+    digits = F.ltrim(F.regexp_extract("sls_ord_num", r"^SO([0-9]+)\z", 1), F.lit("0"))
+    orders = (sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_ord_num").rlike(r"^SO[0-9]+\z"))
               .groupBy("sls_ord_num")
-              .agg(F.max("sls_order_dt").alias("order_date"),
-                   F.count(F.lit(1)).alias("lines"))
-              .withColumn("__block", F.floor(
-                  F.regexp_extract("sls_ord_num", r"^SO([0-9]{1,18})$", 1).cast("decimal(18,0)")
-                  / block_size).cast("bigint")))
-    medians = orders.groupBy("__block").agg(
-        F.percentile_approx(F.unix_date("order_date"), 0.5, 10_000).alias("__median"))
-    joined = orders.join(medians, "__block")
+              .agg(F.max("sls_order_dt").alias("order_date"), F.count(F.lit(1)).alias("lines"))
+              .select(F.length(digits).alias("__length"), digits.alias("__digits"), "sls_ord_num", "order_date",
+                      "lines"))
+    placed = surrogate_key(orders, "__place", ["__length", "__digits", "sls_ord_num"])
+    size = 64 * neighbours
+    own = F.floor(F.col("__place") / size)
+    blocks = F.array_distinct(F.array(own, F.floor((F.col("__place") - neighbours) / size),
+                                      F.floor((F.col("__place") + neighbours) / size)))
+    around = Window.partitionBy("__block").orderBy("__place").rowsBetween(-neighbours, neighbours)
+    dated = placed.withColumn("__block", F.explode(blocks)).withColumn(
+        "__median", F.percentile_approx(F.unix_date("order_date"), 0.5, 10_000).over(around))
     early = F.col("__median") - F.unix_date("order_date")
-    return (joined.where(early > min_days)
+    return (dated.where((F.col("__block") == own) & (early > min_days))
             .select("sls_ord_num", "order_date",
-                    F.date_from_unix_date("__median").alias("block_median_date"),
+                    F.date_from_unix_date("__median").alias("neighbour_median_date"),
                     early.cast("int").alias("days_early"), "lines"))
-
-
-# ------------------------------------------------------------ SQL statements
-
-SALES_BY_YEAR_COUNTRY_CATEGORY_SQL = f"""
-WITH {GOLD_CTES}
-SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, c.country, p.category,
-       CAST(sum(f.sales_amount) AS BIGINT) AS sales, CAST(sum(f.quantity) AS BIGINT) AS quantity,
-       count(*) AS lines, count(DISTINCT f.order_number) AS orders
-FROM fact_sales f
-LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
-LEFT JOIN dim_products p ON p.product_key = f.product_key
-GROUP BY 1, 2, 3
-"""
-
-MONTHLY_SALES_BY_PRODUCT_LINE_SQL = f"""
-WITH {GOLD_CTES}
-SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, p.product_line,
-       CAST(sum(f.sales_amount) AS BIGINT) AS sales, CAST(sum(f.quantity) AS BIGINT) AS quantity,
-       count(*) AS lines, count(DISTINCT f.order_number) AS orders,
-       count(DISTINCT f.customer_key) AS customers
-FROM fact_sales f
-LEFT JOIN dim_products p ON p.product_key = f.product_key
-GROUP BY 1, 2
-"""
-
-CUSTOMER_SALES_SUMMARY_SQL = f"""
-WITH {GOLD_CTES}
-SELECT c.customer_key, c.customer_id, c.country,
-       count(DISTINCT f.order_number) AS orders, count(f.customer_key) AS lines,
-       CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS sales,
-       min(f.order_date) AS first_order, max(f.order_date) AS last_order
-FROM dim_customers c LEFT JOIN fact_sales f ON f.customer_key = c.customer_key
-GROUP BY c.customer_key, c.customer_id, c.country
-"""
-
-TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
-WITH {GOLD_CTES},
-per_product AS (
-  SELECT p.category, p.product_key, p.product_number,
-         CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS sales
-  FROM dim_products p JOIN fact_sales f ON f.product_key = p.product_key
-  GROUP BY p.category, p.product_key, p.product_number),
-ranked AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY category
-                                    ORDER BY sales DESC, product_key ASC) AS INTEGER) AS rank
-  FROM per_product)
-SELECT category, rank, product_key, product_number, sales FROM ranked WHERE rank <= 10
-"""
-
-APPROX_MONTHLY_CUSTOMERS_SQL = f"""
-WITH {SILVER_CTES}
-SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS lines,
-       CAST(count(DISTINCT sls_cust_id) AS DOUBLE) AS customers_estimate
-FROM silver_sales GROUP BY 1
-"""
-
-_NULLED = ("count(*) FILTER (WHERE {c} IS NOT NULL AND ({c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 "
-           "OR try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') IS NULL))")
-
-SALES_REPAIR_AUDIT_SQL = f"""
-SELECT rule, n_rows FROM (
-  SELECT count(*) FILTER (WHERE sls_sales IS NULL OR sls_sales <= 0
-                          OR sls_sales <> sls_quantity * abs(sls_price)) AS sales_replaced,
-         count(*) FILTER (WHERE sls_price IS NULL OR sls_price <= 0) AS price_derived,
-         {_NULLED.format(c='sls_order_dt')} AS order_date_nulled,
-         {_NULLED.format(c='sls_ship_dt')} AS ship_date_nulled,
-         {_NULLED.format(c='sls_due_dt')} AS due_date_nulled
-  FROM crm_sales_details) UNPIVOT (n_rows FOR rule IN
-  (sales_replaced, price_derived, order_date_nulled, ship_date_nulled, due_date_nulled))
-"""
-
-SALES_INVALID_INT_DATES_SQL = """
-SELECT column_name, value, count(*) AS n_rows FROM (
-  SELECT 'sls_order_dt' AS column_name, sls_order_dt AS value FROM crm_sales_details
-  UNION ALL SELECT 'sls_ship_dt', sls_ship_dt FROM crm_sales_details
-  UNION ALL SELECT 'sls_due_dt', sls_due_dt FROM crm_sales_details) AS d
-WHERE value IS NOT NULL AND (value <= 0 OR length(CAST(value AS VARCHAR)) <> 8
-      OR try_strptime(CAST(value AS VARCHAR), '%Y%m%d') IS NULL)
-GROUP BY column_name, value
-"""
-
-PRODUCT_VERSION_AT_ORDER_SQL = f"""
-WITH {SILVER_CTES}
-SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_sales, s.sls_quantity,
-       p.prd_id, p.prd_cost,
-       CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * CAST(p.prd_cost AS BIGINT)
-           AS margin
-FROM silver_sales s
-LEFT JOIN silver_products p
-  ON upper(rtrim(p.prd_key)) = upper(rtrim(s.sls_prd_key))
- AND p.prd_start_dt <= s.sls_order_dt
- AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
-"""
-
-LATE_ORDERS_SQL = f"""
-WITH {SILVER_CTES},
-orders AS (
-  SELECT sls_ord_num, max(sls_order_dt) AS order_date, count(*) AS lines,
-         CAST(regexp_extract(sls_ord_num, '^SO([0-9]{{1,18}})$', 1) AS BIGINT) // 64
-             AS block
-  FROM silver_sales
-  WHERE sls_order_dt IS NOT NULL AND regexp_full_match(sls_ord_num, 'SO[0-9]{{1,18}}')
-  GROUP BY sls_ord_num),
-medians AS (SELECT block, quantile_disc(order_date, 0.5) AS median FROM orders GROUP BY block)
-SELECT o.sls_ord_num, o.order_date, m.median AS block_median_date,
-       CAST(m.median - o.order_date AS INTEGER) AS days_early, o.lines
-FROM orders o JOIN medians m ON m.block = o.block
-WHERE m.median - o.order_date > 14
-"""

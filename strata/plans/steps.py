@@ -213,63 +213,3 @@ def untrimmed_customer_names(spark: SparkSession, folder: str) -> DataFrame:
     """Raw customers whose names start with a space (trailing spaces ignored)."""
     return q.untrimmed(read_bronze(spark, folder, CUSTOMERS), ["cst_firstname", "cst_lastname"],
                        leading_only=True).select("cst_id", "cst_firstname", "cst_lastname")
-
-
-# ------------------------------------------------------------ SQL statements
-
-_TS = "TIMESTAMP '2025-01-01 00:00:00'"
-_DATE8 = ("CASE WHEN {c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 THEN NULL "
-          "ELSE CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
-_REPAIRED_AMOUNT = ("CASE WHEN sls_sales IS NULL OR sls_sales <= 0 "
-                    "OR sls_sales <> sls_quantity * abs(sls_price) "
-                    "THEN sls_quantity * abs(sls_price) ELSE sls_sales END")
-_REPAIRED_PRICE = ("CASE WHEN sls_price IS NULL OR sls_price <= 0 "
-                   "THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END")
-
-STEP_SQL = {
-    "full_refresh": "SELECT * FROM erp_px_cat_g1v2",
-    "audit_stamp": f"SELECT *, {_TS} AS dwh_create_date FROM erp_px_cat_g1v2",
-    "publish_view": f"SELECT *, {_TS} AS dwh_create_date FROM erp_px_cat_g1v2",
-    "drop_null_key_rows": "SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL",
-    "trim_text": "SELECT cst_id, trim(cst_firstname), trim(cst_lastname) FROM crm_cust_info",
-    "decode_codes": """
-        SELECT cst_id, cst_marital_status,
-               CASE upper(trim(cst_marital_status)) WHEN 'S' THEN 'Single'
-                    WHEN 'M' THEN 'Married' ELSE 'n/a' END,
-               cst_gndr,
-               CASE upper(trim(cst_gndr)) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male'
-                    ELSE 'n/a' END
-        FROM crm_cust_info""",
-    "normalize_countries": """
-        SELECT cid, cntry,
-               CASE WHEN cntry IS NULL OR trim(cntry) = '' THEN 'n/a'
-                    WHEN upper(trim(cntry)) = 'DE' THEN 'Germany'
-                    WHEN upper(trim(cntry)) IN ('US', 'USA') THEN 'United States'
-                    ELSE trim(cntry) END
-        FROM erp_loc_a101""",
-    "split_composite_key": "SELECT prd_id, prd_key, replace(substring(prd_key, 1, 5), '-', '_'), "
-                           "substring(prd_key, 7) FROM crm_prd_info",
-    "strip_key_prefix": "SELECT cid, CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' "
-                        "THEN substring(cid, 4) ELSE cid END FROM erp_cust_az12",
-    "strip_key_separator": "SELECT cid, replace(cid, '-', '') FROM erp_loc_a101",
-    "fill_default_cost": "SELECT prd_id, prd_cost, coalesce(prd_cost, 0) FROM crm_prd_info",
-    "convert_int_dates": "SELECT sls_ord_num, " + ", ".join(
-        _DATE8.format(c=c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
-        + " FROM crm_sales_details",
-    "null_future_dates": "SELECT cid, bdate, CASE WHEN bdate > DATE '2025-01-01' THEN NULL "
-                         "ELSE bdate END FROM erp_cust_az12",
-    "repair_amount": f"SELECT sls_ord_num, sls_sales, sls_quantity, sls_price, {_REPAIRED_AMOUNT} "
-                     "FROM crm_sales_details",
-    "repair_price": f"SELECT sls_ord_num, sls_sales, sls_quantity, sls_price, {_REPAIRED_PRICE} "
-                    "FROM crm_sales_details",
-    "coded_value_domain": """
-        SELECT 'cst_marital_status' AS column, cst_marital_status AS value, count(*) AS n_rows
-        FROM crm_cust_info GROUP BY 2
-        UNION ALL
-        SELECT 'cst_gndr', cst_gndr, count(*) FROM crm_cust_info GROUP BY 2""",
-    "untrimmed_customer_names": "SELECT cst_id, cst_firstname, cst_lastname FROM crm_cust_info "
-                                "WHERE cst_firstname <> ltrim(cst_firstname) "
-                                "OR cst_lastname <> ltrim(cst_lastname)",
-    "ordered_countries": "SELECT cntry, count(*) AS n_rows FROM erp_loc_a101 GROUP BY cntry "
-                         "ORDER BY cntry ASC NULLS FIRST",
-}

@@ -32,8 +32,9 @@ from strata.sources.schemas import BRONZE, width_of
 GOOD, BAD, HEADER, BLANK = "good", "bad", "header", "blank"
 FIELD_COUNT, BAD_VALUE, TOO_LONG = "field_count", "bad_value", "too_long"
 
-_INT_PATTERN = r"^-?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# "\z" is the very end: "$" would also match before a stray line break.
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def target_table(file_name: str | Column) -> Column:

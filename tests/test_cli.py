@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import sf_dir
+from support import sf_dir
 from strata.__main__ import available_jobs, main
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_bag, duck, duck_rows, rows_of, sf_dir
+from support import assert_same_bag, duck, duck_rows, rows_of, sf_dir
 from strata.plans import jobs
 from strata.sources import extracts
 
@@ -38,6 +38,7 @@ def test_rules_on_handmade_lines(spark):
         ("crm/cust_info_9.csv", 5, "+9,K9,Bo,Li,S,M,2023-01-30\r"),
         ("crm/cust_info_9.csv", 6, "10,K10,Bo,Li,Separated!!,M,\r"),
         ("crm/cust_info_9.csv", 7, "\r"),
+        ("crm/cust_info_9.csv", 8, "11\r,K9,Bo,Li,S,M,2023-01-30\r"),
         ("erp/loc_a101_9.csv", 2, "CK-1,"),
         ("erp/loc_a101_9.csv", 3, "CK-2,DE,extra"),
     ]
@@ -51,6 +52,7 @@ def test_rules_on_handmade_lines(spark):
     assert judged[("crm/cust_info_9.csv", 5)] == ("bad", "bad_value")
     assert judged[("crm/cust_info_9.csv", 6)] == ("bad", "too_long")
     assert judged[("crm/cust_info_9.csv", 7)] == ("blank", None)
+    assert judged[("crm/cust_info_9.csv", 8)] == ("bad", "bad_value")
     assert judged[("erp/loc_a101_9.csv", 2)] == ("good", None)
     assert judged[("erp/loc_a101_9.csv", 3)] == ("bad", "field_count")
     row = extracts.typed_rows(extracts.classify(df), "crm_cust_info").collect()[0]

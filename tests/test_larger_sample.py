@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_bag, duck, duck_rows, rows_of, sf_dir
+from support import assert_same_bag, duck, duck_rows, rows_of, sf_dir
 from strata.plans import gold, jobs, profiles, silver
 from strata.sources.tables import read_all_bronze
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag, rows_of, sf_dir
+from support import assert_same_bag, rows_of, sf_dir
 from strata.plans import jobs, loads, merges, silver
 from strata.sources import extracts
 from strata.sources.tables import TableStore, read_all_bronze, read_bronze, read_table
@@ -134,9 +135,36 @@ def test_sales_append_applies_each_file_once(spark):
     # A stopped attempt: rows written without the commit marker are never read.
     spark.range(3).write.parquet(f"{root}/segments/attempt-stopped/rejects")
     first = log.append(lines)
-    assert first and log.append(lines) == []
+    assert first and log.append(lines) == 0
     got = rows_of(log.read())
     delivered = extracts.typed_rows(extracts.classify(lines), "crm_sales_details")
     want = rows_of(silver.clean_sales(bronze).unionByName(silver.clean_sales(delivered)))
     assert_same_bag(got, want)
     assert_same_bag(rows_of(jobs.sales_incremental_append(spark, path)), want)
+
+
+def test_customer_deliveries_may_arrive_late_and_twice(spark):
+    # Made up for the test: the second delivery is older than the first.
+    columns = ("cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+               "cst_marital_status string, cst_gndr string, cst_create_date date")
+    rows = lambda *r: spark.createDataFrame(
+        [(i, f"CK{i}", name, "x", "S", "F", dt.date(year, 1, 1)) for i, name, year in r], columns)
+    bronze, a, b = rows((1, "old", 2020), (2, "stays", 2020)), rows((1, "new", 2024)), rows((1, "late", 2022), (3, "c", 2022))
+    store = _store(spark)
+    for delivery in (a, b, b):
+        got = merges.customer_upsert(spark, bronze, delivery, store)
+    assert_same_bag(rows_of(got), rows_of(silver.clean_customers(bronze.unionByName(a).unionByName(b))))
+    assert {(r.cst_id, r.cst_firstname) for r in got.collect()} == {(1, "new"), (2, "stays"), (3, "c")}
+
+
+def test_product_deliveries_keep_earlier_ones(spark):
+    # Made up for the test: versions 2 and 3 of one product arrive one after the other.
+    columns = ("prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+               "prd_start_dt date, prd_end_dt date")
+    rows = lambda *r: spark.createDataFrame(
+        [(i, "AB-CD-1", "x", 5, "M", dt.date(year, 1, 1), None) for i, year in r], columns)
+    store = _store(spark)
+    for delivery in (rows((2, 2021)), rows((3, 2022)), rows((3, 2022))):
+        got = merges.product_history_merge(spark, rows((1, 2020)), delivery, store)
+    assert {(r.prd_id, r.prd_end_dt) for r in got.collect()} == {
+        (1, dt.date(2020, 12, 31)), (2, dt.date(2021, 12, 31)), (3, None)}

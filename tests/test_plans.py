@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from conftest import assert_same_bag, rows_of, sf_dir
+from support import assert_same_bag, rows_of, sf_dir
 from strata.plans import jobs, steps
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from support import sf_dir
 from strata.functions.dates import int_to_date, is_invalid_int_date
 from strata.functions.measures import repaired_amount, repaired_price
 from strata.operators.history import derive_end_dates

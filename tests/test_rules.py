@@ -161,17 +161,17 @@ def test_not_in_and_left_anti_semantics(spark):
 
 def test_salted_join_equals_plain_join(spark):
     from strata.operators.joins import salted_left_join
-    # Made-up rows: key 1 owns most of the big side; key 3 has two lookup rows.
-    big = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0), (3, 1), (None, 2), (9, 3)],
+    # Made-up rows: key 1 and NULL own most of the big side; key 3 has two lookup rows.
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0), (3, 1), (9, 3)] + [(None, i) for i in range(200)],
                                 "k int, v int")
     small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "d")], "k int, name string")
-    got = sorted((tuple(r) for r in salted_left_join(big, small, "k", salts=8).collect()), key=repr)
+    got = sorted((tuple(r) for r in salted_left_join(big, small, "k").collect()), key=repr)
     want = sorted((tuple(r) for r in big.join(small, "k", "left").collect()), key=repr)
     assert got == want
 
 
 def test_fact_lookup_without_broadcast_matches(spark, monkeypatch):
-    from conftest import sf_dir
+    from support import sf_dir
     from strata.operators import joins
     from strata.plans import jobs
     folder = sf_dir("odd")
@@ -208,7 +208,7 @@ def test_hot_keys_found_in_one_pass(spark):
     rows = [(7,)] * 300 + [(8,)] * 90 + [(i,) for i in range(100, 610)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "k int")
     assert sorted(hot_keys(df, "k", share=0.05)) == [7, 8]
-    assert hot_keys(df, "k", share=0.2) == [7]
+    assert hot_keys(df, "k", share=0.2) == {7: pytest.approx(1 / 3)}
 
 
 def test_load_stamp_ignores_session_time_zone(spark):

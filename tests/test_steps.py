@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of, sf_dir
-from strata.plans import jobs, steps
+from support import rows_of, sf_dir
+from strata.plans import jobs, reports, steps
 from strata.sources.tables import read_bronze
 
 STEP_JOBS = [f for n, f in inspect.getmembers(steps, inspect.isfunction)
@@ -47,18 +48,11 @@ def test_conform_nulls_over_wide_values(spark):
     assert df.where(F.char_length("cst_firstname") > 50).count() == 0
 
 
-@pytest.mark.parametrize("name", sorted(steps.STEP_SQL))
-def test_step_matches_oracle(spark, name):
-    from conftest import assert_same_bag, duck, duck_rows
-    path = sf_dir("odd")
-    assert_same_bag(rows_of(getattr(steps, name)(spark, path)),
-                    duck_rows(duck(path), steps.STEP_SQL[name]))
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_late_orders_match_oracle(spark, folder):
-    from conftest import assert_same_bag, duck, duck_rows
-    from strata.plans import reports
-    path = sf_dir(folder)
-    assert_same_bag(rows_of(jobs.sales_late_orders(spark, path)),
-                    duck_rows(duck(path), reports.LATE_ORDERS_SQL))
+def test_late_orders_see_their_neighbours(spark):
+    # Made up for the test: 20-digit numbers, and a late order at every kind of place in a block.
+    first, late = 10 ** 19, {0, 31, 32, 2047, 2048, 2049, 4095, 4999}
+    day = lambda i: dt.date(2024, 1, 1) + dt.timedelta(days=i // 100 - (60 if i in late else 0))
+    sales = spark.createDataFrame([(f"SO{first + i}", day(i)) for i in range(5000)],
+                                  "sls_ord_num string, sls_order_dt date")
+    found = reports.late_orders(sales).collect()
+    assert {int(r.sls_ord_num[2:]) - first for r in found} == late

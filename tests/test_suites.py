@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of, sf_dir
+from support import rows_of, sf_dir
 from strata.plans import checks, jobs
 
 
