@@ -18,25 +18,28 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from strata.llm.storage import materialise, open_folder
+from strata.llm.storage import dealt_by_size, materialise, open_folder
 from strata.llm.words import coded_words, gather, text_slices
 from strata.session import run_root
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts word by word, each distinct word once per worker process.
 
-    Valid for tokenizers that drop white space and treat the words between it
-    independently.  The cache starts anew when it is full.
+    Valid for word-level BPE tokenizers that ignore case, drop white space, and
+    split letters from punctuation before merging.  The cache starts anew when
+    it is full.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -46,24 +49,55 @@ class WordEncoder:
             self.tokenizer = Tokenizer.from_str(f.read())
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words.  Runs of plain words are encoded as one text and cut behind each word's last token."""
+        new = [w for w in words if w not in self.known]
+        plain = [w for w in new if w.isalpha()]
+        single = [w for w in new if not w.isalpha()]
+        for at in range(0, len(plain), 2000):
+            part = plain[at:at + 2000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, self.dtype)
+            ends = np.nonzero(self.ends_word[ids])[0] + 1
+            if len(ends) != len(part):  # lower-casing has split a letter from its mark
+                single += part
+                continue
+            raw, size = ids.tobytes(), self.dtype.itemsize
+            cuts = [0, *(ends * size).tolist()]
+            self.known.update(zip(part, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
+        for at in range(0, len(single), 2000):
+            part = single[at:at + 2000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, self.dtype).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number of ids of each text)."""
         distinct, codes, offsets = coded_words(texts)
-        words = distinct.to_pylist()
+        # Commas and full stops behind a letter are tokens of their own, so "word," shares the entry of "word".
+        stem = pc.ascii_rtrim(distinct, characters=".,")
+        # (A capital may end in a mark once lower-cased, which would join the punctuation.)
+        split = pc.match_substring_regex(stem, r"^[\pL\pN]*[0-9A-Za-z\p{Ll}]$")
+        tail = pc.if_else(split, pc.replace_substring_regex(distinct, r"^.*?([.,]*)$", r"\1", max_replacements=1), "")
+        coded = pa.concat_arrays([pc.if_else(split, pc.ascii_lower(stem), distinct), tail]).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) + len(words) > _CACHED_WORDS:
             self.known = {}
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.dtype).tobytes()
+        self._learn(words)
         pieces = [self.known[w] for w in words]
         ids = np.frombuffer(b"".join(pieces), self.dtype)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.dtype.itemsize
         starts = np.cumsum(lengths) - lengths
-        ends = np.concatenate(([0], np.cumsum(lengths[codes])))
-        return ids[gather(starts[codes], lengths[codes])], np.diff(ends[offsets])
+        both = coded.indices.to_numpy().reshape(2, -1).T[codes].ravel()  # stem, tail, stem, tail, ...
+        ends = np.concatenate(([0], np.cumsum(lengths[both])[1::2]))
+        return ids[gather(starts[both], lengths[both])], np.diff(ends[offsets])
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    return WordEncoder(tokenizer_file)
 
 
 def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> np.ndarray:
@@ -85,7 +119,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
         with files.open_output_stream(f"{base}/{name}.ids") as ids_out, \
                 files.open_output_stream(f"{base}/{name}.offsets") as offsets_out:
             for batch in batches:
-                encoder = encoder or WordEncoder(tokenizer_file)
+                encoder = encoder or _encoder(tokenizer_file)
                 for rows in text_slices(batch, 1):
                     ids, counts = encoder.encode(rows.column(1))
                     ids_out.write(_with_end(ids, counts, end_id).tobytes())
@@ -164,5 +198,6 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
     """
     schema = T.StructType([T.StructField("key", index.schema["key"].dataType), *(
         T.StructField(c, T.LongType()) for c in ("start", "n_tokens", "ids_crc32"))])
-    return (index.repartitionByRange("part", "row").sortWithinPartitions("part", "row")
+    sized = index.withColumn("bytes", F.col("n_tokens") * F.col("width"))
+    return (dealt_by_size(sized, "bytes", ["part", "row"], most=16 << 20)
             .select("key", "file", "width", "row", "base").mapInArrow(_reader(folder), schema))
