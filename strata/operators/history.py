@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_bounded
+
 
 def derive_end_dates(df: DataFrame, key: str, start: str, end: str,
                      tie_break: Sequence[str]) -> DataFrame:
@@ -56,3 +59,32 @@ def derive_end_dates(df: DataFrame, key: str, start: str, end: str,
 def current_rows(df: DataFrame, end: str) -> DataFrame:
     """Versions still valid: those whose end date is NULL."""
     return df.where(F.col(end).isNull())
+
+
+def _month_index(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def join_as_of(rows: DataFrame, key: Column, day: str, versions: DataFrame, version_key: Column,
+               start: str, end: str, columns: Sequence[str]) -> DataFrame:
+    """Left join each row to the versions of its key that are valid on its ``day``.
+
+    A version is valid from ``start`` to ``end``, both included, a NULL ``end``
+    meaning still valid.  Versions are exploded into the calendar months they
+    cover, and rows join on (key, month) before the exact test, so a product
+    with many versions never pairs every row with every version, and one with
+    many rows is spread over its months.  The exploded versions are broadcast
+    when proven small, so the rows are then not shuffled at all.  Adds
+    ``columns`` of the version, NULL where none is valid.
+    """
+    last = F.lit(rows.agg(F.max(day)).first()[0] or dt.date(1, 1, 1))
+    upto = F.least(F.coalesce(F.col(end), last), last)
+    low, high = _month_index(F.col(start)), _month_index(upto)
+    months = F.when((F.col(start) <= upto) & (low <= high), F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+    spread = broadcast_if_bounded(versions.where(F.col(start).isNotNull()).select(
+        version_key.alias("__vk"), F.col(start).alias("__vs"), F.col(end).alias("__ve"), *columns,
+        F.explode(months).alias("__vm")))
+    keyed = rows.withColumns({"__jk": key, "__m": _month_index(F.col(day))})
+    valid = ((F.col("__jk") == F.col("__vk")) & (F.col("__m") == F.col("__vm")) & (F.col("__vs") <= F.col(day))
+             & (F.col("__ve").isNull() | (F.col(day) <= F.col("__ve"))))
+    return keyed.join(spread, valid, "left").drop("__jk", "__m", "__vk", "__vs", "__ve", "__vm")

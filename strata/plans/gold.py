@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import join_key, prefer
+from strata.operators.history import join_as_of
 from strata.operators.joins import broadcast_if_bounded, lookup_keys
 from strata.operators.keys import surrogate_key
 
@@ -57,31 +58,53 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (NULL end date) left-joined to their category."""
-    current = products.where(F.col("prd_end_dt").isNull()).withColumn("__jk", join_key("cat_id"))
+    return with_categories(products.where(F.col("prd_end_dt").isNull()), categories)
+
+
+def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product versions left-joined to their category."""
+    current = products.withColumn("__jk", join_key("cat_id"))
     cats = broadcast_if_bounded(
         categories.select(join_key("id").alias("__jk"), "cat", "subcat", "maintenance"))
     return current.join(cats, "__jk", "left").drop("__jk")
 
 
+def _product_columns() -> list:
+    return [F.col("prd_id").alias("product_id"),
+            F.col("prd_key").alias("product_number"),
+            F.col("prd_nm").alias("product_name"),
+            F.col("cat_id").alias("category_id"),
+            F.col("cat").alias("category"),
+            F.col("subcat").alias("subcategory"),
+            F.col("maintenance"),
+            F.col("prd_cost").alias("cost"),
+            F.col("prd_line").alias("product_line"),
+            F.col("prd_start_dt").alias("start_date")]
+
+
 def dim_products(products: DataFrame, categories: DataFrame, **key_options) -> DataFrame:
     """Product dimension: current versions with category, numbered after the filter."""
-    rows = current_products(products, categories).select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"))
+    rows = current_products(products, categories).select(*_product_columns())
     order = ["start_date", "product_number", "product_id"] + [
         c for c in PRODUCT_COLUMNS if c not in ("start_date", "product_number", "product_id")]
     return surrogate_key(rows, "product_key", order, **key_options).select(
         "product_key", *PRODUCT_COLUMNS)
 
 
+def dim_products_history(products: DataFrame, categories: DataFrame, **key_options) -> DataFrame:
+    """Every product version, past and current, numbered and dated, for facts joined as of the order date."""
+    rows = with_categories(products, categories).select(*_product_columns(), F.col("prd_end_dt").alias("end_date"))
+    return surrogate_key(rows, "product_key", ["start_date", "product_number", "product_id"], **key_options)
+
+
+def fact_sales_as_of_order(sales: DataFrame, history: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales fact whose product key names the product version valid on the order date."""
+    dated = join_as_of(sales, join_key("sls_prd_key"), "sls_order_dt", history, join_key("product_number"),
+                       "start_date", "end_date", ["product_key"])
+    return _fact_columns(lookup_keys(dated, customers, "sls_cust_id", "customer_id", "customer_key",
+                                     string_key=False, source=sales))
+
+
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                product_columns: tuple[str, ...] = (), customer_columns: tuple[str, ...] = ()) -> DataFrame:
     """Sales fact: every silver sales line with both surrogate keys.
@@ -94,7 +117,11 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                                also=product_columns)
     with_customer = lookup_keys(with_product, customers, "sls_cust_id", "customer_id", "customer_key",
                                 string_key=False, also=customer_columns, source=sales)
-    return with_customer.select(
+    return _fact_columns(with_customer, *product_columns, *customer_columns)
+
+
+def _fact_columns(keyed: DataFrame, *more: str) -> DataFrame:
+    return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"),
@@ -102,7 +129,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"), *product_columns, *customer_columns)
+        F.col("sls_price").alias("price"), *more)
 
 
 def build_gold(silver: dict[str, DataFrame], product_columns: tuple[str, ...] = (),

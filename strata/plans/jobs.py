@@ -10,10 +10,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, gold, loads, merges, profiles, reports, silver
+from strata.plans import checks, customers, gold, loads, merges, profiles, reports, silver
 from strata.session import run_root
 from strata.sources import extracts
-from strata.sources.tables import TableStore, read_all_bronze, read_bronze, read_table
+from strata.sources.tables import EXTRACT_LINES_SCHEMA, TableStore, read_all_bronze, read_bronze, read_table
 
 
 def _silver(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -344,3 +344,53 @@ def sales_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     return merges.sales_incremental_append(
         spark, read_bronze(spark, folder, "crm_sales_details"), _lines(spark, folder),
         run_root(spark, "sales"))
+
+
+def delivery_reconciliation_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Append all further delivered sales files, then compare each file with its silver rows."""
+    lines = spark.read.schema(EXTRACT_LINES_SCHEMA).parquet(f"{folder.rstrip('/')}/sales_deliveries.parquet")
+    log = merges.SalesAppendLog(spark, run_root(spark, "sales"))
+    log.ensure_base(read_bronze(spark, folder, "crm_sales_details"), silver.LOAD_TS)
+    log.append(lines)
+    return merges.delivery_reconciliation(log, lines)
+
+
+def customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned customer attribute that the delivered files change, with old and new value."""
+    return merges.customer_changes(silver_customers(spark, folder), customer_upsert(spark, folder))
+
+
+# ------------------------------------------------- product history and customers
+
+def dim_products_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension with every version and its validity dates."""
+    s = _silver(spark, folder)
+    return gold.dim_products_history(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
+def fact_sales_as_of_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact keyed to the product version valid on the order date."""
+    s = _silver(spark, folder)
+    return gold.fact_sales_as_of_order(
+        s["crm_sales_details"], gold.dim_products_history(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+        gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that keep buying, month by month after their first order."""
+    return customers.retention_cohorts(silver_sales(spark, folder))
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and amount scores of every customer."""
+    return customers.value_scores(silver_sales(spark, folder), silver.AS_OF)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return customers.bought_together(silver_sales(spark, folder))
+
+
+def repurchase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each customer is to buy in the next three months."""
+    return customers.repurchase_scores(silver_sales(spark, folder))

@@ -161,10 +161,14 @@ class SalesAppendLog:
         classified = extracts.classify(batch)
         extracts.quarantine(classified).write.parquet(f"{attempt}/rejects")
         rows = silver.clean_sales(
-            extracts.typed_rows(classified, "crm_sales_details", keep_source=True), load_ts)
+            extracts.typed_rows(classified, "crm_sales_details", keep_source=True), load_ts, keep=("file_name",))
         rows.write.parquet(f"{attempt}/rows")
         return applied
 
+    def delivered_rows(self) -> DataFrame:
+        """The silver rows that came from delivered files, with ``file_name``."""
+        return self.spark.read.parquet(*[f"{a}/rows" for a in self._attempts()])
+
     def read(self) -> DataFrame:
         """The silver sales table: base rows plus every committed segment."""
         base = self.store.read("silver", "sales_base")
@@ -186,3 +190,44 @@ def sales_incremental_append(spark: SparkSession, bronze_sales: DataFrame, lines
     log.ensure_base(bronze_sales, load_ts)
     log.append(lines, load_ts)
     return log.read()
+
+
+def delivery_reconciliation(log: SalesAppendLog, lines: DataFrame) -> DataFrame:
+    """Per delivered sales file: its lines, amount and customers, and what silver holds of them.
+
+    The file's side counts every data line, good or bad; a field that is
+    missing or no integer adds nothing.  Files without data lines are reported too.
+    """
+    judged = extracts.classify(lines.where(extracts.target_table("file_name") == "crm_sales_details"))
+    is_data = F.col("status").isin(extracts.GOOD, extracts.BAD)
+    delivered = judged.groupBy("file_name").agg(
+        F.count_if(is_data).alias("file_lines"),
+        F.sum(F.when(is_data, extracts.integer_field(6, "int"))).alias("file_amount"),
+        F.count_distinct(F.when(is_data, extracts.integer_field(2, "bigint"))).alias("file_customers"))
+    stored = log.delivered_rows().groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("silver_lines"), F.sum("sls_sales").alias("silver_amount"),
+        F.count_distinct("sls_cust_id").alias("silver_customers"))
+    return delivered.join(stored, "file_name", "left").select("file_name", *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
+            "file_lines", "silver_lines", "file_amount", "silver_amount", "file_customers", "silver_customers")])
+
+
+CUSTOMER_ATTRIBUTES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
+                       "cst_create_date"]
+
+
+def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(cst_id, change, column_name, old_value, new_value) per attribute in which two customer tables differ.
+
+    ``change`` is ``new`` for customers that ``before`` lacks, whose NULL attributes are left out.
+    """
+    def packed(df: DataFrame, name: str) -> DataFrame:
+        return df.select("cst_id", F.array(*[F.col(c).cast("string") for c in CUSTOMER_ATTRIBUTES]).alias(name))
+
+    names = F.array(*[F.lit(c) for c in CUSTOMER_ATTRIBUTES])
+    both = packed(after, "new").join(packed(before, "old"), "cst_id", "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    return both.select(
+        "cst_id", F.when(F.col("old").isNull(), "new").otherwise("changed").alias("change"),
+        F.posexplode(names).alias("i", "column_name"), "old", "new").select(
+        "cst_id", "change", "column_name", F.get("old", F.col("i")).alias("old_value"),
+        F.get("new", F.col("i")).alias("new_value")).where(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from strata.functions.dates import int_to_date, is_invalid_int_date, month_start
 from strata.functions.measures import amount_needs_repair, price_needs_repair
 from strata.functions.text import join_key
-from strata.operators.joins import broadcast_if_bounded, left_lookup
+from strata.operators.history import join_as_of
+from strata.operators.joins import left_lookup
 from strata.operators.keys import surrogate_key
 from strata.operators.profile import approx_distinct_by
 
@@ -153,50 +154,18 @@ def sales_invalid_int_dates(raw_sales: DataFrame) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def _month_index(c) -> F.Column:
-    return F.year(c) * 12 + F.month(c) - 1
-
-
 def product_version_at_order(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each silver sales line with the product version valid on its order date.
-
-    A range join: a version matches when its key equals the line's product key
-    and start <= order date <= end (NULL end meaning open).  Versions are
-    exploded into the calendar months they cover, and lines join on (key,
-    month) before the exact range test, so a product with many versions never
-    pairs every line with every version, and a product with many lines is
-    spread over its months.  Lines with no match keep one row with NULLs.
-    The exploded versions are broadcast when proven small, so the lines are
-    then not shuffled at all.
+    """Each silver sales line with the product version valid on its order date, and the margin.
+
+    Lines with no valid version keep one row with NULLs (see ``join_as_of``).
     """
-    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales",
-                         "sls_quantity")
-    last_day = lines.agg(F.max("sls_order_dt").alias("d")).first()["d"]
-    lines = lines.withColumn("__jk", join_key("sls_prd_key")).withColumn(
-        "__m", _month_index(F.col("sls_order_dt")))
-    if last_day is None:
-        return lines.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales",
-                            "sls_quantity", F.lit(None).cast("bigint").alias("prd_id"),
-                            F.lit(None).cast("int").alias("prd_cost"),
-                            F.lit(None).cast("bigint").alias("margin"))
-    last = F.lit(last_day)
-    start, end = F.col("prd_start_dt"), F.col("prd_end_dt")
-    upto = F.least(F.coalesce(end, last), last)
-    lo, hi = _month_index(start), _month_index(upto)
-    versions = (products.where(start.isNotNull())
-                .select(join_key("prd_key").alias("__vk"), "prd_id", "prd_cost",
-                        F.col("prd_start_dt").alias("__vs"), F.col("prd_end_dt").alias("__ve"),
-                        F.explode(F.when((start <= upto) & (lo <= hi), F.sequence(lo, hi))
-                                  .otherwise(F.array().cast("array<int>"))).alias("__vm")))
-    versions = broadcast_if_bounded(versions)
-    cond = ((F.col("__jk") == F.col("__vk")) & (F.col("__m") == F.col("__vm"))
-            & (F.col("__vs") <= F.col("sls_order_dt"))
-            & (F.col("__ve").isNull() | (F.col("sls_order_dt") <= F.col("__ve"))))
-    joined = lines.join(versions, cond, "left")
+    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
+    joined = join_as_of(lines, join_key("sls_prd_key"), "sls_order_dt",
+                        products.withColumnRenamed("prd_key", "version_of"), join_key("version_of"),
+                        "prd_start_dt", "prd_end_dt", ["prd_id", "prd_cost"])
     margin = (F.col("sls_sales").cast("bigint")
               - F.col("sls_quantity").cast("bigint") * F.col("prd_cost").cast("bigint"))
-    return joined.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales",
-                         "sls_quantity", "prd_id", "prd_cost", margin.alias("margin"))
+    return joined.select("*", margin.alias("margin"))
 
 
 def late_orders(sales: DataFrame, neighbours: int = 32, min_days: int = 14) -> DataFrame:

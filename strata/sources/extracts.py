@@ -58,6 +58,12 @@ def _field(i: int) -> Column:
     return F.nullif(F.get(F.col("__fields"), i), F.lit(""))
 
 
+def integer_field(i: int, kind: str) -> Column:
+    """Field ``i`` of a judged line as ``int`` or ``bigint``; NULL if it is missing, empty or no such integer."""
+    x = _field(i)
+    return F.when(x.rlike(_INT_PATTERN), x.try_cast(kind))
+
+
 def _kind(dtype: T.DataType) -> str:
     if isinstance(dtype, T.LongType):
         return "L"

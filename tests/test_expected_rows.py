@@ -79,6 +79,16 @@ OTHERS = {
     "dim_products": [
         (1, 12, "P2", "Cap", "ZZ_ZZ", None, None, None, -1, "n/a", D(2020, 1, 1)),
         (2, 11, "P1", "Bike", "AB_CD", " Bikes", "Road", "Yes", 0, "Road", D(2021, 1, 1))],
+    "dim_products_history": [
+        (1, 10, "P1", " Bike", "AB_CD", " Bikes", "Road", "Yes", 5, "Road", D(2020, 1, 1), D(2020, 12, 31)),
+        (2, 12, "P2", "Cap", "ZZ_ZZ", None, None, None, -1, "n/a", D(2020, 1, 1), None),
+        (3, 11, "P1", "Bike", "AB_CD", " Bikes", "Road", "Yes", 0, "Road", D(2021, 1, 1), None)],
+    "fact_sales_as_of_order": [("SO1", 3, 1), ("SO1", 3, 1), ("SO2", None, 2), ("SO3", None, 3), ("SO4", None, None),
+                               ("SO5", None, None), ("SO6", 3, 1)],
+    "customer_retention_cohorts": [(D(2021, 3, 1), 0, 1, 1, 1.0, 20), (D(2021, 3, 1), 10, 1, 1, 1.0, 0),
+                                   (D(2022, 1, 1), 0, 1, 1, 1.0, 0)],
+    "customer_value_scores": [(1, 1096, 2, 20, 1, 3, 3), (9, 1092, 1, 0, 3, 1, 1)],
+    "products_bought_together": [],
     "cust_key_violations": [(1, 2), (None, 2)],
     "prd_unknown_categories": [(12, "P2", "ZZ_ZZ", D(2020, 1, 1), None)],
     "prd_date_order_violations": [TABLES["crm_prd_info"][0]],
