@@ -13,7 +13,7 @@ after the last committed micro-batch; file sinks and the versioned table
 store make a replayed batch overwrite, never duplicate.  Bad lines go to a
 quarantine sink as they arrive.  No watermark drops late lines: a late file
 still lands in its day.  Aggregation state is bounded by the calendar (one
-entry per day) and by the number of delivered files, not by the lines.
+entry per day) and by the number of tables, not by files or lines.
 """
 
 from __future__ import annotations
@@ -30,11 +30,9 @@ LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timest
 SALES = "crm_sales_details"
 
 
-def read_deliveries(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of lines, oldest files first."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+def read_deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """The landing folder as a stream of lines; a micro-batch takes every file that has arrived."""
+    return spark.readStream.schema(LINE_SCHEMA).parquet(landing)
 
 
 def cleaned_sales_lines(lines: DataFrame) -> DataFrame:
@@ -51,22 +49,19 @@ def daily_totals(cleaned: DataFrame) -> DataFrame:
         F.sum("sls_quantity").cast("bigint").alias("quantity"))
 
 
-def per_file_counts(lines: DataFrame) -> DataFrame:
-    """Good and bad data lines per delivered file (headers and blank lines count as neither)."""
+def per_table_counts(lines: DataFrame) -> DataFrame:
+    """Delivered files, good and bad data lines per target table.
+
+    Files are counted by their header lines, so a stream keeps one row of
+    state per table, however many files arrive.
+    """
     classified = extracts.classify(lines).where(F.col("target_table").isNotNull())
-    return classified.groupBy("target_table", "file_name").agg(
+    return classified.groupBy("target_table").agg(
+        F.count_if(F.col("status") == extracts.HEADER).alias("files"),
         F.count_if(F.col("status") == extracts.GOOD).alias("good_lines"),
         F.count_if(F.col("status") == extracts.BAD).alias("bad_lines"))
 
 
-def per_table_counts(files: DataFrame) -> DataFrame:
-    """Roll per-file counts up to one row per target table."""
-    return files.groupBy("target_table").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("good_lines").cast("bigint").alias("good_lines"),
-        F.sum("bad_lines").cast("bigint").alias("bad_lines"))
-
-
 def _quarantine_sink(lines: DataFrame, output: str, checkpoint: str,
                      only: str | None = None) -> StreamingQuery:
     bad = extracts.quarantine(extracts.classify(lines))
@@ -110,12 +105,11 @@ def start_extract_validation(spark: SparkSession, landing: str, store: TableStor
     """Maintain ``streaming.extract_validation`` (per-table file, good and bad line
     counts) in ``store``; bad lines go to ``<output>/quarantine`` as they arrive."""
     lines = read_deliveries(spark, landing)
-    files = per_file_counts(lines)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        store.full_refresh(per_table_counts(batch), "streaming", "extract_validation")
+        store.full_refresh(batch, "streaming", "extract_validation")
 
-    counts = (files.writeStream.outputMode("complete").foreachBatch(publish)
+    counts = (per_table_counts(lines).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{checkpoint}/validation")
               .trigger(availableNow=True).start())
     return [counts, _quarantine_sink(lines, output, checkpoint)]
