@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--checkpoint-dir")
+    parser.add_argument("--warehouse", help="lasting folder of the stored tables, for jobs that load them")
+    parser.add_argument("--files", help="folder of delivered CSV files, for delivery_to_gold")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -53,7 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.checkpoint_dir:
         ensure_checkpoint_dir(spark, args.checkpoint_dir)
-    result = registry[args.job](spark, args.folder)
+    job = registry[args.job]
+    options = {k: v for k, v in (("warehouse", args.warehouse), ("files", args.files)) if v}
+    if unknown := set(options) - set(inspect.signature(job).parameters):
+        parser.error(f"{args.job} takes no --{sorted(unknown)[0]}")
+    result = job(spark, args.folder, **options)
     if args.out:
         result.write.parquet(args.out)
     else:

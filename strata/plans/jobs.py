@@ -257,13 +257,20 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "extract_lines")
 
 
-def _store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, run_root(spark, label))
+def _store(spark: SparkSession, label: str, warehouse: str | None = None) -> TableStore:
+    """The lasting warehouse below ``warehouse``, or a new one for this run."""
+    return TableStore(spark, warehouse or run_root(spark, label))
 
 
-def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_bronze(spark: SparkSession, folder: str, store: TableStore) -> dict[str, DataFrame]:
+    """The bronze tables that the warehouse holds; those it lacks come from the folder."""
+    return {t: store.read("bronze", t) if store.exists("bronze", t) else df
+            for t, df in read_all_bronze(spark, folder).items()}
+
+
+def load_bronze(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Load every delivered file into its bronze table; per-file read/loaded/rejected counts."""
-    return loads.load_bronze(spark, _lines(spark, folder), _store(spark, "bronze"))
+    return loads.load_bronze(spark, _lines(spark, folder), _store(spark, "bronze", warehouse))
 
 
 def csv_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,22 +292,34 @@ def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return loads.reconcile_row_counts(spark, store)
 
 
-def load_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the six silver tables into a fresh store; rows written per table."""
-    return loads.load_silver(spark, read_all_bronze(spark, folder), _store(spark, "silver"))
+def load_silver(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the six silver tables from bronze; rows written per table."""
+    store = _store(spark, "silver", warehouse)
+    return loads.load_silver(spark, _stored_bronze(spark, folder, store), store)
 
 
-def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
+def publish_gold(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Load silver, store the dimensions and the fact, publish three views."""
-    store = _store(spark, "gold")
-    loads.load_silver(spark, read_all_bronze(spark, folder), store)
+    store = _store(spark, "gold", warehouse)
+    loads.load_silver(spark, _stored_bronze(spark, folder, store), store)
     return loads.publish_gold(spark, store)
 
 
-def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Full refresh: silver, gold, both quality suites; row counts per table."""
-    return loads.warehouse_refresh(spark, read_all_bronze(spark, folder),
-                                   _store(spark, "refresh"), run_id=uuid.uuid4().hex)
+    store = _store(spark, "refresh", warehouse)
+    return loads.warehouse_refresh(spark, _stored_bronze(spark, folder, store), store, run_id=uuid.uuid4().hex)
+
+
+def delivery_to_gold(spark: SparkSession, folder: str, warehouse: str | None = None,
+                     files: str | None = None) -> DataFrame:
+    """Take delivered files through bronze, silver and gold; the sales as one flat table.
+
+    ``files`` names a folder of CSV files; without it, the lines of the
+    folder's ``extract_lines`` table are delivered.
+    """
+    lines = extracts.read_files(spark, files) if files else _lines(spark, folder)
+    return loads.delivery_to_gold(spark, read_all_bronze(spark, folder), lines, _store(spark, "delivery", warehouse))
 
 
 def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:

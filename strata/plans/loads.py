@@ -79,6 +79,63 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore,
     return store.read("reports", "load_bronze")
 
 
+def keep_deliveries(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Add the files that the warehouse doesn't know yet to its kept deliveries; return all of them."""
+    lines = lines.select("file_name", "line_no", "line", "received_at")
+    if store.exists("landing", "lines"):
+        known = store.read("landing", "lines")
+        lines = known.unionByName(lines.join(known.select("file_name").distinct(), "file_name", "left_anti"))
+    store.full_refresh(lines, "landing", "lines")
+    return store.read("landing", "lines")
+
+
+def merge_bronze(store: TableStore, base: Tables, lines: DataFrame) -> Tables:
+    """Store the bronze tables: the raw tables of ``base`` joined by the good lines of all deliveries.
+
+    Delivered customers, sales, demographics and locations are added.  A
+    delivered product replaces the raw ones with its id.  The categories are
+    those of the newest file that holds a good line, if there is one.
+    """
+    classified = classify_deliveries(store, lines)
+    store.full_refresh(extracts.quarantine(classified), "quarantine", "extract_lines")
+    new = {t: extracts.typed_rows(classified, t) for t in BRONZE}
+    merged = {t: base[t].select(*new[t].columns).unionByName(new[t]) for t in BRONZE}
+    replaced = new["crm_prd_info"].where("prd_id IS NOT NULL").select("prd_id").distinct()
+    merged["crm_prd_info"] = base["crm_prd_info"].join(replaced, "prd_id", "left_anti").select(
+        *new["crm_prd_info"].columns).unionByName(new["crm_prd_info"])
+    categories = classified.where((F.col("target_table") == "erp_px_cat_g1v2") & (F.col("status") == extracts.GOOD))
+    newest = (categories.select("file_name").distinct().join(lines.where("line_no = 1"), "file_name")
+              .orderBy(F.desc("received_at"), F.desc("file_name")).select("file_name").first())
+    merged["erp_px_cat_g1v2"] = base["erp_px_cat_g1v2"] if newest is None else extracts.typed_rows(
+        categories.where(F.col("file_name") == newest[0]), "erp_px_cat_g1v2")
+    for table in BRONZE:
+        store.full_refresh(merged[table], "bronze", table)
+    return read_layer(store, "bronze", list(BRONZE))
+
+
+def delivery_to_gold(spark: SparkSession, base: Tables, lines: DataFrame, store: TableStore) -> DataFrame:
+    """Take delivered files through bronze, silver and gold; return the sales as one flat table.
+
+    Files already kept in the warehouse are not applied again, and every table
+    replaces its previous version, so a repeated run changes nothing.
+    """
+    load_silver(spark, merge_bronze(store, base, keep_deliveries(store, lines)), store)
+    publish_gold(spark, store)
+    flat = gold.fact_sales(
+        store.read("silver", "crm_sales_details"), store.read("gold", "dim_products"),
+        store.read("gold", "dim_customers"), ("product_number", "product_name", "category", "subcategory"),
+        ("customer_id", "country", "gender"))
+    return flat.select("order_number", "order_date", "product_number", "product_name", "category", "subcategory",
+                       "customer_id", "country", "gender", "sales_amount", "quantity")
+
+
+def open_gold(spark: SparkSession, root: str) -> None:
+    """Publish the gold views of a warehouse that an earlier session has stored below ``root``."""
+    store = TableStore(spark, root)
+    for view in GOLD_VIEWS:
+        store.publish_view("gold", view)
+
+
 def reconcile_row_counts(spark: SparkSession, store: TableStore) -> DataFrame:
     """Per bronze table with delivered files: data rows in the files, rows in the
     table after the load, and their difference (its bad lines)."""

@@ -2,7 +2,7 @@
 
 A delivery is a set of comma-separated files, one per source table, named
 ``<system>/<table>_<delivery>.csv``.  Files arrive either as real files
-(``read_extract``) or as a table of their lines (``file_name``, ``line_no``,
+(``read_files``) or as a table of their lines (``file_name``, ``line_no``,
 ``line``), which is how the warehouse receives them from its landing zone.
 
 Parsing rules, shared by both paths:
@@ -23,7 +23,7 @@ line, and no line ever leaves its partition until a table is written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,28 +171,26 @@ def file_report(classified: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == BAD).alias("rows_rejected")))
 
 
-def read_extract(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
-    """Read real delivered files of one table into typed bronze rows (bad lines left out).
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of real CSV files below ``folder``, numbered by position: file_name, line_no, line, received_at.
 
-    Lines are read as text (no schema inference, no quoting), the header is
-    recognised by its column names, and each line is judged by the rules above.
-    Use ``read_extract_with_rejects`` to keep the rejected lines too.
+    ``file_name`` keeps the last folder (``crm/cust_info_000101.csv``).  A file
+    may be read in several blocks; lines are numbered inside each block and
+    shifted by the lines of the blocks before it, so no task handles more than
+    one block.  ``received_at`` is the file's modification time.
     """
-    return typed_rows(read_extract_with_rejects(spark, path, table), table)
-
-
-def read_extract_with_rejects(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
-    """Classified lines of real delivered files of one table (see ``classify``)."""
-    paths = [path] if isinstance(path, str) else list(path)
-    header = ",".join(f.name for f in BRONZE[table].fields).upper()
-    raw = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    is_header = F.upper(line_text("line")) == F.lit(header)
-    lines = raw.select(
-        "file_name",
-        F.when(is_header, F.lit(1)).otherwise(F.lit(None)).cast("bigint").alias("line_no"),
-        "line")
-    return classify(lines, table)
+    lines = (spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n").select(
+        F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)\z", 1).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__block"), F.monotonically_increasing_id().alias("__id"),
+        F.col("value").alias("line"), F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"))
+        .checkpoint())
+    blocks = lines.groupBy("file_name", "__block").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "__block", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    inside = Window.partitionBy("file_name", "__block").orderBy("__id")
+    return lines.join(offsets, ["file_name", "__block"]).select(
+        "file_name", (F.col("__before") + F.row_number().over(inside)).cast("bigint").alias("line_no"), "line",
+        "received_at")
 
 
 # ------------------------------------------------------------ SQL statements

@@ -64,11 +64,20 @@ def test_rules_on_handmade_lines(spark):
 
 def test_read_real_csv_files(spark):
     folder = tempfile.mkdtemp(prefix="strata-csv-")
-    # A made-up delivery: one good row, one short row, a blank line.
-    with open(os.path.join(folder, "a.csv"), "w", newline="") as out:
-        out.write("ID,CAT,SUBCAT,MAINTENANCE\r\nAB_CD, Bikes,Road ,Yes\r\nXX,1,2\r\n\r\n")
-    rows = extracts.read_extract(spark, folder, "erp_px_cat_g1v2").collect()
-    assert [tuple(r) for r in rows] == [("AB_CD", " Bikes", "Road ", "Yes")]
-    rejected = extracts.quarantine(
-        extracts.read_extract_with_rejects(spark, folder, "erp_px_cat_g1v2")).collect()
-    assert [(r.line, r.reason) for r in rejected] == [("XX,1,2", "field_count")]
+    os.mkdir(os.path.join(folder, "erp"))
+    # A made-up delivery: a header spelled differently, one good row, one short row, a blank line.
+    with open(os.path.join(folder, "erp", "px_cat_g1v2_1.csv"), "w", newline="") as out:
+        out.write("Ident;Kind\r\nAB_CD, Bikes,Road ,Yes\r\nXX,1,2\r\n\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "12b"):  # whole, then in many blocks
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "1b" if size == "12b" else "4m")
+            judged = extracts.classify(extracts.read_files(spark, folder))
+            rows = extracts.typed_rows(judged, "erp_px_cat_g1v2").collect()
+            assert [tuple(r) for r in rows] == [("AB_CD", " Bikes", "Road ", "Yes")]
+            assert [(r.file_name, r.line_no, r.line, r.reason) for r in extracts.quarantine(judged).collect()] == [
+                ("erp/px_cat_g1v2_1.csv", 3, "XX,1,2", "field_count")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.set("spark.sql.files.openCostInBytes", "4m")

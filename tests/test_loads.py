@@ -168,3 +168,23 @@ def test_product_deliveries_keep_earlier_ones(spark):
         got = merges.product_history_merge(spark, rows((1, 2020)), delivery, store)
     assert {(r.prd_id, r.prd_end_dt) for r in got.collect()} == {
         (1, dt.date(2020, 12, 31)), (2, dt.date(2021, 12, 31)), (3, None)}
+
+
+def test_csv_files_reach_a_lasting_warehouse(spark, tmp_path):
+    # Made up for the test: one delivered sales line for a raw product, and a newer category file.
+    (tmp_path / "crm").mkdir()
+    (tmp_path / "erp").mkdir()
+    folder, root = sf_dir("sf0.001"), str(tmp_path / "warehouse")
+    (tmp_path / "crm" / "sales_details_1.csv").write_text("any header\r\nNEW1,nothing,,20240101,20240102,20240103,10,2,5\r\n")
+    (tmp_path / "erp" / "px_cat_g1v2_1.csv").write_text("any header\nAB_CD,Only,One,Yes\nbad line\n")
+    first = rows_of(jobs.delivery_to_gold(spark, folder, root, str(tmp_path / "[ce]r[mp]")))
+    again = rows_of(jobs.delivery_to_gold(spark, folder, root, str(tmp_path / "[ce]r[mp]")))
+    assert_same_bag(first, again)
+    assert [r[9:] for r in first if r[0] == "NEW1"] == [(10, 2)]
+    store = TableStore(spark, root)
+    assert rows_of(store.read("bronze", "erp_px_cat_g1v2")) == [("AB_CD", "Only", "One", "Yes")]
+    assert [r.line for r in store.read("quarantine", "extract_lines").collect()] == ["bad line"]
+    loads.open_gold(spark, root)
+    assert spark.table("fact_sales").count() == len(first)
+    silver_rows = dict(rows_of(jobs.load_silver(spark, folder, root)))
+    assert silver_rows["erp_px_cat_g1v2"] == 1  # read from the stored bronze table
