@@ -225,15 +225,18 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     found = materialise(named.select(*_DOC, "text").mapInArrow(
         _stretch_rows(window),
         f"doc {name}, text_hash bigint, start int, n int, prefix bigint, content bigint"), "stretches")
-    several = found.groupBy("prefix").agg(F.count("*").alias("times")).where("times > 1").select("prefix")
+    # Stored first: a join right behind the counting could not split the stretches of a common prefix.
+    several = materialise(found.groupBy("prefix").agg(F.count("*").alias("times")).where("times > 1").select("prefix"),
+                          "shared-prefixes")
     shared = materialise(found.join(several, "prefix"), "shared-stretches")
     place = F.struct(*_DOC, "start", "n")
     contents = materialise(shared.groupBy("prefix", "content").agg(
         F.count("*").alias("times"), F.min(place).alias("place")), "stretch-contents")
     copies = shared.join(contents.where("times > 1").select("prefix", "content"), ["prefix", "content"]).select(
         *_DOC, "start", "n")
-    groups = contents.groupBy("prefix").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where(
-        "kinds > 1 AND least = 1").select("prefix", (F.col("kinds") > CROWD).alias("crowded"))
+    groups = materialise(contents.groupBy("prefix").agg(
+        F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 AND least = 1").select(
+        "prefix", (F.col("kinds") > CROWD).alias("crowded")), "suffix-groups")
     wanted = materialise(contents.join(groups, "prefix").select("place.*", "prefix", "crowded").groupBy(*_DOC).agg(
         F.collect_list(F.struct("start", "n", "prefix", "crowded")).alias("wanted")), "wanted-stretches")
     # Both joins below read the same shuffled texts.
