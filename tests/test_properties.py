@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -78,26 +79,22 @@ def test_each_raw_key_has_one_current_version(spark):
     assert rebuilt.count() == raw.count()
 
 
-def _python_late_orders(rows, block=64, min_days=14):
-    """Brute force over (order number, order date) pairs of cleaned sales lines."""
-    import re
-    per_order = {}
-    for num, d in rows:
-        m = re.fullmatch(r"SO([0-9]{1,18})", num or "")
-        if d is None or not m:
-            continue
-        cur = per_order.get(num)
-        per_order[num] = (max(cur[0], d), cur[1] + 1, int(m.group(1))) if cur else (d, 1, int(m.group(1)))
-    blocks = {}
-    for num, (d, n, seq) in per_order.items():
-        blocks.setdefault(seq // block, []).append(d)
-    out = set()
-    for num, (d, n, seq) in per_order.items():
-        days = sorted(blocks[seq // block])
-        median = days[(len(days) - 1) // 2]
-        if (median - d).days > min_days:
-            out.add((num, d, median, (median - d).days, n))
-    return out
+def _python_late_orders(lines, neighbours=32, min_days=14):
+    """Compare each order with the orders numbered next to it, one by one."""
+    orders = {}
+    for number, day in lines:
+        if day is not None and re.fullmatch(r"SO[0-9]+", number or ""):
+            latest, count = orders.get(number, (day, 0))
+            orders[number] = max(latest, day), count + 1
+    ordered = sorted(orders, key=lambda n: (int(n[2:]), n))
+    late = set()
+    for i, number in enumerate(ordered):
+        around = sorted(orders[n][0] for n in ordered[max(0, i - neighbours):i + neighbours + 1])
+        median = around[(len(around) + 1) // 2 - 1]
+        day, count = orders[number]
+        if (median - day).days > min_days:
+            late.add((number, day, median, (median - day).days, count))
+    return late
 
 
 def test_late_orders_match_brute_force(spark):
@@ -120,5 +117,5 @@ def test_late_orders_on_made_up_rows(spark):
     rows[4] = ("SO5", dt.date(2024, 1, 2))
     rows += [("X7", dt.date(2020, 1, 1)), ("SO11", None)]
     df = spark.createDataFrame(rows, "sls_ord_num string, sls_order_dt date")
-    got = [tuple(r)[:1] for r in reports.late_orders(df, block_size=64).collect()]
+    got = [tuple(r)[:1] for r in reports.late_orders(df).collect()]
     assert got == [("SO5",)]
