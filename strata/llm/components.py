@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from strata.llm.storage import materialise
+from strata.llm.storage import discard, materialise
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -31,10 +31,11 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     pass is proportional to the edges, and the number of passes grows with the
     logarithm of the longest path.
     """
-    edges = edges.select(F.col(first).alias("a"), F.col(second).alias("b")).where("a <> b")
+    edges = materialise(edges.select(F.col(first).alias("a"), F.col(second).alias("b")).where("a <> b"), "edges")
     seen = None
     while True:
-        edges = materialise(_small_star(_large_star(edges)), "components")
+        before, edges = edges, materialise(_small_star(_large_star(edges)), "components")
+        discard(before)
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from strata.llm.storage import materialise
+from strata.llm.storage import discard, materialise
 from strata.operators.joins import broadcast_if_bounded
 
 # A-Z count as letters here: they are lower-cased after splitting.
@@ -109,6 +109,7 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
         "term_id", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("term"))), "test-terms")
     index = build_index(named, terms)
     matches = materialise(find_phrases(named, index, _anchors(phrases, terms, index)), "phrase-matches")
+    discard(index)
     reach = F.sequence("start", F.col("start") + F.size(F.split("phrase", " ")) - 1)
     hits = (matches.select(*_DOC, F.explode(reach).alias("position")).distinct()
             .groupBy(*_DOC).agg(F.count("*").alias("n_hit")))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from strata.llm.components import connected_components
-from strata.llm.storage import materialise
+from strata.llm.storage import discard, materialise
 from strata.operators.joins import broadcast_if_bounded
 
 HASH_SEED = 42
@@ -144,7 +144,9 @@ def link_fingerprints(prints: DataFrame, distance: int = 4, segments: int = 3) -
              .where((F.col("fp") < F.col("other")) & (F.col("group") != F.col("other_group"))
                     & _close("fp", "other", distance)).select("group", "other_group"))
     links = found.union(merged.select("fp", "component"))
-    return connected_components(links, "group", "other_group")
+    groups = connected_components(links, "group", "other_group")
+    discard(labelled)
+    return groups
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -172,14 +174,20 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          shingle: int = 4, distance: int = 4) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest key.
 
-    Of rows that repeat that key, the first by text and remaining columns
-    stays.  Columns are those of the input; a group without any key keeps one row.
+    Of different texts under that key, the one with the smaller hash stays, and
+    of rows that repeat both, one.  Columns are those of the input; a group
+    without any key keeps one row.
     """
-    columns = docs.columns
-    rows = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "simhash-rows")
-    groups = near_duplicate_groups(rows.select("__row", text), "__row", text, shingle, distance)
-    order = F.struct(F.col(key).isNull(), F.col(key), F.xxhash64(*[F.col(c) for c in columns]), F.col("__row"))
-    members = rows.select("__row", order.alias("__order")).join(groups, "__row")
-    best = members.groupBy("component_id").agg(F.min("__order").alias("best")).select(F.col("best.__row").alias("__row"))
-    removed = materialise(rows.select("__row").join(best, "__row", "left_anti"), "simhash-removed")
-    return rows.join(broadcast_if_bounded(removed), "__row", "left_anti").select(*columns)
+    name = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    groups = near_duplicate_groups(docs.select(name.alias("__doc"), text), "__doc", text, shingle, distance)
+    # All that is not simply kept: names that go, and kept names that several rows bear.
+    special = materialise(
+        groups.groupBy("__doc", "component_id").agg(F.count("*").alias("rows"))
+        .select("__doc.*", (F.col("__doc") == F.col("component_id")).alias("stays"), "rows")
+        .where("not stays or rows > 1").select(F.col("key").alias("__key"), F.col("hash").alias("__hash"), "stays"),
+        "simhash-removed")
+    same = docs[key].eqNullSafe(F.col("__key")) & (F.xxhash64(docs[text]) == F.col("__hash"))
+    single = docs.join(broadcast_if_bounded(special.drop("stays")), same, "left_anti")
+    repeated = docs.join(broadcast_if_bounded(special.where("stays").drop("stays")), same).dropDuplicates(
+        ["__key", "__hash"]).select(*[docs[c] for c in docs.columns])
+    return single.union(repeated)

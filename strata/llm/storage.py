@@ -16,7 +16,16 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     """
     path = run_root(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored.made_at = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete a table that ``materialise`` has written in this run and nothing will read again."""
+    spark, path = stored.sparkSession, stored.made_at
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
