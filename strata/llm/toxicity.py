@@ -9,6 +9,7 @@ training did not see.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -210,21 +211,31 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     sample = usable.where("toxic = 1").orderBy(order).limit(per_class).union(
         usable.where("toxic = 0").orderBy(order).limit(per_class))
     rows = docs.select(key, F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).join(
-        F.broadcast(sample), key).dropDuplicates([key]).orderBy(order).toArrow()
+        F.broadcast(sample), key).dropDuplicates([key]).select("text", "lang", "toxic", order.alias("order"))
+    prior = totals.get(1, 0) / max(1, sum(totals.values()))
+    # The bounded sample is learned in one task; only the small model comes back.
+    trained = rows.repartition(1).sortWithinPartitions("order").mapInArrow(_learner(prior, default), "model binary").first()
+    return pickle.loads(trained[0]) if trained else _constant(prior, default)
+
+
+def _constant(prior: float, default: float) -> Classifier:
+    """Scores every text by the share of toxic ones."""
+    filters = {w: np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS}
+    none, odds = np.zeros(FILTERS * len(WIDTHS), np.float32), np.clip(prior, 0.01, 0.99)
+    return Classifier(np.zeros(0, np.uint64), np.zeros((0, SIZE), np.float32), filters, none, none,
+                      float(np.log(odds / (1 - odds))), threshold=default)
+
+
+def _learn(rows: pa.Table, prior: float, default: float) -> Classifier:
     toxic = rows["toxic"].to_numpy().astype(np.int64)
     texts = rows["text"].combine_chunks().cast(pa.string())
     tested = np.arange(len(toxic)) % 5 == 0
-    prior = totals.get(1, 0) / max(1, sum(totals.values()))
     if len(set(toxic[~tested])) < 2:
-        none = np.zeros(0, np.float32)
-        odds = np.clip(prior, 0.01, 0.99)
-        return Classifier(none.astype(np.uint64), np.zeros((0, SIZE), np.float32), {
-            w: np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS}, np.zeros(FILTERS * len(WIDTHS), np.float32),
-            np.zeros(FILTERS * len(WIDTHS), np.float32), float(np.log(odds / (1 - odds))), threshold=default)
+        return _constant(prior, default)
     model = train(texts.filter(pa.array(~tested)), toxic[~tested], prior)
     model.threshold = default
     scores, truth = model.score(texts.filter(pa.array(tested))), toxic[tested]
-    langs = rows["lang"].to_numpy()[tested]
+    langs = np.array(rows["lang"].to_pylist(), object)[tested]
     for name in {x for x in langs if x is not None}:
         own = langs == name
         if truth[own].sum() >= 20:
@@ -232,6 +243,14 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     return model
 
 
+def _learner(prior: float, default: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := list(batches):
+            model = pickle.dumps(_learn(pa.Table.from_batches(found), prior, default))
+            yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], names=["model"])
+    return run
+
+
 def _scorer(model: Classifier):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
