@@ -88,6 +88,7 @@ class Classifier:
         words, stems = _features(distinct)
         vectors = np.vstack([self._embed(words) + self._embed(stems), np.zeros((1, SIZE), np.float32)])
         padded, starts = _padded(*_near(codes, offsets, vectors.any(axis=1)), len(distinct))
+        behind = np.flatnonzero(padded[:-_PAD] == len(distinct))
         pooled = []
         for width, weights in self.filters.items():
             n = len(padded) - _PAD
@@ -96,6 +97,7 @@ class Classifier:
             found = responses[0][padded[:n]]
             for place in range(1, width):
                 found += responses[place][padded[place:n + place]]
+            found[behind] = 0  # windows that begin behind a text reach into the next one
             pooled.append(np.maximum.reduceat(found, starts, axis=0))
         hidden = np.maximum(np.hstack(pooled) + self.bias, 0)
         return 1 / (1 + np.exp(-np.clip(hidden @ self.output + self.output_bias, -30, 30).astype(np.float64)))
@@ -151,12 +153,16 @@ def train(texts: pa.Array, toxic: np.ndarray, prior: float, steps: int = 2500, r
             rows = feature[padded]
             inputs = vectors[rows[:, 0]] + vectors[rows[:, 1]]
             n, best, pooled = len(padded) - _PAD, [], []
+            behind = padded[:n] == len(distinct)
             texts_at = np.repeat(np.arange(len(chosen)), np.diff(np.append(starts, n)))
             for width, weights in filters.items():
                 found = sum(inputs[p:n + p] @ weights[p] for p in range(width))
+                found[behind] = 0
                 top = np.maximum.reduceat(found, starts, axis=0)
                 places = np.where(found == top[texts_at], np.arange(n)[:, None], n)
-                best.append(np.minimum.reduceat(places, starts, axis=0))
+                first = np.minimum.reduceat(places, starts, axis=0)
+                # From the last text's first pad on, a window sees nothing but pads.
+                best.append(np.where(behind[first], n - _PAD, first))
                 pooled.append(top)
             hidden = np.maximum(np.hstack(pooled) + bias, 0)
             raw = np.clip(hidden @ output + output_bias[0], -30, 30)

@@ -100,6 +100,15 @@ def test_classifier_learns_held_out_texts():
     assert scores[300] == scores[301] < 0.3 < scores[302]
 
 
+def test_score_depends_on_the_own_text_only():
+    texts, toxic = labelled(900, 1)
+    model = toxicity.train(pa.array(texts), toxic, toxic.mean(), steps=400)
+    clean = ["word1 word2 word3", "", "word4"]
+    followed = [t for text in clean for t in (text, " ".join(BAD))]
+    alone = [model.score(pa.array([text]))[0] for text in clean]
+    np.testing.assert_allclose(model.score(pa.array(followed))[::2], alone, rtol=1e-5)
+
+
 def test_toxic_rows_go_and_columns_stay(spark):
     texts, toxic = labelled(600, 3)
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)] + [(None, None, None, None)],
