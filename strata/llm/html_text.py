@@ -89,6 +89,8 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
             pieces.append(" ")
         if tag[1]:
             close(name)
+        elif name == "svg" and tag[3].endswith("/"):
+            continue
         elif name in _RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)

@@ -16,6 +16,10 @@ def test_page_blocks_keep_only_the_article():
     assert page_blocks("<div>cut <b>off <p class=x") == (["cut off <p class=x"], False)
 
 
+def test_an_empty_icon_hides_no_text():
+    assert page_blocks('<p>One <svg class="i"/>two<p>Three <svg><text>x</text></svg>four') == (["One two", "Three four"], False)
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     assert "".join("abcbdab"[i] for i in sorted(common_lines(list("abcbdab"), list("bdcaba")))) in ("bdab", "bcba", "bcab")
     assert common_lines([], ["x"]) == set()
