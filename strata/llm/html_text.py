@@ -159,13 +159,15 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["key", "url", "lines"])
 
 
-def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
+              run_pages: int = 1000) -> DataFrame:
     """(key, url, text) per page: the article's blocks in page order, joined by empty lines.
 
     White space inside a block becomes one space, and character references are
     decoded.  NULL or empty markup gives an empty text.  A page whose host has
     no other unmarked page keeps all its lines; pages without a URL form a
-    host of their own.  Repeated rows are each extracted.
+    host of their own.  Repeated rows are each extracted.  ``run_pages`` bounds
+    how many pages of a host one task compares at a time, not the result.
     """
     kind = pages.schema[key].dataType.simpleString()
     scanned = materialise(pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"), F.col(html))
@@ -174,12 +176,14 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
                   for part in (1, 2))
     unmarked = scanned.where("not settled").select(
         "key", "url", F.lower(host).alias("host"), path.alias("path"), "lines", F.lit(1).alias("one"))
-    # Neighbours are looked up inside runs of 1,000 pages of a host, in path order.
+    # Neighbours are looked up inside runs of a host's pages in path order; a run also receives the page on either side.
+    own, *beyond = (F.floor((F.col("before") + step) / run_pages) for step in (0, -1, 1))
     ordered = running_totals(unmarked, ["host"], ["path", "url", "key"], "one").withColumn(
-        "run", F.floor(F.col("before") / 1000))
+        "run", F.explode(F.array_distinct(F.array(own, *beyond))))
     beside = Window.partitionBy("host", "run").orderBy("before")
     paired = ordered.select("key", "url", "path", "lines", *[
-        f(c).over(beside).alias(f"{c}_{f.__name__}") for f in (F.lag, F.lead) for c in ("path", "lines")])
+        f(c).over(beside).alias(f"{c}_{f.__name__}") for f in (F.lag, F.lead) for c in ("path", "lines")],
+        (F.col("run") == own).alias("own")).where("own").drop("own")
     cleaned = paired.mapInArrow(_difference, f"key {kind}, url string, lines array<string>")
     return scanned.where("settled").select("key", "url", "lines").union(cleaned).select(
         F.col("key").alias(key), "url", F.array_join("lines", "\n\n").alias("text"))

@@ -40,3 +40,11 @@ def test_unmarked_pages_lose_lines_shared_with_the_nearest_url(spark):
     assert found == {1: "Only here, and long enough", 2: "Something else that is long", 3: "Menu\n\nAlone", 4: "",
                      None: "A title <3\n\nFirst line goes on\n\nSecond line\n\nOne\n\nTwo"}
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_neighbours_are_found_across_runs(spark):
+    rows = [(i, f"http://h.example/{i}", f"<p>Menu<p>Text {i} of its own, long enough") for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    for run_pages in (1, 2, 1000):
+        found = {r.page_id: r.text for r in main_text(pages, run_pages=run_pages).collect()}
+        assert found == {i: f"Text {i} of its own, long enough" for i in range(5)}
