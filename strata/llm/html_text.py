@@ -31,31 +31,49 @@ _BLOCKS = set("address article aside blockquote body caption center dd details d
               "summary table tbody td tfoot th thead tr ul".split())
 _CONTENT = {"article", "main"}
 _FURNITURE = set("head nav footer aside form menu button dialog".split()) | _RAW
-# Words in class, id and role attributes that mark furniture; the second set matches as the beginning of a word.
+# Outside articles, words in class, id and role attributes that mark furniture; the second set matches as the
+# beginning of a word.
 _HINTS = set("ad ads banner menu nav navbar navigation footer sidebar share sharing social related popup modal "
              "overlay newsletter subscribe signup login search pagination pager toolbar widget notice alert".split())
 _HINT_STARTS = ("advert", "breadcrumb", "comment", "consent", "cookie", "disqus", "gdpr", "promo", "sponsor")
-_NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# Inside articles, ids and parts of names tell the topic (id="related-work"), so only whole classes and roles count.
+_ARTICLE_HINTS = _HINTS - {"notice", "alert"} | set(
+    "advert adverts advertisement adsbygoogle sponsored promo breadcrumb breadcrumbs comment comments comments-area "
+    "comment-list comment-respond related-posts share-buttons social-share cookie-notice cookie-banner".split())
+# Classes of an article's element on pages without <article>.
+_POSTS = set("post hentry h-entry entry article post-content entry-content article-content article-body".split())
+_NAMED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true)", re.I)
 
 
+def _classes(attributes: str) -> set[str]:
+    """The whole names in class and role attributes."""
+    return {name for kind, value in _NAMED.findall(attributes) if kind.lower() != "id"
+            for name in value.strip("\"'").lower().split()}
+
+
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in _FURNITURE or name == "header" and not in_article:
         return True
     if not attributes or name in ("html", "body"):
         return False
-    words = re.findall(r"[a-z]+", " ".join(_NAMED.findall(attributes)).lower())
+    classes = _classes(attributes)
     if name in _CONTENT:  # a reader's comment may be an article of its own
-        return any(w.startswith("comment") for w in words)
-    return bool(_HIDDEN.search(attributes)) or any(w in _HINTS or w.startswith(_HINT_STARTS) for w in words)
+        return not classes.isdisjoint(("comment", "comments"))
+    if _HIDDEN.search(attributes):
+        return True
+    if in_article or not classes.isdisjoint(_POSTS):
+        return not classes.isdisjoint(_ARTICLE_HINTS)
+    words = re.findall(r"[a-z]+", " ".join(value for _, value in _NAMED.findall(attributes)).lower())
+    return any(w in _HINTS or w.startswith(_HINT_STARTS) for w in words)
 
 
 def page_blocks(html: str) -> tuple[list[str], bool]:
     """(text blocks outside furniture, whether the page marks them as its article)."""
     blocks: list[tuple[bool, str]] = []
     pieces: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in furniture, in article
-    furniture = article = False
+    open_tags: list[tuple[str, bool, bool, bool]] = []  # name, in furniture, in article, in an element named as one
+    furniture = article = post = False
 
     def close_block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
@@ -64,11 +82,11 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
         pieces.clear()
 
     def close(name: str) -> None:
-        nonlocal furniture, article
+        nonlocal furniture, article, post
         for i in range(len(open_tags) - 1, -1, -1):
             if open_tags[i][0] == name:
                 del open_tags[i:]
-                _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
+                _, furniture, article, post = open_tags[-1] if open_tags else ("", False, False, False)
                 return
             if name == "p" and open_tags[i][0] in _BLOCKS:
                 return
@@ -97,9 +115,10 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
         elif name not in _VOID and not tag[3].endswith("/"):
             if name in _BLOCKS:
                 close("p")
-            furniture = furniture or _is_furniture(name, tag[3], article)
+            furniture = furniture or _is_furniture(name, tag[3], article or post)
             article = article or name in _CONTENT and not furniture
-            open_tags.append((name, furniture, article))
+            post = post or name not in ("html", "body") and not _POSTS.isdisjoint(_classes(tag[3]))
+            open_tags.append((name, furniture, article, post))
     close_block()
     marked = [text for inside, text in blocks if inside]
     return (marked, True) if marked else ([text for _, text in blocks], False)

@@ -20,6 +20,13 @@ def test_an_empty_icon_hides_no_text():
     assert page_blocks('<p>One <svg class="i"/>two<p>Three <svg><text>x</text></svg>four') == (["One two", "Three four"], False)
 
 
+def test_names_that_tell_the_topic_do_not_drop_text():
+    inside = '<h2 id="social-impact">Impact</h2><section id="related-work">Work</section><div class="ad">Buy</div>'
+    assert page_blocks(f'<article class="commentary">{inside}</article>') == (["Impact", "Work"], True)
+    assert page_blocks(f'<div class="post tag-search">{inside}</div><div id="comments">Nice</div>') == (
+        ["Impact", "Work"], False)
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     assert "".join("abcbdab"[i] for i in sorted(common_lines(list("abcbdab"), list("bdcaba")))) in ("bdab", "bcba", "bcab")
     assert common_lines([], ["x"]) == set()
