@@ -4,7 +4,8 @@ A scan of the markup cuts a page into text blocks and drops those in elements
 that are never an article (menus, forms, adverts, comments, ...).  Pages that
 mark their article are settled by that.  On all others, the lines that a page
 shares, in the same order, with its nearest neighbour by URL path on the same
-host belong to the site's template and are deleted.
+host belong to the site's template and are deleted.  Copies of the page, such as
+its print version, are passed over as neighbours.
 """
 
 from __future__ import annotations
@@ -143,16 +144,23 @@ def common_lines(first: list[str], second: list[str]) -> set[int]:
     return found
 
 
-def without_template(lines: list[str], neighbour: list[str], most_shared: float = 0.5) -> list[str]:
-    """Delete the lines shared with the neighbour, unless the pages are copies of each other.
+def _template(lines: list[str], neighbour: list[str], most_shared: float = 0.5) -> set[int] | None:
+    """Positions of the lines shared with the neighbour; None if the pages are copies of each other.
 
-    Pages that share more than ``most_shared`` of the shorter one's text show the same article.
+    Pages that share more than ``most_shared`` of the shorter one's text are taken to show the same article.
     """
     shared = common_lines(lines, neighbour)
     size = sum(len(lines[i]) for i in shared)
-    if size > most_shared * min(sum(map(len, lines)), sum(map(len, neighbour))):
-        return lines
-    return [line for i, line in enumerate(lines) if i not in shared]
+    return None if size > most_shared * min(sum(map(len, lines)), sum(map(len, neighbour))) else shared
+
+
+def without_template(lines: list[str], *neighbours: list[str]) -> list[str]:
+    """Delete the lines shared with the first neighbour that is not a copy of the page."""
+    for neighbour in neighbours:
+        shared = _template(lines, neighbour)
+        if shared is not None:
+            return [line for i, line in enumerate(lines) if i not in shared]
+    return lines
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,13 +175,23 @@ def _same_start(first: str, second: str) -> int:
     return next((i for i, (a, b) in enumerate(zip(first, second)) if a != b), min(len(first), len(second)))
 
 
+def _mark_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the lines of the page before, by 0 if the page is a copy of it and 1 if not."""
+    for batch in batches:
+        lines, previous = batch.column(4), batch.column(6)
+        changes = [int(p is None or _template(own, p) is not None)
+                   for own, p in zip(lines.to_pylist(), previous.to_pylist())]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(changes, pa.int32())],
+                                         names=[*batch.schema.names[:-1], "change"])
+
+
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = []
         for path, lines, *near in zip(*(batch.column(i).to_pylist() for i in range(2, 8))):
-            pages = [(-_same_start(path, p), i, text) for i, (p, text) in enumerate(zip(near[::2], near[1::2]))
-                     if p is not None]
-            kept.append(without_template(lines, min(pages)[2]) if pages else lines)
+            pages = sorted((-_same_start(path, p), i, text) for i, (p, text) in enumerate(zip(near[::2], near[1::2]))
+                           if p is not None)
+            kept.append(without_template(lines, *[text for *_, text in pages]))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(kept, pa.list_(pa.string()))],
                                          names=["key", "url", "lines"])
 
@@ -195,14 +213,25 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
                   for part in (1, 2))
     unmarked = scanned.where("not settled").select(
         "key", "url", F.lower(host).alias("host"), path.alias("path"), "lines", F.lit(1).alias("one"))
-    # Neighbours are looked up inside runs of a host's pages in path order; a run also receives the page on either side.
-    own, *beyond = (F.floor((F.col("before") + step) / run_pages) for step in (0, -1, 1))
+    # Pages are compared inside runs of a host's pages in path order; a run also receives the page before it.
+    own, next_page = (F.floor((F.col("before") + step) / run_pages) for step in (0, 1))
     ordered = running_totals(unmarked, ["host"], ["path", "url", "key"], "one").withColumn(
-        "run", F.explode(F.array_distinct(F.array(own, *beyond))))
-    beside = Window.partitionBy("host", "run").orderBy("before")
-    paired = ordered.select("key", "url", "path", "lines", *[
-        f(c).over(beside).alias(f"{c}_{f.__name__}") for f in (F.lag, F.lead) for c in ("path", "lines")],
-        (F.col("run") == own).alias("own")).where("own").drop("own")
-    cleaned = paired.mapInArrow(_difference, f"key {kind}, url string, lines array<string>")
+        "run", F.explode(F.array_distinct(F.array(own, next_page))))
+    columns = ["key", "url", "host", "path", "lines", "before"]
+    compared = ordered.select(*columns, F.lag("lines").over(Window.partitionBy("host", "run").orderBy("before")).alias(
+        "previous"), (F.col("run") == own).alias("own")).where("own").select(*columns, "previous")
+    changes = compared.mapInArrow(_mark_changes, f"key {kind}, url string, host string, path string, "
+                                  "lines array<string>, before bigint, change int")
+    # Copies that follow each other form a group; its nearest other pages are the last one before and the first behind.
+    grouped = running_totals(changes, ["host"], ["before"], "change", "changes").withColumn(
+        "group", F.col("changes") + F.col("change"))
+    paired = grouped
+    for side, step, pick in (("lag", 1, F.max_by), ("lead", -1, F.min_by)):
+        ends = grouped.groupBy("host", (F.col("group") + step).alias("group")).agg(
+            pick(F.struct("path", "lines"), "before").alias(side))
+        paired = paired.join(ends, ["host", "group"], "left")
+    cleaned = paired.select("key", "url", "path", "lines", "lag.path", "lag.lines", "lead.path", "lead.lines").toDF(
+        "key", "url", "path", "lines", "path_lag", "lines_lag", "path_lead", "lines_lead").mapInArrow(
+        _difference, f"key {kind}, url string, lines array<string>")
     return scanned.where("settled").select("key", "url", "lines").union(cleaned).select(
         F.col("key").alias(key), "url", F.array_join("lines", "\n\n").alias("text"))

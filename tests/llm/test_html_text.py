@@ -55,3 +55,13 @@ def test_neighbours_are_found_across_runs(spark):
     for run_pages in (1, 2, 1000):
         found = {r.page_id: r.text for r in main_text(pages, run_pages=run_pages).collect()}
         assert found == {i: f"Text {i} of its own, long enough" for i in range(5)}
+
+
+def test_copies_are_passed_over_as_neighbours(spark):
+    article = "<p>A long article that all of its copies show"
+    rows = [(i, f"http://h.example/a/{i}", f"<p>Menu{article}") for i in range(5)]
+    rows += [(5, "http://h.example/b", "<p>Menu<p>Something else that is long")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    for run_pages in (2, 1000):
+        found = {r.page_id: r.text for r in main_text(pages, run_pages=run_pages).collect()}
+        assert found == {i: article[3:] for i in range(5)} | {5: "Something else that is long"}
