@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from strata.llm.ordering import running_totals
 
@@ -78,7 +78,7 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     """One row (conversation, window, n_repeated, formatted, loss_mask) per training window.
 
     Half of ``budget`` (in words and markers) holds a window's own turns; an
-    eighth repeats the turns before them, where these fit.  The last own turn
+    eighth repeats the turns right before them, as many as fit without a gap.  The last own turn
     may reach into the rest; a turn is never cut, so one that is longer than
     the rest makes its window longer.  The first turn is repeated in every
     window if its role is ``system``.  ``n_repeated`` counts the repeated turns
@@ -97,10 +97,13 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     placed = running_totals(rows, ["unnamed", "conversation"], ["turn", "role", "text"], "tokens").withColumn(
         "window", F.floor(F.col("before") / own))
     names = ["unnamed", "conversation"]
-    near_end = (F.col("window") + 1) * own - F.col("before") <= history
-    uses = F.when(near_end & (F.col("tokens") <= history), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    windows = (placed.withColumn("later", F.explode(uses))
-               .groupBy(*names, (F.col("window") + F.col("later")).alias("window"))
+    # The next window with turns of its own starts where the last turn of this one ends.
+    ended = placed.withColumn("end", F.max(F.col("before") + F.col("tokens")).over(Window.partitionBy(*names, "window")))
+    following = F.floor(F.col("end") / own)
+    is_history = (F.col("end") - F.col("before") <= history) & (following > F.col("window"))
+    uses = F.when(is_history, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    windows = (ended.withColumn("later", F.explode(uses))
+               .groupBy(*names, F.when(F.col("later") == 1, following).otherwise(F.col("window")).alias("window"))
                .agg(F.sort_array(F.collect_list(F.struct(
                         "before", "turn", "role", "text", (F.col("later") == 1).alias("repeated")))).alias("turns"),
                     F.min("later").alias("least")).where("least = 0"))

@@ -69,3 +69,20 @@ def test_every_turn_is_kept_and_learned_once(spark, budget):
     assert all(chat.parse(r.formatted)[0][0] == "system" for r in later)
     assert any(r.n_repeated > 1 for r in later)  # the system turn and some history
     assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
+def test_history_is_an_unbroken_run_of_turns(spark):
+    # Made up for the test: short turns with long ones between them, some longer than a window.
+    lengths = [(1, 2, 1, 30, 3, 1, 2, 90, 1, 1, 12)[i % 11] for i in range(150)]
+    texts = [" ".join([f"t{i}"] * n) for i, n in enumerate(lengths)]
+    turns = spark.createDataFrame([(1, i, "user", t) for i, t in enumerate(texts)],
+                                  "conv_id bigint, turn int, role string, text string")
+    repeated = 0
+    for r in chat.format_conversations(turns, budget=128).collect():
+        found = [text for _, text in chat.parse(r.formatted)]
+        start = first = texts.index(found[r.n_repeated])
+        while start and sum(n + 4 for n in lengths[start - 1:first]) <= 16:
+            start -= 1
+        assert found[:r.n_repeated] == texts[start:first]
+        repeated += r.n_repeated
+    assert repeated
