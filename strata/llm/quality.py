@@ -45,29 +45,24 @@ def words_of(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words covered by 3-word windows that occur at least twice in the text.
 
-    Each window becomes one integer: its hash in the high bits, its position in
-    as many low bits as the text needs.  Sorted, equal windows are neighbours.
+    Each window becomes its 64-bit hash and its position.  Sorted, equal windows are neighbours.
     """
-    def covered(low: Column) -> Column:
-        windows = F.slice(F.transform(words, lambda w, i: F.coalesce(
-            F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.bitwise_not(low)).bitwiseOR(i),
-            F.lit(0).cast("long"))), 1, F.greatest(F.size(words) - 2, F.lit(0)))
-
-        def starts(ordered: Column) -> Column:
-            same = lambda x, other: x.bitwiseOR(low) == F.get(ordered, other).bitwiseOR(low)
-            twice = F.filter(ordered, lambda x, i: F.coalesce(same(x, i + 1), F.lit(False))
-                             | F.coalesce(same(x, i - 1), F.lit(False)))
-            return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(low)))
-
-        zero = F.lit(0).cast("long")
-        return F.aggregate(
-            _let(F.sort_array(windows), starts), F.struct(zero.alias("end"), zero.alias("total")),
-            lambda s, at: F.struct((at + 3).alias("end"),
-                                   (s["total"] + F.least(F.lit(3).cast("long"), at + 3 - s["end"])).alias("total")),
-            lambda s: s["total"])
-
-    position_bits = F.pow(F.lit(2.0), F.length(F.bin(F.size(words)))).cast("long") - 1
-    return _let(position_bits, covered)
+    windows = F.slice(F.transform(words, lambda w, i: F.struct(
+        F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.cast("long").alias("at"))),
+        1, F.greatest(F.size(words) - 2, F.lit(0)))
+
+    def starts(ordered: Column) -> Column:
+        same = lambda x, other: x["hash"] == F.get(ordered, other)["hash"]
+        twice = F.filter(ordered, lambda x, i: F.coalesce(same(x, i + 1), F.lit(False))
+                         | F.coalesce(same(x, i - 1), F.lit(False)))
+        return F.sort_array(F.transform(twice, lambda x: x["at"]))
+
+    zero = F.lit(0).cast("long")
+    return F.aggregate(
+        _let(F.sort_array(windows), starts), F.struct(zero.alias("end"), zero.alias("total")),
+        lambda s, at: F.struct((at + 3).alias("end"),
+                               (s["total"] + F.least(F.lit(3).cast("long"), at + 3 - s["end"])).alias("total")),
+        lambda s: s["total"])
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:

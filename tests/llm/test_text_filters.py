@@ -75,6 +75,13 @@ def test_quality_measures_equal_brute_force(spark):
     assert {r.doc_id for r in rows if r.kept} == {8, 9}
 
 
+def test_similar_hashes_are_no_repeats_in_long_texts(spark):
+    # Made up for the test: the hashes of "w2516185 y z" and "w26845445 y z" differ in their last 17 bits only.
+    text = "a " * 70_000 + "w2516185 y z b w26845445 y z"
+    row = quality.measured(spark.createDataFrame([(text,)], "text string")).first()
+    assert (row.n_words, row.n_repeat_words) == (70_007, 70_000)
+
+
 # Made up for the test: neutral words, and stand-ins for the words of toxic texts.
 NEUTRAL, BAD = [f"word{i}" for i in range(400)], ["grumbleknot", "vexwort", "snarlbag"]
 
