@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm import decontamination, html_text, mixing, quality, simhash, substrings, token_files, toxicity, warc
+from strata.llm import (
+    decontamination, html_text, mixing, pieces, quality, simhash, substrings, token_files, toxicity, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,6 +52,16 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_dataset(_table(spark, folder, "documents"))
 
 
+def piece_tokens(spark: SparkSession, folder: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again; length and digests of both."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], model)
+    encoded = _table(spark, folder, "documents").select("doc_id", pieces.encoded("text", path).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decoded("ids", path), 256).alias("decoded_sha256"))
+
+
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then read every record back."""
     pages = _table(spark, folder, "pages").select(
