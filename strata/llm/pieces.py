@@ -19,6 +19,7 @@ library's own.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -30,7 +31,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # stands for a space in pieces
 _NEVER = float("-inf")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS, _CACHED_PAIRS = 250_000, 1_000_000  # about 75 and 50 MB
 _CHUNK = 1 << 20
 
 # Made up: what each encoder must encode like the library before it is used.
@@ -42,21 +43,21 @@ class PieceEncoder:
     """Encodes texts exactly as the sentencepiece library does with the same model, without sampling."""
 
     def __init__(self, model_file: str):
-        self.model = SentencePieceProcessor(model_file=model_file)
+        self.model = _model(model_file)
         reserved = (self.model.is_control, self.model.is_unknown, self.model.is_byte)
         self.ids = {self.model.id_to_piece(i): i for i in range(self.model.get_piece_size())
                     if not any(is_kind(i) for is_kind in reserved)}
         self.scores = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (piece, len(piece), {}))  # with what is known of the tokens before it
         self.automaton.make_automaton()
         crossed = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.words = re.compile(".+" if crossed else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
         self.break_at = None if crossed else re.compile(f"(?<!{SPACE}){SPACE}")
         self.word_ids = lru_cache(maxsize=_CACHED_WORDS)(self._encode_word)
         self.merges = lru_cache(maxsize=None)(self._merges)  # at most one entry per piece and character
-        self.compatible = lru_cache(maxsize=1 << 20)(self._compatible)
+        self.known_pairs = 0
         for probe in _PROBES:
             if self.encode(probe).tolist() != self.model.encode(probe):
                 raise ValueError(f"{model_file} is no merge-type model without user-defined symbols")
@@ -100,16 +101,26 @@ class PieceEncoder:
     def _encode_word(self, word: str) -> bytes:
         last = ["", *word]  # a character without a piece of its own is a symbol all the same
         found_at = -1
-        for end, token in self.automaton.iter(word):
-            if end != found_at and self.compatible(last[end + 1 - len(token)], token):
-                last[end + 1], found_at = token, end
+        for end, (token, length, known) in self.automaton.iter(word):
+            if end != found_at:
+                previous = last[end + 1 - length]
+                fits = known.get(previous)
+                if fits is None:
+                    fits = known[previous] = self._compatible(previous, token)
+                    self.known_pairs += 1
+                if fits:
+                    last[end + 1], found_at = token, end
+        if self.known_pairs > _CACHED_PAIRS:
+            self.known_pairs = 0
+            for _, _, known in self.automaton.values():
+                known.clear()
         ids, at = [], len(word)
         while at:
             token = last[at]
             found = self.ids.get(token)
             ids += [found] if found is not None else self._fallback(token)
             at -= len(token)
-        return np.array(ids[::-1], np.int32).tobytes()
+        return array("i", ids[::-1]).tobytes()
 
     def _fallback(self, character: str) -> list[int]:
         """Ids, last one first, of a character that the model has no piece for."""
@@ -132,7 +143,12 @@ class PieceEncoder:
         return np.frombuffer(b"".join(ids), np.int32)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _model(model_file: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=model_file)
+
+
+@lru_cache(maxsize=1)
 def _encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
@@ -158,7 +174,7 @@ def decoded(ids: str | Column, model_file: str) -> Column:
     """The text of each array of ids; begin and end ids add nothing, and NULL gives an empty text."""
     @arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        model, arrays = _encoder(model_file).model, arrays.fill_null([])
+        model, arrays = _model(model_file), arrays.fill_null([])
         flat, ends = arrays.flatten().to_numpy(zero_copy_only=False), np.cumsum(arrays.value_lengths().to_numpy())
         return pa.array([model.decode(part.tolist()) for part in np.split(flat, ends)[:-1]], pa.string())
     return decode(ids)
