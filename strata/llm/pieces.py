@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -29,6 +30,8 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 
+from strata.llm.words import text_slices
+
 SPACE = "▁"  # stands for a space in pieces
 _NEVER = float("-inf")
 _CACHED_WORDS, _CACHED_PAIRS = 250_000, 1_000_000  # about 75 and 50 MB
@@ -159,13 +162,15 @@ def encoded(text: str | Column, model_file: str) -> Column:
     ``model_file`` must be readable on every executor.
     """
     @arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model_file)
         end = np.array([encoder.model.eos_id()], np.int32)
-        ids = [part for text in texts for part in (encoder.encode(text.as_py() or ""), end)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()),
-                                        pa.array(np.concatenate([end[:0], *ids])))
+        for batch in batches:
+            for texts in text_slices(pa.RecordBatch.from_arrays([batch], ["text"]), 0):
+                ids = [part for text in texts.column(0).to_pylist() for part in (encoder.encode(text or ""), end)]
+                counts = np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1)
+                yield pa.ListArray.from_arrays(
+                    pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(np.concatenate(ids)))
     # Keeps the planner from running it again for each use of the ids.
     return encode.asNondeterministic()(text)
 
@@ -173,8 +178,11 @@ def encoded(text: str | Column, model_file: str) -> Column:
 def decoded(ids: str | Column, model_file: str) -> Column:
     """The text of each array of ids; begin and end ids add nothing, and NULL gives an empty text."""
     @arrow_udf("string")
-    def decode(arrays: pa.Array) -> pa.Array:
-        model, arrays = _model(model_file), arrays.fill_null([])
-        flat, ends = arrays.flatten().to_numpy(zero_copy_only=False), np.cumsum(arrays.value_lengths().to_numpy())
-        return pa.array([model.decode(part.tolist()) for part in np.split(flat, ends)[:-1]], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = _model(model_file)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                arrays = batch.slice(at, 256).fill_null([])
+                flat, ends = arrays.flatten().to_numpy(), np.cumsum(arrays.value_lengths().to_numpy())
+                yield pa.array([model.decode(part.tolist()) for part in np.split(flat, ends)[:-1]], pa.string())
     return decode(ids)
