@@ -77,7 +77,7 @@ def join_as_of(rows: DataFrame, key: Column, day: str, versions: DataFrame, vers
     when proven small, so the rows are then not shuffled at all.  Adds
     ``columns`` of the version, NULL where none is valid.
     """
-    last = F.lit(rows.agg(F.max(day)).first()[0] or dt.date(1, 1, 1))
+    last = F.lit(rows.agg(F.max(day)).first()[0] or dt.date(1900, 1, 1))
     upto = F.least(F.coalesce(F.col(end), last), last)
     low, high = _month_index(F.col(start)), _month_index(upto)
     months = F.when((F.col(start) <= upto) & (low <= high), F.sequence(low, high)).otherwise(F.array().cast("array<int>"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import month_start
 from strata.functions.text import join_key
 from strata.operators.keys import surrogate_key
+from strata.operators.typos import one_typo_apart
 
 
 def _dated(sales: DataFrame) -> DataFrame:
@@ -58,6 +59,47 @@ def value_scores(sales: DataFrame, as_of: dt.date) -> DataFrame:
     return scored
 
 
+def match_candidates(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers whose key is one typing error away from an ERP key that matches none.
+
+    Takes silver tables.  Few ERP keys match no customer, so these are found
+    first and only they are looked up in the index of similar keys.
+    """
+    known = customers.select(join_key("cst_key").alias("customer_number"), F.col("cst_id").alias("customer_id")).where(
+        "customer_number <> ''")
+    rows = demographics.select(join_key("cid").alias("erp_key"), F.lit(1).alias("d"), F.lit(0).alias("l")).union(
+        locations.select(join_key("cid"), F.lit(0), F.lit(1))).where("erp_key <> ''")
+    keys = rows.groupBy("erp_key").agg(F.sum("d").alias("demographics_rows"), F.sum("l").alias("locations_rows"))
+    unmatched = keys.join(known.select(F.col("customer_number").alias("erp_key")), "erp_key", "left_anti").checkpoint()
+    pairs = one_typo_apart(unmatched, known, "erp_key", "customer_number")
+    return known.join(pairs, "customer_number").join(unmatched, "erp_key").select(
+        "erp_key", "customer_id", "customer_number", "demographics_rows", "locations_rows")
+
+
+def order_totals(lines: DataFrame) -> DataFrame:
+    """(customer_id, order_number, order_date, sales) per order: its lines' earliest date and summed amounts."""
+    return (lines.where("sls_cust_id IS NOT NULL AND sls_ord_num IS NOT NULL")
+            .groupBy(F.col("sls_cust_id").alias("customer_id"), F.col("sls_ord_num").alias("order_number"))
+            .agg(F.min("sls_order_dt").alias("order_date"), F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("sales")))
+
+
+def order_bursts(orders: DataFrame, max_days: int = 2) -> DataFrame:
+    """Runs of two or more orders of a customer, each at most ``max_days`` days after the one before.
+
+    Orders without a date are left out.  They are first combined to one row per
+    customer and day, so a customer's window is no longer than the calendar.
+    """
+    days = orders.where("order_date IS NOT NULL").groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("sales").alias("sales"))
+    by_date = Window.partitionBy("customer_id").orderBy("order_date")
+    starts = F.coalesce(F.date_diff("order_date", F.lag("order_date").over(by_date)) > max_days, F.lit(True))
+    runs = days.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(by_date))
+    return (runs.groupBy("customer_id", "run")
+            .agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"),
+                 F.sum("orders").alias("orders"), F.sum("sales").cast("bigint").alias("sales"))
+            .where("orders > 1").drop("run"))
+
+
 def bought_together(sales: DataFrame) -> DataFrame:
     """Pairs of products that share an order, with the lift over chance.
 

@@ -6,15 +6,19 @@ These are the warehouse's entry points; every job reads the full tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, customers, gold, loads, merges, profiles, reports, silver
+from strata.plans import checks, customers, gold, loads, merges, profiles, reports, silver, trends
 from strata.session import run_root
 from strata.sources import extracts
 from strata.sources.tables import EXTRACT_LINES_SCHEMA, TableStore, read_all_bronze, read_bronze, read_table
 
+# Later months have only arrived in part.
+HISTORY_END = dt.date(2024, 12, 1)
+
 
 def _silver(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return silver.build_silver(read_all_bronze(spark, folder))
@@ -198,6 +202,28 @@ def sales_by_year_country_category(spark: SparkSession, folder: str) -> DataFram
                                                   g["dim_products"])
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and customers by year, country, category and product line, with all subtotals."""
+    g = _star(spark, folder, product_columns=("category", "product_line"), customer_columns=("customer_id", "country"))
+    return reports.sales_cube(g["fact_sales"])
+
+
+def price_period_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of a product under two categories that are valid at the same time."""
+    return reports.overlapping_prices(silver_products(spark, folder))
+
+
+def sales_forecast_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales expected per category for the next quarter, with the error on the last one."""
+    fact = _star(spark, folder, product_columns=("category",))["fact_sales"]
+    return trends.category_forecasts(fact, dt.date(2024, 9, 1), HISTORY_END)
+
+
+def sales_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a category's monthly sales move to a lasting new level."""
+    return trends.category_levels(_star(spark, folder, product_columns=("category",))["fact_sales"], HISTORY_END)
+
+
 def monthly_sales_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, quantity, orders and customers per product line."""
     g = _star(spark, folder, product_columns=("product_line",))
@@ -405,6 +431,12 @@ def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
     return customers.value_scores(silver_sales(spark, folder), silver.AS_OF)
 
 
+def customer_match_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that ERP keys without a match may mean, one typing error away."""
+    s = _silver(spark, folder)
+    return customers.match_candidates(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Products bought in the same order, and how much more often than by chance."""
     return customers.bought_together(silver_sales(spark, folder))

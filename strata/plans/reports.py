@@ -8,7 +8,7 @@ and the attribute needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import int_to_date, is_invalid_int_date, month_start
@@ -44,6 +44,55 @@ def sales_by_year_country_category(fact: DataFrame, customers: DataFrame,
                  F.count_distinct("order_number").alias("orders")))
 
 
+CUBE_ATTRIBUTES = ["order_year", "country", "category", "product_line"]
+
+
+def sales_cube(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Sales, lines and customers for every combination of year, country, category and product line.
+
+    Lines are first combined to one row per finest cell, with a mergeable
+    sketch of its customers, so the 16 groupings multiply cells, not lines.
+    ``grouped_by`` names a row's attributes, which tells a subtotal from a cell
+    whose value is NULL.  Distinct customers are exact up to 2^``lg_k`` and
+    within about 2% beyond.
+    """
+    customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
+    cells = fact.groupBy(F.year("order_date").alias("order_year"), *CUBE_ATTRIBUTES[1:]).agg(
+        F.sum("sales_amount").alias("sales"), F.count(F.lit(1)).alias("lines"),
+        F.theta_sketch_agg(customer, lg_k).alias("customers"))
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_ATTRIBUTES])
+    return cells.cube(*CUBE_ATTRIBUTES).agg(
+        names.alias("grouped_by"), F.sum("sales").cast("bigint").alias("sales"), F.sum("lines").alias("lines"),
+        F.theta_sketch_estimate(F.theta_union_agg("customers", lg_k)).cast("double").alias("customers_estimate")).select(
+        "grouped_by", *CUBE_ATTRIBUTES, "sales", "lines", "customers_estimate")
+
+
+def overlapping_prices(products: DataFrame) -> DataFrame:
+    """Pairs of versions of one product number, filed under two categories, that are valid on a common day.
+
+    Two periods overlap if and only if the later one starts within the other,
+    so each version's first day is looked up in the other versions' periods.
+    Versions of one category follow each other, which bounds what a day meets.
+    """
+    versions = products.select(
+        join_key("prd_key").alias("product_number"), join_key("cat_id").alias("category"), "prd_id",
+        F.col("prd_cost").alias("cost"), F.col("prd_start_dt").alias("start"), F.col("prd_end_dt").alias("end")).where(
+        "product_number <> '' AND start <= coalesce(end, start)")
+    others = versions.select(*[F.col(c).alias(f"other_{c}") for c in versions.columns])
+    met = join_as_of(versions, F.col("product_number"), "start", others, F.col("other_product_number"), "other_start",
+                     "other_end", [f"other_{c}" for c in ("category", "prd_id", "cost", "start", "end")])
+    # Versions that start on the same day meet twice.
+    once = met.where("category <> other_category AND (start > other_start OR category < other_category)")
+
+    def side(prefix: str) -> Column:
+        return F.struct(*[F.col(prefix + c).alias(c) for c in ("category", "prd_id", "cost")])
+
+    pairs = once.select("*", F.least(side(""), side("other_")).alias("a"), F.greatest(side(""), side("other_")).alias("b"))
+    return pairs.select(
+        "product_number", *[F.col(f"{s}.{c}").alias(f"{c}_{s}") for c in ("category", "prd_id", "cost") for s in "ab"],
+        F.col("start").alias("overlap_start"), F.least("end", "other_end").alias("overlap_end"))
+
+
 def monthly_sales_by_product_line(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, quantity, lines, distinct orders and customers per month and product line."""
     rows = _with_attributes(fact, None, products, product_cols=["product_line"])

@@ -120,6 +120,11 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {layer}.{table}")
         return self.spark.read.parquet(path)
 
+    def read_all_versions(self, layer: str, table: str) -> DataFrame:
+        """The rows of all committed versions together, for tables that grow by one version per change."""
+        base = self.table_path(layer, table)
+        return self.spark.read.parquet(*[f"{base}/{v}" for v in self.committed_versions(layer, table)])
+
     def full_refresh(self, df: DataFrame, layer: str, table: str,
                      run_id: str | None = None, partition_by: list[str] | None = None) -> str:
         """Replace a table's contents: write a new version, visible only once committed.

@@ -1,11 +1,12 @@
 """Structured Streaming over delivered extract lines.
 
 Deliveries land as Parquet files of lines (``file_name``, ``line_no``,
-``line``, ``received_at``) in a landing folder.  Three continuous jobs read
+``line``, ``received_at``) in a landing folder.  Four continuous jobs read
 that folder as a stream:
 
 * ``start_sales_ingest``        cleaned silver sales lines (append, exactly once)
 * ``start_daily_sales``         per-day totals, updated in place
+* ``start_order_totals``        date and amount of every order, for bursts of orders
 * ``start_extract_validation``  per-table counts of good and bad lines
 
 Each job keeps its progress in a checkpoint folder, so a restart resumes
@@ -13,7 +14,8 @@ after the last committed micro-batch; file sinks and the versioned table
 store make a replayed batch overwrite, never duplicate.  Bad lines go to a
 quarantine sink as they arrive.  No watermark drops late lines: a late file
 still lands in its day.  Aggregation state is bounded by the calendar (one
-entry per day) and by the number of tables, not by files or lines.
+entry per day) and by the number of tables, not by files or lines; only the
+order totals keep a row for every order.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.plans.customers import order_bursts, order_totals
 from strata.plans.silver import clean_sales
 from strata.sources import extracts
 from strata.sources.tables import TableStore
@@ -100,6 +103,31 @@ def start_daily_sales(spark: SparkSession, landing: str, store: TableStore,
             .trigger(availableNow=True).start())
 
 
+def start_order_totals(spark: SparkSession, landing: str, store: TableStore, checkpoint: str) -> StreamingQuery:
+    """Keep the date and amount of every order up to date in ``streaming.order_totals`` of ``store``.
+
+    The state holds one row per order, keyed by customer and order, so a
+    customer with many orders spreads over all tasks.  Each micro-batch adds a
+    version with the orders that it changed and its number; a repeated batch
+    adds the same rows again.  Nothing is dropped for being late.
+    """
+    totals = order_totals(cleaned_sales_lines(read_deliveries(spark, landing)))
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        store.full_refresh(batch.withColumn("epoch", F.lit(epoch)), "streaming", "order_totals")
+
+    return (totals.writeStream.outputMode("update").foreachBatch(publish)
+            .option("checkpointLocation", f"{checkpoint}/order_totals")
+            .trigger(availableNow=True).start())
+
+
+def customer_order_bursts(store: TableStore) -> DataFrame:
+    """Bursts of orders per customer, from the latest state of every order that has arrived."""
+    latest = store.read_all_versions("streaming", "order_totals").groupBy("customer_id", "order_number").agg(
+        F.max_by(F.struct("order_date", "sales"), "epoch").alias("now"))
+    return order_bursts(latest.select("customer_id", "now.*"))
+
+
 def start_extract_validation(spark: SparkSession, landing: str, store: TableStore,
                              output: str, checkpoint: str) -> list[StreamingQuery]:
     """Maintain ``streaming.extract_validation`` (per-table file, good and bad line
