@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master")
     parser.add_argument("--checkpoint-dir")
     parser.add_argument("--warehouse", help="lasting folder of the stored tables, for jobs that load them")
-    parser.add_argument("--files", help="folder of delivered CSV files, for delivery_to_gold")
+    parser.add_argument("--files", help="folder of delivered CSV files, for load_bronze and delivery_to_gold")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     registry = available_jobs()

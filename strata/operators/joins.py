@@ -33,18 +33,20 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def enrich_left(df: DataFrame, lookup: DataFrame, left_key: str | Column,
-                right_key: str | Column, string_key: bool = True) -> DataFrame:
-    """Left equi-join a lookup onto a master table.
+def enrich_left(df: DataFrame, key: str | Column, *lookups: tuple[DataFrame, str], string_key: bool = True) -> DataFrame:
+    """Left equi-join lookups, each given with its key column, onto the same key of a master table.
 
     Unmatched rows get NULLs and a repeated lookup key multiplies rows.  String
     keys match after trailing spaces are removed and both sides upper-cased.
+    The lookups' other columns are added.  A lookup proven small is broadcast;
+    otherwise the master table is partitioned once for all joins.
     """
-    lk = join_key(left_key) if string_key else _c(left_key)
-    rk = join_key(right_key) if string_key else _c(right_key)
-    left = df.withColumn("__jk", lk)
-    right = lookup.withColumn("__jk", rk)
-    return left.join(right, "__jk", "left").drop("__jk")
+    out = df.withColumn("__jk", join_key(key) if string_key else _c(key))
+    for lookup, lookup_key in lookups:
+        side = lookup.select((join_key(lookup_key) if string_key else F.col(lookup_key)).alias("__jk"),
+                             *[c for c in lookup.columns if c != lookup_key])
+        out = out.join(broadcast_if_bounded(side), "__jk", "left")
+    return out.drop("__jk")
 
 
 def _c(c: str | Column) -> Column:

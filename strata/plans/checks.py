@@ -177,9 +177,7 @@ def gender_source_conflicts(silver: Tables, gold: Tables) -> DataFrame:
     """Distinct CRM gender, ERP gender and resolved gender combinations."""
     joined = enriched_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
                                 silver["erp_loc_a101"])
-    return joined.select(F.col("cst_gndr").alias("crm_gender"),
-                         F.col("gen").alias("erp_gender"),
-                         prefer("cst_gndr", "gen").alias("gender")).distinct()
+    return q.source_conflicts(joined, "cst_gndr", "gen", prefer("cst_gndr", "gen"), ("crm_gender", "erp_gender", "gender"))
 
 
 def product_join_fanout(silver: Tables, gold: Tables) -> DataFrame:

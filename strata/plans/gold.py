@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import join_key, prefer
-from strata.operators.history import join_as_of
-from strata.operators.joins import broadcast_if_bounded, lookup_keys
+from strata.functions.text import join_key, prefer, rename
+from strata.operators.history import current_rows, join_as_of
+from strata.operators.joins import enrich_left, lookup_keys
 from strata.operators.keys import surrogate_key
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
@@ -27,14 +27,9 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame,
     """Silver customers left-joined to demographics and locations on the customer key.
 
     One row per customer x matching demographics row x matching location row.
-    A side proven small is broadcast; otherwise all three sides are keyed by
-    the same normalised key, so a shuffle join partitions each side once and
-    both joins reuse that partitioning.
     """
-    c = customers.withColumn("__jk", join_key("cst_key"))
-    d = broadcast_if_bounded(demographics.select(join_key("cid").alias("__jk"), "bdate", "gen"))
-    loc = broadcast_if_bounded(locations.select(join_key("cid").alias("__jk"), "cntry"))
-    return c.join(d, "__jk", "left").join(loc, "__jk", "left").drop("__jk")
+    return enrich_left(customers, "cst_key", (demographics.select("cid", "bdate", "gen"), "cid"),
+                       (locations.select("cid", "cntry"), "cid"))
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
@@ -44,47 +39,32 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     Gender comes from the CRM unless it is unknown there, then from the ERP.
     """
     rows = enriched_customers(customers, demographics, locations).select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cntry").alias("country"),
-        F.col("cst_marital_status").alias("maritial_status"),
-        prefer("cst_gndr", "gen").alias("gender"),
-        F.col("bdate").alias("birthdate"),
-        F.col("cst_create_date").alias("create_date"))
+        *rename({"cst_id": "customer_id", "cst_key": "customer_number", "cst_firstname": "first_name",
+                 "cst_lastname": "last_name", "cntry": "country", "cst_marital_status": "maritial_status"}),
+        prefer("cst_gndr", "gen").alias("gender"), *rename({"bdate": "birthdate", "cst_create_date": "create_date"}))
     return surrogate_key(rows, "customer_key", CUSTOMER_COLUMNS, **key_options)
 
 
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (NULL end date) left-joined to their category."""
-    return with_categories(products.where(F.col("prd_end_dt").isNull()), categories)
+    return with_categories(current_rows(products, "prd_end_dt"), categories)
 
 
 def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product versions left-joined to their category."""
-    current = products.withColumn("__jk", join_key("cat_id"))
-    cats = broadcast_if_bounded(
-        categories.select(join_key("id").alias("__jk"), "cat", "subcat", "maintenance"))
-    return current.join(cats, "__jk", "left").drop("__jk")
+    return enrich_left(products, "cat_id", (categories.select("id", "cat", "subcat", "maintenance"), "id"))
 
 
-def _product_columns() -> list:
-    return [F.col("prd_id").alias("product_id"),
-            F.col("prd_key").alias("product_number"),
-            F.col("prd_nm").alias("product_name"),
-            F.col("cat_id").alias("category_id"),
-            F.col("cat").alias("category"),
-            F.col("subcat").alias("subcategory"),
-            F.col("maintenance"),
-            F.col("prd_cost").alias("cost"),
-            F.col("prd_line").alias("product_line"),
-            F.col("prd_start_dt").alias("start_date")]
+# Business names of a product version's columns.
+_PRODUCT_NAMES = {
+    "prd_id": "product_id", "prd_key": "product_number", "prd_nm": "product_name", "cat_id": "category_id",
+    "cat": "category", "subcat": "subcategory", "maintenance": "maintenance", "prd_cost": "cost",
+    "prd_line": "product_line", "prd_start_dt": "start_date"}
 
 
 def dim_products(products: DataFrame, categories: DataFrame, **key_options) -> DataFrame:
     """Product dimension: current versions with category, numbered after the filter."""
-    rows = current_products(products, categories).select(*_product_columns())
+    rows = current_products(products, categories).select(*rename(_PRODUCT_NAMES))
     order = ["start_date", "product_number", "product_id"] + [
         c for c in PRODUCT_COLUMNS if c not in ("start_date", "product_number", "product_id")]
     return surrogate_key(rows, "product_key", order, **key_options).select(
@@ -93,7 +73,8 @@ def dim_products(products: DataFrame, categories: DataFrame, **key_options) -> D
 
 def dim_products_history(products: DataFrame, categories: DataFrame, **key_options) -> DataFrame:
     """Every product version, past and current, numbered and dated, for facts joined as of the order date."""
-    rows = with_categories(products, categories).select(*_product_columns(), F.col("prd_end_dt").alias("end_date"))
+    rows = with_categories(products, categories).select(
+        *rename(_PRODUCT_NAMES | {"prd_end_dt": "end_date"}))
     return surrogate_key(rows, "product_key", ["start_date", "product_number", "product_id"], **key_options)
 
 

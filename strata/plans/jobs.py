@@ -294,9 +294,14 @@ def _stored_bronze(spark: SparkSession, folder: str, store: TableStore) -> dict[
             for t, df in read_all_bronze(spark, folder).items()}
 
 
-def load_bronze(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Load every delivered file into its bronze table; per-file read/loaded/rejected counts."""
-    return loads.load_bronze(spark, _lines(spark, folder), _store(spark, "bronze", warehouse))
+def load_bronze(spark: SparkSession, folder: str, warehouse: str | None = None, files: str | None = None) -> DataFrame:
+    """Load every delivered file into its bronze table; per-file read/loaded/rejected counts.
+
+    ``files`` names a folder of CSV files; without it, the lines of the
+    folder's ``extract_lines`` table are loaded.
+    """
+    lines = extracts.read_files(spark, files) if files else _lines(spark, folder)
+    return loads.load_bronze(spark, lines, _store(spark, "bronze", warehouse))
 
 
 def csv_bulk_load(spark: SparkSession, folder: str) -> DataFrame:

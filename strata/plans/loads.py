@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def classify_deliveries(store: TableStore, lines: DataFrame, run_id: str | None
     classified = extracts.classify(lines.select("file_name", "line_no", "line"))
     store.full_refresh(classified.where(F.col("target_table").isNotNull()), "staging",
                        "classified_lines", run_id, partition_by=["target_table", "status"])
-    return store.read("staging", "classified_lines")
+    return store.read("staging", "classified_lines", classified.schema)
 
 
 def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore,
@@ -68,8 +69,10 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore,
 
     Bad lines go to the ``quarantine`` layer with file name, line number, text
     and reason.  Returns one row per delivered file: ``file_name``,
-    ``target_table``, ``data_lines``, ``rows_loaded``, ``rows_rejected``.
+    ``target_table``, ``data_lines``, ``rows_loaded``, ``rows_rejected``.  Files
+    that name no table are listed in ``reports.unknown_files``.
     """
+    store.full_refresh(extracts.unknown_files(lines), "reports", "unknown_files", run_id)
     classified = classify_deliveries(store, lines, run_id)
     for table in BRONZE:
         store.full_refresh(extracts.typed_rows(classified, table), "bronze", table, run_id)
@@ -80,29 +83,43 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore,
 
 
 def keep_deliveries(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Add the files that the warehouse doesn't know yet to its kept deliveries; return all of them."""
-    lines = lines.select("file_name", "line_no", "line", "received_at")
+    """Add the files that the warehouse doesn't know yet to its kept deliveries; return all of them.
+
+    ``delivery`` numbers the runs that brought them.
+    """
+    lines = lines.select("file_name", "line_no", "line", "received_at", F.lit(1).alias("delivery"))
     if store.exists("landing", "lines"):
         known = store.read("landing", "lines")
-        lines = known.unionByName(lines.join(known.select("file_name").distinct(), "file_name", "left_anti"))
+        number = (known.agg(F.max("delivery")).first()[0] or 0) + 1
+        new = lines.join(known.select("file_name").distinct(), "file_name", "left_anti")
+        lines = known.unionByName(new.withColumn("delivery", F.lit(number)))
     store.full_refresh(lines, "landing", "lines")
     return store.read("landing", "lines")
 
 
+def _replaced_products(raw: DataFrame, classified: DataFrame, lines: DataFrame) -> DataFrame:
+    """Raw and delivered products, where each id's newest delivery replaces all other rows with it."""
+    delivered = extracts.typed_rows(classified, "crm_prd_info", keep_source=True).join(
+        lines.select("file_name", "delivery").distinct(), "file_name")
+    newest = delivered.where("prd_id IS NOT NULL").groupBy("prd_id").agg(F.max("delivery").alias("delivery"))
+    kept = [raw.join(newest, "prd_id", "left_anti"), delivered.join(newest, ["prd_id", "delivery"], "left_semi"),
+            delivered.where("prd_id IS NULL")]
+    return reduce(DataFrame.unionByName, [rows.select(*raw.columns) for rows in kept])
+
+
 def merge_bronze(store: TableStore, base: Tables, lines: DataFrame) -> Tables:
     """Store the bronze tables: the raw tables of ``base`` joined by the good lines of all deliveries.
 
     Delivered customers, sales, demographics and locations are added.  A
-    delivered product replaces the raw ones with its id.  The categories are
-    those of the newest file that holds a good line, if there is one.
+    delivered product replaces the raw ones with its id and those of earlier
+    deliveries.  The categories are those of the newest file that holds a good
+    line, if there is one.
     """
     classified = classify_deliveries(store, lines)
     store.full_refresh(extracts.quarantine(classified), "quarantine", "extract_lines")
     new = {t: extracts.typed_rows(classified, t) for t in BRONZE}
     merged = {t: base[t].select(*new[t].columns).unionByName(new[t]) for t in BRONZE}
-    replaced = new["crm_prd_info"].where("prd_id IS NOT NULL").select("prd_id").distinct()
-    merged["crm_prd_info"] = base["crm_prd_info"].join(replaced, "prd_id", "left_anti").select(
-        *new["crm_prd_info"].columns).unionByName(new["crm_prd_info"])
+    merged["crm_prd_info"] = _replaced_products(base["crm_prd_info"], classified, lines)
     categories = classified.where((F.col("target_table") == "erp_px_cat_g1v2") & (F.col("status") == extracts.GOOD))
     newest = (categories.select("file_name").distinct().join(lines.where("line_no = 1"), "file_name")
               .orderBy(F.desc("received_at"), F.desc("file_name")).select("file_name").first())

@@ -167,7 +167,11 @@ class SalesAppendLog:
 
     def delivered_rows(self) -> DataFrame:
         """The silver rows that came from delivered files, with ``file_name``."""
-        return self.spark.read.parquet(*[f"{a}/rows" for a in self._attempts()])
+        attempts = self._attempts()
+        if not attempts:
+            return self.store.read("silver", "sales_base").select(
+                F.lit(None).cast("string").alias("file_name"), "*").where(F.lit(False))
+        return self.spark.read.parquet(*[f"{a}/rows" for a in attempts])
 
     def read(self) -> DataFrame:
         """The silver sales table: base rows plus every committed segment."""

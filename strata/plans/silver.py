@@ -16,7 +16,7 @@ from strata.functions.dates import int_to_date, null_after
 from strata.functions.measures import repaired_amount, repaired_price
 from strata.functions.text import (
     COUNTRY_ALIASES, CRM_GENDER_CODES, ERP_GENDER_CODES, MARITAL_CODES, PRODUCT_LINE_CODES,
-    decode, key_category, key_product, normalize_aliases, strip_chars, strip_prefix,
+    decode, fill_default, key_category, key_product, normalize_aliases, strip_chars, strip_prefix,
     trim_spaces)
 from strata.operators.dedup import dedup_latest, drop_null_keys
 from strata.operators.history import derive_end_dates
@@ -65,7 +65,7 @@ def clean_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
         key_category("prd_key").alias("cat_id"),
         key_product("prd_key").alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        fill_default("prd_cost", 0).alias("prd_cost"),
         decode("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
         "prd_start_dt", "prd_end_dt"), load_ts)
 

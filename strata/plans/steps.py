@@ -186,7 +186,7 @@ def enrich_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned customers left-joined to cleaned demographics on the customer key."""
     s = silver.build_silver(read_all_bronze(spark, folder))
     demo = s[DEMOGRAPHICS].select("cid", "bdate", "gen")
-    return enrich_left(s[CUSTOMERS].drop("dwh_create_date"), demo, "cst_key", "cid").drop("cid")
+    return enrich_left(s[CUSTOMERS].drop("dwh_create_date"), "cst_key", (demo, "cid"))
 
 
 def sales_product_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Parsing delivered CSV extracts into typed bronze rows.
 
 A delivery is a set of comma-separated files, one per source table, named
-``<system>/<table>_<delivery>.csv``.  Files arrive either as real files
+``<system>/<table>_<delivery>.csv`` or just ``<system>/<table>.csv``, in any
+letter case.  Files arrive either as real files
 (``read_files``) or as a table of their lines (``file_name``, ``line_no``,
 ``line``), which is how the warehouse receives them from its landing zone.
 
@@ -38,14 +39,17 @@ _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def target_table(file_name: str | Column) -> Column:
-    """Bronze table named by a delivered file: ``crm/cust_info_000101.csv`` is ``crm_cust_info``.
+    """Bronze table named by a delivered file: ``crm/cust_info_000101.csv`` and ``crm/CUST_INFO.csv`` are ``crm_cust_info``.
 
     NULL for a file that names no known table.
     """
-    c = F.col(file_name) if isinstance(file_name, str) else file_name
-    name = F.regexp_extract(c, r"^(crm|erp)/(.+)_[^_/]*$", 1)
-    table = F.concat_ws("_", name, F.regexp_extract(c, r"^(crm|erp)/(.+)_[^_/]*$", 2))
-    return F.when(table.isin(*BRONZE), table)
+    c = F.lower(F.col(file_name) if isinstance(file_name, str) else file_name)
+
+    def named(pattern: str) -> Column:
+        return F.concat_ws("_", F.regexp_extract(c, pattern, 1), F.regexp_extract(c, pattern, 2))
+
+    whole, delivery = named(r"^(crm|erp)/([^/.]+)(?:\.[^/]*)?$"), named(r"^(crm|erp)/(.+)_[^_/]*$")
+    return F.when(whole.isin(*BRONZE), whole).when(delivery.isin(*BRONZE), delivery)
 
 
 def line_text(line: str | Column) -> Column:
@@ -171,6 +175,11 @@ def file_report(classified: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == BAD).alias("rows_rejected")))
 
 
+def unknown_files(lines: DataFrame) -> DataFrame:
+    """(file_name, lines) of the delivered files that name no bronze table."""
+    return lines.where(target_table("file_name").isNull()).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of real CSV files below ``folder``, numbered by position: file_name, line_no, line, received_at.
 

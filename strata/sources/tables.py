@@ -12,6 +12,7 @@ truncate-and-insert full refresh, without its empty-table window.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from strata.sources.schemas import BRONZE
 
@@ -114,11 +115,16 @@ class TableStore:
     def exists(self, layer: str, table: str) -> bool:
         return self.current_path(layer, table) is not None
 
-    def read(self, layer: str, table: str) -> DataFrame:
+    def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The current version of a table.
+
+        A table laid out in folders needs its ``schema`` named if it may be
+        empty, since it has no file to take it from then.
+        """
         path = self.current_path(layer, table)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{table}")
-        return self.spark.read.parquet(path)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def read_all_versions(self, layer: str, table: str) -> DataFrame:
         """The rows of all committed versions together, for tables that grow by one version per change."""

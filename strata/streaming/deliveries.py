@@ -7,15 +7,15 @@ that folder as a stream:
 * ``start_sales_ingest``        cleaned silver sales lines (append, exactly once)
 * ``start_daily_sales``         per-day totals, updated in place
 * ``start_order_totals``        date and amount of every order, for bursts of orders
-* ``start_extract_validation``  per-table counts of good and bad lines
+* ``start_extract_validation``  good and bad lines per delivered file
 
 Each job keeps its progress in a checkpoint folder, so a restart resumes
 after the last committed micro-batch; file sinks and the versioned table
 store make a replayed batch overwrite, never duplicate.  Bad lines go to a
 quarantine sink as they arrive.  No watermark drops late lines: a late file
 still lands in its day.  Aggregation state is bounded by the calendar (one
-entry per day) and by the number of tables, not by files or lines; only the
-order totals keep a row for every order.
+entry per day) and by the number of files, not by lines; only the order totals
+keep a row for every order.
 """
 
 from __future__ import annotations
@@ -52,19 +52,20 @@ def daily_totals(cleaned: DataFrame) -> DataFrame:
         F.sum("sls_quantity").cast("bigint").alias("quantity"))
 
 
-def per_table_counts(lines: DataFrame) -> DataFrame:
-    """Delivered files, good and bad data lines per target table.
-
-    Files are counted by their header lines, so a stream keeps one row of
-    state per table, however many files arrive.
-    """
+def per_file_counts(lines: DataFrame) -> DataFrame:
+    """Good and bad data lines per delivered file of a known table."""
     classified = extracts.classify(lines).where(F.col("target_table").isNotNull())
-    return classified.groupBy("target_table").agg(
-        F.count_if(F.col("status") == extracts.HEADER).alias("files"),
+    return classified.groupBy("target_table", "file_name").agg(
         F.count_if(F.col("status") == extracts.GOOD).alias("good_lines"),
         F.count_if(F.col("status") == extracts.BAD).alias("bad_lines"))
 
 
+def extract_validation(store: TableStore) -> DataFrame:
+    """Delivered files, good and bad data lines per target table, as far as the stream has come."""
+    return store.read("streaming", "validated_files").groupBy("target_table").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("good_lines").alias("good_lines"), F.sum("bad_lines").alias("bad_lines"))
+
+
 def _quarantine_sink(lines: DataFrame, output: str, checkpoint: str,
                      only: str | None = None) -> StreamingQuery:
     bad = extracts.quarantine(extracts.classify(lines))
@@ -130,14 +131,14 @@ def customer_order_bursts(store: TableStore) -> DataFrame:
 
 def start_extract_validation(spark: SparkSession, landing: str, store: TableStore,
                              output: str, checkpoint: str) -> list[StreamingQuery]:
-    """Maintain ``streaming.extract_validation`` (per-table file, good and bad line
-    counts) in ``store``; bad lines go to ``<output>/quarantine`` as they arrive."""
+    """Maintain ``streaming.validated_files`` (good and bad lines of every file) in
+    ``store``; bad lines go to ``<output>/quarantine`` as they arrive."""
     lines = read_deliveries(spark, landing)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        store.full_refresh(batch, "streaming", "extract_validation")
+        store.full_refresh(batch, "streaming", "validated_files")
 
-    counts = (per_table_counts(lines).writeStream.outputMode("complete").foreachBatch(publish)
+    counts = (per_file_counts(lines).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{checkpoint}/validation")
               .trigger(availableNow=True).start())
     return [counts, _quarantine_sink(lines, output, checkpoint)]

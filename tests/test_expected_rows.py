@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from strata.plans import jobs
+from strata.plans import checks, jobs, profiles, silver, steps
 from strata.sources.schemas import BRONZE
 
 D = dt.date
@@ -108,6 +108,42 @@ OTHERS = {
         (None, "France", None, 7, 1, 1, 1), (2022, None, None, 0, 0, 1, 1), (None, None, None, 10, 2, 1, 1),
         (2022, "Germany", " Bikes", None, 2_000_000_000, 1, 1)],
     "approx_monthly_customers": [(D(2021, 3, 1), 2, 1.0), (D(2022, 1, 1), 2, 2.0), (None, 3, 2.0)],
+    "monthly_sales_by_product_line": [
+        (None, "Road", 9, 3, 1, 1, 1), (None, "n/a", 7, 1, 1, 1, 1), (None, None, 10, 2, 1, 1, 0),
+        (D(2021, 3, 1), "Road", 20, 4, 2, 1, 1), (D(2022, 1, 1), "Road", None, 2000000000, 1, 1, 1),
+        (D(2022, 1, 1), None, 0, 0, 1, 1, 0)],
+    "customer_sales_summary": [
+        (1, 1, "Germany", 2, 3, 20, D(2021, 3, 1), D(2022, 1, 1)), (2, 2, "United States", 1, 1, 9, None, None),
+        (3, 3, "France", 1, 1, 7, None, None)],
+    "top_products_by_category": [(" Bikes", 1, 2, "P1", 29), (None, 1, 1, "P2", 7)],
+    "approx_sales_quantiles": [(" Bikes", 3, 10, 10), (None, 3, 7, 10)],
+    "product_version_at_order": [
+        ("SO1", "P1", D(2021, 3, 1), 10, 2, 11, 0, 10), ("SO1", "p1 ", D(2021, 3, 1), 10, 2, 11, 0, 10),
+        ("SO2", "P1", None, 9, 3, None, None, None), ("SO3", "P2", None, 7, 1, None, None, None),
+        ("SO4", "P9", D(2022, 1, 5), 0, 0, None, None, None), ("SO5", None, None, 10, 2, None, None, None),
+        ("SO6", "P1", D(2022, 1, 1), None, 2000000000, 11, 0, None)],
+    "sales_repair_audit": [
+        ("due_date_nulled", 0), ("order_date_nulled", 3), ("price_derived", 2), ("sales_replaced", 4),
+        ("ship_date_nulled", 0)],
+    "sales_invalid_int_dates": [("sls_order_dt", 0, 1), ("sls_order_dt", 20200230, 1), ("sls_order_dt", 2022010, 1)],
+    "key_violations_all": [("crm_cust_info", "1", 2), ("crm_cust_info", None, 2)],
+    "fact_missing_customers": [
+        ("SO4", None, None, D(2022, 1, 5), D(2022, 1, 1), D(2022, 1, 2), 0, 0, 4),
+        ("SO5", None, None, None, None, None, 10, 2, 5)],
+    "fact_missing_products": [
+        ("SO4", None, None, D(2022, 1, 5), D(2022, 1, 1), D(2022, 1, 2), 0, 0, 4),
+        ("SO5", None, None, None, None, None, 10, 2, 5)],
+    "sales_repair_preview": [
+        (-4, 0, 4, 0, 4), (5, 2000000000, 3, None, 3), (7, 1, -7, 7, 7), (8, 2, 5, 10, 5), (9, 3, None, 9, 3),
+        (None, 2, 5, 10, 5)],
+    "cust_gender_values": [(" f ", 1), ("F", 3), ("M", 1), (None, 1)],
+    "loc_country_values": [(" ", 1), (" France ", 1), ("DE", 1), ("usa", 1)],
+    "cust_untrimmed_names": [
+        (1, "CK1", " Ann ", "Lee", "m", " f ", D(2020, 1, 1)), (1, "CK1", "Anna", "Lee ", "S", "M", D(2021, 1, 1))],
+    "prd_untrimmed_names": [(10, "AB-CD-P1", " Bike", 5, "R ", D(2020, 1, 1), D(2019, 1, 1))],
+    "cat_untrimmed_text": [("AB_CD", " Bikes", "Road", "Yes"), ("ZZ_XX", "Gone", "None ", "yes")],
+    "prd_line_values": [("R ", 1), ("X", 1), ("r", 1)],
+    "cat_maintenance_values": [("Yes", 1), ("yes", 1)],
     "orphan_keys_report": [
         ("demographics_customers", "child_orphans", 1), ("demographics_customers", "parent_unused", 1),
         ("locations_customers", "child_orphans", 1), ("locations_customers", "parent_unused", 0),
@@ -116,6 +152,76 @@ OTHERS = {
         ("sales_customers", "child_orphans", 2), ("sales_customers", "parent_unused", 0)],
 }
 
+LOADED = dt.datetime(2025, 1, 1)
+
+# Jobs that apply one rule to a whole table.
+STEPS = {
+    "audit_stamp": [("AB_CD", " Bikes", "Road", "Yes", LOADED), ("ZZ_XX", "Gone", "None ", "yes", LOADED)],
+    "coded_value_domain": [
+        ("cst_gndr", " f ", 1), ("cst_gndr", "F", 3), ("cst_gndr", "M", 1), ("cst_gndr", None, 1),
+        ("cst_marital_status", "Married", 1), ("cst_marital_status", "S", 4), ("cst_marital_status", "m", 1)],
+    "convert_int_dates": [
+        ("SO1", D(2021, 3, 1), D(2021, 3, 2), D(2021, 3, 3)), ("SO1", D(2021, 3, 1), D(2021, 3, 2), D(2021, 3, 3)),
+        ("SO2", None, D(2020, 3, 1), D(2020, 3, 2)), ("SO3", None, D(2020, 1, 1), D(2020, 1, 2)),
+        ("SO4", D(2022, 1, 5), D(2022, 1, 1), D(2022, 1, 2)), ("SO5", None, None, None),
+        ("SO6", D(2022, 1, 1), D(2022, 1, 2), D(2022, 1, 3))],
+    "current_product_rows": [
+        (11, "AB_CD", "P1", "Bike", 0, "Road", D(2021, 1, 1), None, LOADED),
+        (12, "ZZ_ZZ", "P2", "Cap", -1, "n/a", D(2020, 1, 1), None, LOADED)],
+    "decode_codes": [
+        (1, "S", "Single", "M", "Male"), (1, "m", "Married", " f ", "Female"), (2, "Married", "n/a", None, "n/a"),
+        (3, "S", "Single", "F", "Female"), (None, "S", "Single", "F", "Female"),
+        (None, "S", "Single", "F", "Female")],
+    "drop_null_key_rows": [
+        (1, "CK1", " Ann ", "Lee", "m", " f ", D(2020, 1, 1)), (1, "CK1", "Anna", "Lee ", "S", "M", D(2021, 1, 1)),
+        (2, "CK2", "Bo", "\tX", "Married", None, D(2020, 5, 5)), (3, "CK3", "Cy", "Z", "S", "F", None)],
+    "enrich_customers": [
+        (1, "CK1", "Anna", "Lee", "Single", "Male", D(2021, 1, 1), D(1980, 1, 1), "Female"),
+        (2, "CK2", "Bo", "\tX", "n/a", "n/a", D(2020, 5, 5), None, "Male"),
+        (3, "CK3", "Cy", "Z", "Single", "Female", None, None, None)],
+    "fill_default_cost": [(10, 5, 5), (11, None, 0), (12, -1, -1)],
+    "full_refresh": [("AB_CD", " Bikes", "Road", "Yes"), ("ZZ_XX", "Gone", "None ", "yes")],
+    "newest_customer_rows": [
+        (1, "CK1", "Anna", "Lee ", "S", "M", D(2021, 1, 1)), (2, "CK2", "Bo", "\tX", "Married", None, D(2020, 5, 5)),
+        (3, "CK3", "Cy", "Z", "S", "F", None)],
+    "normalize_countries": [
+        ("C-K-7", " ", "n/a"), ("CK-1", "DE", "Germany"), ("CK-2", "usa", "United States"),
+        ("CK-3", " France ", "France")],
+    "null_future_dates": [
+        ("CK2", D(2030, 1, 1), None), ("NASCK1", D(1980, 1, 1), D(1980, 1, 1)),
+        ("nasCK7", D(1900, 1, 1), D(1900, 1, 1))],
+    "numbered_customers": [
+        (1, 1, "CK1", "Anna", "Lee", "Single", "Male", D(2021, 1, 1)),
+        (2, 2, "CK2", "Bo", "\tX", "n/a", "n/a", D(2020, 5, 5)), (3, 3, "CK3", "Cy", "Z", "Single", "Female", None)],
+    "ordered_countries": [(" ", 1), (" France ", 1), ("DE", 1), ("usa", 1)],
+    "product_end_dates": [
+        (10, "AB-CD-P1", " Bike", 5, "R ", D(2020, 1, 1), D(2020, 12, 31)),
+        (11, "AB-CD-P1", "Bike", None, "r", D(2021, 1, 1), None),
+        (12, "ZZ-ZZ-P2", "Cap", -1, "X", D(2020, 1, 1), None)],
+    "project_rename": [
+        (1, "CK1", "Anna", "Lee", "Single", D(2021, 1, 1)), (2, "CK2", "Bo", "\tX", "n/a", D(2020, 5, 5)),
+        (3, "CK3", "Cy", "Z", "Single", None)],
+    "publish_view": [("AB_CD", " Bikes", "Road", "Yes", LOADED), ("ZZ_XX", "Gone", "None ", "yes", LOADED)],
+    "repair_amount": [
+        ("SO1", 10, 2, 5, 10), ("SO1", None, 2, 5, 10), ("SO2", 9, 3, None, 9), ("SO3", 7, 1, -7, 7),
+        ("SO4", -4, 0, 4, 0), ("SO5", 8, 2, 5, 10), ("SO6", 5, 2000000000, 3, None)],
+    "repair_price": [
+        ("SO1", 10, 2, 5, 5), ("SO1", None, 2, 5, 5), ("SO2", 9, 3, None, 3), ("SO3", 7, 1, -7, 7),
+        ("SO4", -4, 0, 4, 4), ("SO5", 8, 2, 5, 5), ("SO6", 5, 2000000000, 3, 3)],
+    "sales_product_keys": [
+        ("SO1", "P1", 2), ("SO1", "p1 ", 2), ("SO2", "P1", 2), ("SO3", "P2", 1), ("SO4", "P9", None),
+        ("SO5", None, None), ("SO6", "P1", 2)],
+    "source_precedence": [(1, "Male", "Female", "Male"), (2, "n/a", "Male", "Male"), (3, "Female", None, "Female")],
+    "split_composite_key": [
+        (10, "AB-CD-P1", "AB_CD", "P1"), (11, "AB-CD-P1", "AB_CD", "P1"), (12, "ZZ-ZZ-P2", "ZZ_ZZ", "P2")],
+    "strip_key_prefix": [("CK2", "CK2"), ("NASCK1", "CK1"), ("nasCK7", "CK7")],
+    "strip_key_separator": [("C-K-7", "CK7"), ("CK-1", "CK1"), ("CK-2", "CK2"), ("CK-3", "CK3")],
+    "trim_text": [
+        (1, "Ann", "Lee"), (1, "Anna", "Lee"), (2, "Bo", "\tX"), (3, "Cy", "Z"), (None, "No", "Id"),
+        (None, "No", "Id")],
+    "untrimmed_customer_names": [(1, " Ann ", "Lee")],
+}
+
 
 def _sorted(rows):
     return sorted((tuple(r) for r in rows), key=repr)
@@ -135,6 +241,30 @@ def test_rows(spark, folder, name):
     assert _sorted(found) == _sorted(OTHERS[name])
 
 
+@pytest.mark.parametrize("name", sorted(STEPS))
+def test_steps(spark, folder, name):
+    found = [tuple(r) for r in getattr(steps, name)(spark, folder).collect()]
+    if name == "ordered_countries":
+        assert found == STEPS[name]
+    assert _sorted(found) == _sorted(STEPS[name])
+
+
+def test_repeated_rows_of_another_system_multiply_a_customer(spark):
+    tables = {t: spark.createDataFrame(rows, BRONZE[t]) for t, rows in TABLES.items()}
+    tables["erp_loc_a101"] = tables["erp_loc_a101"].union(spark.createDataFrame([("CK2", "FR")], "cid string, cntry string"))
+    tables["erp_px_cat_g1v2"] = tables["erp_px_cat_g1v2"].union(tables["erp_px_cat_g1v2"])
+    cleaned = silver.build_silver(tables)
+    assert _sorted(checks.customer_join_fanout(cleaned, {}).collect()) == [(2, 2)]
+    assert _sorted(checks.product_join_fanout(cleaned, {}).collect()) == [("P1", 2)]
+
+
+def test_raw_keys_that_collapse_are_reported(spark):
+    tables = {t: spark.createDataFrame(rows, BRONZE[t]) for t, rows in TABLES.items()}
+    tables["erp_loc_a101"] = tables["erp_loc_a101"].union(spark.createDataFrame([("C-K1", "FR")], "cid string, cntry string"))
+    found = profiles.key_normalization_collisions(tables).collect()
+    assert [tuple(r) for r in found] == [("erp_loc_a101", "CK1", 2, 2)]
+
+
 def test_fact_sales(spark, folder):
     found = [(r.order_number, r.product_key, r.customer_key, r.sales_amount)
              for r in jobs.fact_sales(spark, folder).collect()]

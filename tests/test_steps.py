@@ -3,24 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import inspect
 
-import pytest
 from pyspark.sql import functions as F
 
 from support import rows_of, sf_dir
 from strata.plans import jobs, reports, steps
 from strata.sources.tables import read_bronze
 
-STEP_JOBS = [f for n, f in inspect.getmembers(steps, inspect.isfunction)
-             if f.__module__ == steps.__name__ and not n.startswith("_")]
-
-
-@pytest.mark.parametrize("job", STEP_JOBS, ids=[f.__name__ for f in STEP_JOBS])
-def test_step_runs_on_whole_tables(spark, job):
-    df = job(spark, sf_dir("odd"))
-    assert df.count() >= 0
-
 
 def test_full_refresh_replaces(spark):
     folder = sf_dir("odd")

@@ -71,5 +71,5 @@ def test_daily_totals_and_validation(spark):
     assert daily == {dt.date(2024, 12, 1): (2, 20, 4), dt.date(2024, 11, 30): (1, 9, 3),
                      None: (1, 9, 3)}
     counts = {r.target_table: (r.files, r.good_lines, r.bad_lines)
-              for r in store.read("streaming", "extract_validation").collect()}
+              for r in deliveries.extract_validation(store).collect()}
     assert counts == {"crm_sales_details": (2, 4, 1), "erp_loc_a101": (1, 1, 1)}
