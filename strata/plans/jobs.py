@@ -10,8 +10,11 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import checks, customers, gold, loads, merges, profiles, reports, silver, trends
+from strata.operators.dependencies import dependencies
+from strata.operators.profile import union_all
+from strata.plans import checks, customers, gold, loads, merges, profiles, purchases, reports, silver, trends
 from strata.session import run_root
 from strata.sources import extracts
 from strata.sources.tables import EXTRACT_LINES_SCHEMA, TableStore, read_all_bronze, read_bronze, read_table
@@ -174,6 +177,12 @@ def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.approx_distinct_profile(read_all_bronze(spark, folder))
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of each raw table determine others, and in how many rows they don't."""
+    return union_all([dependencies(df).select(F.lit(table).alias("table_name"), "*")
+                      for table, df in read_all_bronze(spark, folder).items()])
+
+
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Raw string values wider than their declared column width."""
     return profiles.conform_schema(read_all_bronze(spark, folder))
@@ -447,6 +456,16 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return customers.bought_together(silver_sales(spark, folder))
 
 
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Two or three products that many customers buy one after the other."""
+    return purchases.purchase_sequences(silver_sales(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products per customer that they are likeliest to buy next."""
+    return purchases.product_recommendations(silver_sales(spark, folder), dt.date(2024, 9, 1), HISTORY_END)
+
+
 def repurchase_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each customer is to buy in the next three months."""
     return customers.repurchase_scores(silver_sales(spark, folder))
