@@ -36,7 +36,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, re
     filling = everything.orderBy(F.col("most") / F.col("weight"), "rank")
     full_before = F.coalesce(F.sum("most").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     weight_left = F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    level = (F.floor(F.col("all_words") * budget) - full_before) / weight_left
+    level = (F.col("all_words") * budget - full_before) / weight_left
     levelled = weighted.withColumn("level", level).withColumn(
         "level", F.min(F.when(F.col("level") < F.col("most") / F.col("weight"), F.struct(
             F.col("most") / F.col("weight"), "rank", "level"))).over(everything)["level"])

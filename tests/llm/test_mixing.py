@@ -9,7 +9,7 @@ from strata.llm import mixing
 
 def targets_by_steps(sizes, weights, budget, repeats):
     """Share by weight, cut off what is above, share the rest again."""
-    left, open_sources, out = float(int(sum(sizes.values()) * budget)), dict(sizes), {}
+    left, open_sources, out = sum(sizes.values()) * budget, dict(sizes), {}
     names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
     while open_sources:
