@@ -56,6 +56,22 @@ def derive_end_dates(df: DataFrame, key: str, start: str, end: str,
     return out.select(*df.columns)
 
 
+def versions_of_states(states: DataFrame, key: str, day: str, attributes: Sequence[str],
+                       start: str = "start_date", end: str = "end_date") -> DataFrame:
+    """Turn dated states into versions: (key, attributes, start, end), one per run of equal attributes.
+
+    ``states`` holds at most one row per key and day, so a key's window is
+    bounded by the calendar.  A NULL day comes before all others.  A version
+    ends the day before the next one starts; the last one has a NULL end.
+    """
+    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_first(day))
+    state = F.struct(*attributes)
+    changed = states.withColumn("__before", F.lag(state).over(in_order)).where(
+        F.col("__before").isNull() | (F.col("__before") != state))
+    return changed.select(key, *attributes, F.col(day).alias(start),
+                          F.date_sub(F.lead(day).over(in_order), 1).alias(end))
+
+
 def current_rows(df: DataFrame, end: str) -> DataFrame:
     """Versions still valid: those whose end date is NULL."""
     return df.where(F.col(end).isNull())

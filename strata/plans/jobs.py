@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dependencies import dependencies
 from strata.operators.profile import union_all
-from strata.plans import checks, customers, gold, loads, merges, profiles, purchases, reports, silver, trends
+from strata.plans import checks, customers, gold, loads, merges, profiles, purchases, reports, silver, stock, trends
 from strata.session import run_root
 from strata.sources import extracts
 from strata.sources.tables import EXTRACT_LINES_SCHEMA, TableStore, read_all_bronze, read_bronze, read_table
@@ -419,6 +419,19 @@ def customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return merges.customer_changes(silver_customers(spark, folder), customer_upsert(spark, folder))
 
 
+def customer_keys_kept(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Customer dimension after the delivered files, in which known customers keep their surrogate keys."""
+    delivered = merges.delivered_rows(_lines(spark, folder), "crm_cust_info")
+    return merges.customers_with_kept_keys(spark, read_bronze(spark, folder, "crm_cust_info"), delivered,
+                                           _store(spark, "customer-keys", warehouse))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of each customer, raw and delivered, with its period of validity."""
+    return merges.customer_history(read_bronze(spark, folder, "crm_cust_info"),
+                                   merges.delivered_rows(_lines(spark, folder), "crm_cust_info"))
+
+
 # ------------------------------------------------- product history and customers
 
 def dim_products_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,3 +482,9 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def repurchase_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each customer is to buy in the next three months."""
     return customers.repurchase_scores(silver_sales(spark, folder))
+
+
+def stock_cover_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Days each product's stock will last at the rate of sales of the last 90 days."""
+    return stock.stock_cover(read_table(spark, folder, "stock_levels"), silver_sales(spark, folder),
+                             HISTORY_END - dt.timedelta(1))

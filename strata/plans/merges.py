@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import key_category, key_product
+from strata.operators.history import versions_of_states
 from strata.operators.joins import broadcast_if_bounded
+from strata.operators.keys import surrogate_key
 from strata.plans import silver
 from strata.plans.silver import LOAD_TS
 from strata.sources import extracts
@@ -67,6 +69,51 @@ def customer_upsert(spark: SparkSession, bronze_customers: DataFrame, delivered:
     return store.read("silver", "crm_cust_info")
 
 
+def add_customer_keys(customers: DataFrame, store: TableStore) -> DataFrame:
+    """Give every customer without a stored surrogate key the next free one; all (cst_id, customer_key).
+
+    New customers are numbered by ascending id after the highest key given so
+    far.  Each call that meets new customers adds one version that holds only
+    them, so a key once given is never written again.
+    """
+    ids = customers.select("cst_id")
+    highest = 0
+    if store.exists("gold", "customer_keys"):
+        given = store.read_all_versions("gold", "customer_keys")
+        highest = given.agg(F.max("customer_key")).first()[0] or 0
+        ids = ids.join(given, "cst_id", "left_anti").checkpoint()
+        if ids.isEmpty():
+            return given
+    store.full_refresh(surrogate_key(ids, "customer_key", ["cst_id"]).select(
+        "cst_id", (F.col("customer_key") + highest).alias("customer_key")), "gold", "customer_keys")
+    return store.read_all_versions("gold", "customer_keys")
+
+
+def customers_with_kept_keys(spark: SparkSession, bronze_customers: DataFrame, delivered: DataFrame,
+                             store: TableStore) -> DataFrame:
+    """The customer dimension after a delivery; customers known before it keep their surrogate keys."""
+    known = (store.read("silver", "crm_cust_info") if store.exists("silver", "crm_cust_info")
+             else silver.clean_customers(bronze_customers))
+    add_customer_keys(known, store)
+    merged = customer_upsert(spark, bronze_customers, delivered, store)
+    return add_customer_keys(merged, store).join(merged, "cst_id").select(
+        "customer_key", F.col("cst_id").alias("customer_id"), *_customer_columns(), F.col("cst_create_date").alias("create_date"))
+
+
+def _customer_columns() -> list[Column]:
+    return [F.col(c).alias(name) for c, name in (
+        ("cst_key", "customer_number"), ("cst_firstname", "first_name"), ("cst_lastname", "last_name"),
+        ("cst_marital_status", "maritial_status"), ("cst_gndr", "gender"))]
+
+
+def customer_history(bronze_customers: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Every state a customer has had, with the days from which and until which it was valid."""
+    states = silver.customer_states(bronze_customers.unionByName(delivered))
+    versions = versions_of_states(states, "cst_id", "cst_create_date",
+                                  ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"])
+    return versions.select(F.col("cst_id").alias("customer_id"), *_customer_columns(), "start_date", "end_date")
+
+
 def product_history_merge(spark: SparkSession, bronze_products: DataFrame,
                           delivered: DataFrame, store: TableStore,
                           load_ts: dt.datetime = LOAD_TS) -> DataFrame:

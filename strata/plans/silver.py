@@ -35,21 +35,31 @@ def stamp(df: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
     return df.withColumn("dwh_create_date", F.lit(text).cast("timestamp_ntz"))
 
 
-def clean_customers(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
-    """Newest row per non-NULL ``cst_id``; names trimmed; marital status and gender decoded.
-
-    Ties on the creation date go to the row smallest in key, names and codes.
-    """
+def _newest_customers(raw: DataFrame, keys: list[str]) -> DataFrame:
+    """One cleaned row per ``keys``; see ``clean_customers``."""
     latest = dedup_latest(
-        drop_null_keys(raw, ["cst_id"]), ["cst_id"], "cst_create_date",
+        drop_null_keys(raw, ["cst_id"]), keys, "cst_create_date",
         ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"])
-    return stamp(latest.select(
+    return latest.select(
         "cst_id", "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
         trim_spaces("cst_lastname").alias("cst_lastname"),
         decode("cst_marital_status", MARITAL_CODES).alias("cst_marital_status"),
         decode("cst_gndr", CRM_GENDER_CODES).alias("cst_gndr"),
-        "cst_create_date"), load_ts)
+        "cst_create_date")
+
+
+def clean_customers(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
+    """Newest row per non-NULL ``cst_id``; names trimmed; marital status and gender decoded.
+
+    Ties on the creation date go to the row smallest in key, names and codes.
+    """
+    return stamp(_newest_customers(raw, ["cst_id"]), load_ts)
+
+
+def customer_states(raw: DataFrame) -> DataFrame:
+    """The cleaned state of every customer on each of its creation dates, a missing date being one of them."""
+    return _newest_customers(raw, ["cst_id", "cst_create_date"])
 
 
 def clean_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
