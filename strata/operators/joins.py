@@ -3,8 +3,8 @@
 No join here forces a broadcast of data whose size grows with the input.
 Spark's planner and AQE pick broadcast (when a side is measured below the
 threshold) or a shuffle join, and AQE splits skewed partitions of the
-preserved side.  ``broadcast_if_bounded`` adds an explicit hint only after a
-row count that stops early has proven the side small.
+preserved side.  ``broadcast_if_bounded`` adds an explicit hint only after the
+side's rows and bytes, counted up to a limit, have proven it small.
 """
 
 from __future__ import annotations
@@ -13,24 +13,43 @@ import math
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.text import join_key
 
 
-# Largest lookup (in rows) that is broadcast to every task instead of shuffled.
-# Lookups are projected to a key and one or two columns before the check, so
-# this bounds the broadcast to a few tens of megabytes.
+# Largest lookup that is broadcast to every task instead of shuffled.
 BROADCAST_MAX_ROWS = 500_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows, else return it as is.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap whatever the
-    size.  Beyond the bound the join stays a shuffle join, whose skewed
-    partitions AQE splits.
+BROADCAST_MAX_BYTES = 64 << 20
+
+
+def _width(value: Column, kind: T.DataType) -> Column:
+    """Bytes that a value takes in memory, about."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value) + 8
+    elif isinstance(kind, T.StructType):
+        size = sum((_width(value[f.name], f.dataType) for f in kind.fields), F.lit(8))
+    elif isinstance(kind, T.ArrayType):
+        size = F.aggregate(value, F.lit(8).cast("bigint"), lambda total, item: total + _width(item, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        size = _width(F.map_keys(value), T.ArrayType(kind.keyType)) + _width(
+            F.map_values(value), T.ArrayType(kind.valueType))
+    else:
+        return F.lit(8).cast("bigint")
+    return F.coalesce(size, F.lit(8)).cast("bigint")
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *,
+                         max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows and ``max_bytes`` bytes, else return it as is.
+
+    The check looks at no more than ``max_rows + 1`` rows and moves only their
+    sizes, so it is cheap whatever the table's size.  Beyond either bound the join stays a
+    shuffle join, whose skewed partitions AQE splits.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    size = sum((_width(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(0))
+    found = df.select(size.alias("size")).limit(max_rows + 1).agg(F.count("*").alias("n"), F.sum("size").alias("size")).first()
+    return F.broadcast(df) if found["n"] <= max_rows and (found["size"] or 0) <= max_bytes else df
 
 
 def enrich_left(df: DataFrame, key: str | Column, *lookups: tuple[DataFrame, str], string_key: bool = True) -> DataFrame:

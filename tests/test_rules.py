@@ -219,3 +219,12 @@ def test_load_stamp_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.datetime(2025, 1, 1, 0, 0, 0)
+
+
+def test_few_wide_rows_are_not_broadcast(spark):
+    from strata.operators.joins import broadcast_if_bounded
+    wide = spark.range(40).selectExpr("id", "array(named_struct('text', repeat('x', 1000)), NULL) AS texts", "map(id, 'é') AS m")
+    assert broadcast_if_bounded(wide, max_bytes=30_000) is wide
+    assert broadcast_if_bounded(wide, 39) is wide
+    assert broadcast_if_bounded(wide, 40, max_bytes=60_000) is not wide
+    assert broadcast_if_bounded(wide.limit(0), 0, max_bytes=0) is not wide
