@@ -9,7 +9,7 @@ built-in DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from strata.llm.storage import discard, materialise
 from strata.operators.joins import broadcast_if_bounded
@@ -68,28 +68,34 @@ def find_phrases(docs: DataFrame, index: DataFrame, anchors: DataFrame, slack: i
 
     ``slack`` also reports, with ``exact`` false, places where a phrase's two
     rarest terms stand up to that many words closer or further apart than in
-    the phrase.
+    the phrase.  Places travel with a phrase's hash and length; its words join
+    them only for the comparison.  Repeated documents report their places again.
     """
+    named = anchors.select("*", F.xxhash64("phrase").alias("phrase_id"), F.size(F.split("phrase", " ")).alias("length"))
+
     def starts(which: str) -> DataFrame:
-        chosen = anchors.select("phrase", F.col(f"{which}.term_id").alias("term_id"),
-                                F.col(f"{which}.offset").alias("offset"))
+        chosen = named.select("phrase_id", "length", F.col(f"{which}.term_id").alias("term_id"),
+                              F.col(f"{which}.offset").alias("offset"))
         return index.join(broadcast_if_bounded(chosen), "term_id").select(
-            *_DOC, (F.col("position") - F.col("offset")).alias("start"), "phrase")
+            *_DOC, (F.col("position") - F.col("offset")).alias("start"), "phrase_id", "length")
 
     others = starts("second")
     if slack:
         others = others.withColumn("start", F.explode(F.sequence(F.col("start") - slack, F.col("start") + slack)))
-    places = starts("first").join(others, [*_DOC, "start", "phrase"], "left_semi").distinct()
-    by_doc = materialise(places.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "phrase")).alias("places")),
-                         "phrase-places")
+    places = starts("first").join(others, [*_DOC, "start", "phrase_id", "length"], "left_semi").distinct()
+    by_doc = materialise(places.groupBy(*_DOC).agg(
+        F.collect_list(F.struct("start", "phrase_id", "length")).alias("places")), "phrase-places")
+    near = broadcast_if_bounded(by_doc)
+    if near is by_doc:  # too large: leave out the texts without places before the rest is shuffled
+        docs = docs.join(broadcast_if_bounded(by_doc.select(*_DOC)), _DOC, "left_semi")
     words = F.transform(F.split("text", _GAPS), lower_ascii)
-    found = F.transform("places", lambda p: F.struct(
-        p["start"].alias("start"), p["phrase"].alias("phrase"),
-        (F.array_join(F.slice("words", F.greatest(p["start"], F.lit(0)) + 1, F.size(F.split(p["phrase"], " "))), " ")
-         == p["phrase"]).alias("exact")))
-    checked = (docs.join(broadcast_if_bounded(by_doc), _DOC).dropDuplicates(_DOC)
-               .select(*_DOC, "places", words.alias("words")).select(*_DOC, F.inline(found)))
-    return checked if slack else checked.where("exact")
+    passages = F.transform("places", lambda p: F.struct(
+        p["start"].alias("start"), p["phrase_id"].alias("phrase_id"),
+        F.array_join(F.slice("words", F.greatest(p["start"], F.lit(0)) + 1, p["length"]), " ").alias("passage")))
+    found = (docs.join(near, _DOC).select(*_DOC, "places", words.alias("words")).select(*_DOC, F.inline(passages))
+             .join(broadcast_if_bounded(named.select("phrase_id", "phrase")), "phrase_id")
+             .select(*_DOC, "start", "phrase", (F.col("passage") == F.col("phrase")).alias("exact")))
+    return found if slack else found.where("exact")
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
@@ -106,7 +112,7 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     by_item = materialise(test_phrases(items, item_key, item_text, window), "test-phrases")
     phrases = by_item.select("phrase").distinct()
     terms = materialise(phrases.select(F.explode(F.split("phrase", " ")).alias("term")).distinct().withColumn(
-        "term_id", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("term"))), "test-terms")
+        "term_id", F.xxhash64("term")), "test-terms")
     index = build_index(named, terms)
     matches = materialise(find_phrases(named, index, _anchors(phrases, terms, index)), "phrase-matches")
     discard(index)
