@@ -1,11 +1,12 @@
 """Main text of web pages: element roles, then differencing against the page with the nearest URL.
 
 A scan of the markup cuts a page into text blocks and drops those in elements
-that are never an article (menus, forms, adverts, comments, ...).  Pages that
-mark their article are settled by that.  On all others, the lines that a page
-shares, in the same order, with its nearest neighbour by URL path on the same
-host belong to the site's template and are deleted.  Copies of the page, such as
-its print version, are passed over as neighbours.
+that are never an article (menus, forms, adverts, comments, ...).  Then every
+page is aligned, line by line, with the nearest pages by URL path on the same
+host.  Lines that all of them share, in the same order, belong to the site's
+template and are deleted: two pages must agree, or three to six where the
+markup names the article, so a paragraph that a neighbour quotes stays.  Copies of the page,
+such as its print version, are passed over as neighbours.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from strata.llm.ordering import running_totals
 from strata.llm.storage import materialise
+from strata.operators.joins import broadcast_if_bounded
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
@@ -32,15 +34,15 @@ _BLOCKS = set("address article aside blockquote body caption center dd details d
               "summary table tbody td tfoot th thead tr ul".split())
 _CONTENT = {"article", "main"}
 _FURNITURE = set("head nav footer aside form menu button dialog".split()) | _RAW
-# Outside articles, words in class, id and role attributes that mark furniture; the second set matches as the
-# beginning of a word.
-_HINTS = set("ad ads banner menu nav navbar navigation footer sidebar share sharing social related popup modal "
-             "overlay newsletter subscribe signup login search pagination pager toolbar widget notice alert".split())
-_HINT_STARTS = ("advert", "breadcrumb", "comment", "consent", "cookie", "disqus", "gdpr", "promo", "sponsor")
-# Inside articles, ids and parts of names tell the topic (id="related-work"), so only whole classes and roles count.
-_ARTICLE_HINTS = _HINTS - {"notice", "alert"} | set(
-    "advert adverts advertisement adsbygoogle sponsored promo breadcrumb breadcrumbs comment comments comments-area "
-    "comment-list comment-respond related-posts share-buttons social-share cookie-notice cookie-banner".split())
+# Words of class, id and role names that mark furniture, and words that only say where or how it is laid out.  A name
+# counts if it holds nothing else: "user-comments" is furniture, "search-results-explained" and "related-work" are topics.
+_HINTS = set("ad ads adsbygoogle advert advertisement alert banner breadcrumb comment consent cookie dialog disqus footer "
+             "gdpr login menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo related "
+             "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+_LAYOUT = set("area bar block body bottom box button container content form global group header icon inline inner item "
+              "left link list main mobile outer page panel post primary reader respond right row secondary section site "
+              "slot thread top unit user wrap wrapper".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Classes of an article's element on pages without <article>.
 _POSTS = set("post hentry h-entry entry article post-content entry-content article-content article-body".split())
 _NAMED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -53,20 +55,23 @@ def _classes(attributes: str) -> set[str]:
             for name in value.strip("\"'").lower().split()}
 
 
+def _names_furniture(name: str) -> bool:
+    words = [w if w in _HINTS or w in _LAYOUT else w.removesuffix("s") for w in re.findall(r"[^\W\d_]+", name)]
+    return not _HINTS.isdisjoint(words) and all(w in _HINTS or w in _LAYOUT for w in words)
+
+
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in _FURNITURE or name == "header" and not in_article:
         return True
     if not attributes or name in ("html", "body"):
         return False
-    classes = _classes(attributes)
     if name in _CONTENT:  # a reader's comment may be an article of its own
-        return not classes.isdisjoint(("comment", "comments"))
+        return not _classes(attributes).isdisjoint(("comment", "comments"))
     if _HIDDEN.search(attributes):
         return True
-    if in_article or not classes.isdisjoint(_POSTS):
-        return not classes.isdisjoint(_ARTICLE_HINTS)
-    words = re.findall(r"[a-z]+", " ".join(value for _, value in _NAMED.findall(attributes)).lower())
-    return any(w in _HINTS or w.startswith(_HINT_STARTS) for w in words)
+    return any(_names_furniture(word) for kind, value in _NAMED.findall(attributes)
+               if kind.lower() != "id" or name not in _HEADINGS  # a heading's id names its topic
+               for word in value.strip("\"'").lower().split())
 
 
 def page_blocks(html: str) -> tuple[list[str], bool]:
@@ -144,23 +149,25 @@ def common_lines(first: list[str], second: list[str]) -> set[int]:
     return found
 
 
-def _template(lines: list[str], neighbour: list[str], most_shared: float = 0.5) -> set[int] | None:
-    """Positions of the lines shared with the neighbour; None if the pages are copies of each other.
+def _size(lines: list) -> int:
+    return sum(line["size"] for line in lines)
+
+
+def _is_copy(first: list[dict], second: list[dict], least_own: float = 0.05) -> bool:
+    """Whether one page has less than ``least_own`` of its text for itself, as print versions of an article do.
 
-    Pages that share more than ``most_shared`` of the shorter one's text are taken to show the same article.
+    Pages are lists of lines with their ``hash`` and ``size``.  Shared lines don't count, however many there are.
     """
-    shared = common_lines(lines, neighbour)
-    size = sum(len(lines[i]) for i in shared)
-    return None if size > most_shared * min(sum(map(len, lines)), sum(map(len, neighbour))) else shared
+    ours, theirs = ([line["hash"] for line in page] for page in (first, second))
+    shared = sum(first[i]["size"] for i in common_lines(ours, theirs))
+    return any(_size(page) - shared <= least_own * _size(page) for page in (first, second))
 
 
-def without_template(lines: list[str], *neighbours: list[str]) -> list[str]:
-    """Delete the lines shared with the first neighbour that is not a copy of the page."""
-    for neighbour in neighbours:
-        shared = _template(lines, neighbour)
-        if shared is not None:
-            return [line for i, line in enumerate(lines) if i not in shared]
-    return lines
+def template_lines(lines: list[int], neighbours: list[list[int]]) -> list[int]:
+    """Positions of the lines that stand, in the same order, on every one of the neighbours."""
+    if not neighbours:
+        return []
+    return sorted(set.intersection(*(common_lines(lines, other) for other in neighbours)))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +175,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [page_blocks(html.as_py() or "") for html in batch.column(2)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array([b for b, _ in found], pa.list_(pa.string())),
-             pa.array([s for _, s in found], pa.bool_())], names=["key", "url", "lines", "settled"])
+             pa.array([s for _, s in found], pa.bool_())], names=["key", "url", "lines", "marked"])
 
 
 def _same_start(first: str, second: str) -> int:
@@ -178,22 +185,61 @@ def _same_start(first: str, second: str) -> int:
 def _mark_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the last column, the lines of the page before, by 0 if the page is a copy of it and 1 if not."""
     for batch in batches:
-        lines, previous = batch.column(4), batch.column(6)
-        changes = [int(p is None or _template(own, p) is not None)
-                   for own, p in zip(lines.to_pylist(), previous.to_pylist())]
+        changes = [int(before is None or not _is_copy(own, before))
+                   for own, before in zip(batch.column("lines").to_pylist(), batch.columns[-1].to_pylist())]
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(changes, pa.int32())],
                                          names=[*batch.schema.names[:-1], "change"])
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, shared): the positions of a page's template lines, for pages that have any."""
     for batch in batches:
-        kept = []
-        for path, lines, *near in zip(*(batch.column(i).to_pylist() for i in range(2, 8))):
-            pages = sorted((-_same_start(path, p), i, text) for i, (p, text) in enumerate(zip(near[::2], near[1::2]))
-                           if p is not None)
-            kept.append(without_template(lines, *[text for *_, text in pages]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(kept, pa.list_(pa.string()))],
-                                         names=["key", "url", "lines"])
+        rows, found = [], []
+        for page in batch.to_pylist():
+            near = sorted(page["near"] or [], key=lambda n: (-_same_start(page["path"], n["path"]), n["steps"], n["side"]))
+            if page["marked"] and len(near) < 3:
+                continue
+            shared = template_lines([line["hash"] for line in page["lines"]],
+                                    [n["hashes"] for n in near[:6 if page["marked"] else 2]])
+            if shared:
+                rows.append(page["row"])
+                found.append(shared)
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(found, pa.list_(pa.int32()))],
+                                         names=["row", "shared"])
+
+
+def _template_of(scanned: DataFrame, run_pages: int) -> DataFrame:
+    """(row, shared) for every page that shares lines with its nearest pages by URL path on the same host."""
+    host, path = (F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)([^?#]*)", part), F.lit(""))
+                  for part in (1, 2))
+    hashed = F.transform("lines", lambda line: F.struct(F.hash(line).alias("hash"), F.length(line).alias("size")))
+    slim = scanned.where(F.size("lines") > 0).select(
+        "row", "marked", F.concat_ws(" ", F.lower(host), "marked").alias("site"), path.alias("path"), hashed.alias("lines"),
+        F.lit(1).alias("one"))
+    # Pages that name their article meet only each other: the others' lines include menus that theirs lack.  Pages are
+    # compared inside runs of a site's pages in path order; a run also receives the page before it.
+    own, next_page = (F.floor((F.col("before") + step) / run_pages) for step in (0, 1))
+    ordered = running_totals(slim, ["site"], ["path", "row"], "one").withColumn(
+        "run", F.explode(F.array_distinct(F.array(own, next_page))))
+    columns = ["row", "marked", "site", "path", "lines", "before"]
+    compared = ordered.select(*columns, F.lag("lines").over(Window.partitionBy("site", "run").orderBy("before")).alias(
+        "previous"), (F.col("run") == own).alias("own")).where("own").select(*columns, "previous")
+    line = "array<struct<hash: int, size: int>>"
+    changes = compared.mapInArrow(_mark_changes, "row bigint, marked boolean, site string, path string, "
+                                  f"lines {line}, before bigint, change int")
+    # Copies that follow each other form a group, which shows its last page to the three groups behind it and its first
+    # page to the three before.
+    grouped = materialise(running_totals(changes, ["site"], ["before"], "change", "changes").withColumn(
+        "group", F.col("changes") + F.col("change")), "page-groups")
+    shown = F.struct("path", F.col("lines.hash").alias("hashes"))
+    ends = grouped.groupBy("site", "group").agg(F.min_by(shown, "before").alias("first"), F.max_by(shown, "before").alias("last"))
+    sent = F.array(*[F.struct((F.col("group") + side * steps).alias("group"), F.lit(steps).alias("steps"),
+                              F.lit(side).alias("side"), F.col(f"{page}.path"), F.col(f"{page}.hashes"))
+                     for side, page in ((1, "last"), (-1, "first")) for steps in (1, 2, 3)])
+    near = ends.select("site", F.inline(sent)).groupBy("site", "group").agg(
+        F.collect_list(F.struct("steps", "side", "path", "hashes")).alias("near"))
+    return grouped.join(near, ["site", "group"]).select("row", "marked", "path", "lines", "near").mapInArrow(
+        _difference, "row bigint, shared array<int>")
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
@@ -202,36 +248,15 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
 
     White space inside a block becomes one space, and character references are
     decoded.  NULL or empty markup gives an empty text.  A page whose host has
-    no other unmarked page keeps all its lines; pages without a URL form a
-    host of their own.  Repeated rows are each extracted.  ``run_pages`` bounds
-    how many pages of a host one task compares at a time, not the result.
+    no other page (or fewer than three, if it names its article) keeps all its lines; pages without a URL form a host of their
+    own.  Repeated rows are each extracted.  ``run_pages`` bounds how many pages
+    of a host one task compares at a time, not the result.
     """
     kind = pages.schema[key].dataType.simpleString()
     scanned = materialise(pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"), F.col(html))
-                          .mapInArrow(_scan, f"key {kind}, url string, lines array<string>, settled boolean"), "pages")
-    host, path = (F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)([^?#]*)", part), F.lit(""))
-                  for part in (1, 2))
-    unmarked = scanned.where("not settled").select(
-        "key", "url", F.lower(host).alias("host"), path.alias("path"), "lines", F.lit(1).alias("one"))
-    # Pages are compared inside runs of a host's pages in path order; a run also receives the page before it.
-    own, next_page = (F.floor((F.col("before") + step) / run_pages) for step in (0, 1))
-    ordered = running_totals(unmarked, ["host"], ["path", "url", "key"], "one").withColumn(
-        "run", F.explode(F.array_distinct(F.array(own, next_page))))
-    columns = ["key", "url", "host", "path", "lines", "before"]
-    compared = ordered.select(*columns, F.lag("lines").over(Window.partitionBy("host", "run").orderBy("before")).alias(
-        "previous"), (F.col("run") == own).alias("own")).where("own").select(*columns, "previous")
-    changes = compared.mapInArrow(_mark_changes, f"key {kind}, url string, host string, path string, "
-                                  "lines array<string>, before bigint, change int")
-    # Copies that follow each other form a group; its nearest other pages are the last one before and the first behind.
-    grouped = running_totals(changes, ["host"], ["before"], "change", "changes").withColumn(
-        "group", F.col("changes") + F.col("change"))
-    paired = grouped
-    for side, step, pick in (("lag", 1, F.max_by), ("lead", -1, F.min_by)):
-        ends = grouped.groupBy("host", (F.col("group") + step).alias("group")).agg(
-            pick(F.struct("path", "lines"), "before").alias(side))
-        paired = paired.join(ends, ["host", "group"], "left")
-    cleaned = paired.select("key", "url", "path", "lines", "lag.path", "lag.lines", "lead.path", "lead.lines").toDF(
-        "key", "url", "path", "lines", "path_lag", "lines_lag", "path_lead", "lines_lead").mapInArrow(
-        _difference, f"key {kind}, url string, lines array<string>")
-    return scanned.where("settled").select("key", "url", "lines").union(cleaned).select(
-        F.col("key").alias(key), "url", F.array_join("lines", "\n\n").alias("text"))
+                          .mapInArrow(_scan, f"key {kind}, url string, lines array<string>, marked boolean")
+                          .withColumn("row", F.monotonically_increasing_id()), "pages")
+    template = materialise(_template_of(scanned, run_pages), "page-templates")
+    own = F.filter("lines", lambda line, i: ~F.array_contains(F.coalesce("shared", F.array().cast("array<int>")), i))
+    return scanned.join(broadcast_if_bounded(template), "row", "left").select(
+        F.col("key").alias(key), "url", F.array_join(own, "\n\n").alias("text"))

@@ -1,4 +1,4 @@
-from strata.llm.html_text import common_lines, main_text, page_blocks, without_template
+from strata.llm.html_text import common_lines, main_text, page_blocks, template_lines
 
 # Made up for the test: a page with every kind of furniture around and inside its article.
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; x</title><style>p{}</style><script>var t="</p>";</script></head>
@@ -32,9 +32,37 @@ def test_common_lines_is_a_longest_common_subsequence():
     assert common_lines([], ["x"]) == set()
 
 
-def test_copies_are_not_taken_for_a_template():
-    assert without_template(["menu", "a long article text"], ["menu", "another long article"]) == ["a long article text"]
-    assert without_template(["menu", "a long article text"], ["menu", "a long article text"]) == ["menu", "a long article text"]
+def test_names_count_only_as_a_whole():
+    furniture = ["notice", "alert", "user-comments", "advertisement-block", "sidebar-left", "share_buttons", "site-footer"]
+    topics = ["search-results-explained", "commentary", "related-work", "social-impact", "has-sidebar", "main-content"]
+    for around in ("<article>%s</article>", "<div>%s</div>"):
+        parts = "".join(f'<div class="{name}">{name}</div>' for name in furniture + topics)
+        assert page_blocks(around % (parts + '<div id="comments">Nice</div><h2 id="notice">N</h2>'))[0] == topics + ["N"]
+
+
+def test_template_lines_stand_on_all_neighbours_in_order():
+    assert template_lines([1, 2, 3, 4], [[1, 9, 3, 4], [1, 3, 8]]) == [0, 2]
+    assert template_lines([1, 2], [[2, 1]]) in ([0], [1])
+    assert template_lines([1, 2], []) == []
+
+
+def _texts(spark, rows, **options):
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    return {r.page_id: r.text for r in main_text(pages, **options).collect()}
+
+
+def test_repeated_notices_leave_articles_and_quotes_stay(spark):
+    quote = "<p>A paragraph that two neighbours quote"
+    rows = [(i, f"http://h.example/{i}", f"<article><p>Read our new terms<p>Story {i} of its own{quote * (i in (3, 4))}</article>")
+            for i in range(7)]
+    assert _texts(spark, rows) == {
+        i: f"Story {i} of its own" + "\n\nA paragraph that two neighbours quote" * (i in (3, 4)) for i in range(7)}
+
+
+def test_short_articles_in_a_large_template_lose_it(spark):
+    menu = "".join(f"<p>Entry {i} of a long menu" for i in range(12))
+    assert _texts(spark, [(i, f"http://h.example/{i}", f"{menu}<p>Short piece of news, number {i}{i}") for i in range(4)]) == {
+        i: f"Short piece of news, number {i}{i}" for i in range(4)}
 
 
 def test_unmarked_pages_lose_lines_shared_with_the_nearest_url(spark):
