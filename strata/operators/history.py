@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_bounded
+from strata.operators.joins import broadcast_or_shuffle
 
 
 def derive_end_dates(df: DataFrame, key: str, start: str, end: str,
@@ -90,14 +90,14 @@ def join_as_of(rows: DataFrame, key: Column, day: str, versions: DataFrame, vers
     cover, and rows join on (key, month) before the exact test, so a product
     with many versions never pairs every row with every version, and one with
     many rows is spread over its months.  The exploded versions are broadcast
-    when proven small, so the rows are then not shuffled at all.  Adds
+    when proven small, so the rows are then not shuffled at all, and never otherwise.  Adds
     ``columns`` of the version, NULL where none is valid.
     """
     last = F.lit(rows.agg(F.max(day)).first()[0] or dt.date(1900, 1, 1))
     upto = F.least(F.coalesce(F.col(end), last), last)
     low, high = _month_index(F.col(start)), _month_index(upto)
     months = F.when((F.col(start) <= upto) & (low <= high), F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
-    spread = broadcast_if_bounded(versions.where(F.col(start).isNotNull()).select(
+    spread = broadcast_or_shuffle(versions.where(F.col(start).isNotNull()).select(
         version_key.alias("__vk"), F.col(start).alias("__vs"), F.col(end).alias("__ve"), *columns,
         F.explode(months).alias("__vm")))
     keyed = rows.withColumns({"__jk": key, "__m": _month_index(F.col(day))})

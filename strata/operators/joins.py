@@ -52,6 +52,17 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *,
     return F.broadcast(df) if found["n"] <= max_rows and (found["size"] or 0) <= max_bytes else df
 
 
+def broadcast_or_shuffle(df: DataFrame) -> DataFrame:
+    """Hint a broadcast when ``df`` is proven small, else a shuffle join.
+
+    The planner judges a table by the files it comes from, which says little
+    once its rows have been exploded.  Naming the shuffle join keeps it from
+    broadcasting a table that is too large for that.
+    """
+    bounded = broadcast_if_bounded(df)
+    return df.hint("merge") if bounded is df else bounded
+
+
 def enrich_left(df: DataFrame, key: str | Column, *lookups: tuple[DataFrame, str], string_key: bool = True) -> DataFrame:
     """Left equi-join lookups, each given with its key column, onto the same key of a master table.
 
@@ -64,7 +75,7 @@ def enrich_left(df: DataFrame, key: str | Column, *lookups: tuple[DataFrame, str
     for lookup, lookup_key in lookups:
         side = lookup.select((join_key(lookup_key) if string_key else F.col(lookup_key)).alias("__jk"),
                              *[c for c in lookup.columns if c != lookup_key])
-        out = out.join(broadcast_if_bounded(side), "__jk", "left")
+        out = out.join(broadcast_or_shuffle(side), "__jk", "left")
     return out.drop("__jk")
 
 
@@ -107,7 +118,7 @@ def salted_left_join(big: DataFrame, small: DataFrame, key: str, hot: dict | Non
         F.pmod(any_task, salts.cast("bigint"))))
     salted_small = small.where(F.col(key).isNotNull()).withColumn(
         "__salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts.cast("bigint") - 1)))
-    return salted_big.join(salted_small, [key, "__salt"], "left").drop("__salt")
+    return salted_big.join(salted_small.hint("merge"), [key, "__salt"], "left").drop("__salt")
 
 
 def left_lookup(big: DataFrame, small: DataFrame, key: str, counted: tuple[DataFrame, Column] | None = None) -> DataFrame:

@@ -228,3 +228,16 @@ def test_few_wide_rows_are_not_broadcast(spark):
     assert broadcast_if_bounded(wide, 39) is wide
     assert broadcast_if_bounded(wide, 40, max_bytes=60_000) is not wide
     assert broadcast_if_bounded(wide.limit(0), 0, max_bytes=0) is not wide
+
+
+def test_versions_that_are_no_small_table_are_not_broadcast(spark, monkeypatch):
+    from strata.operators import joins
+    from strata.operators.history import join_as_of
+    versions = spark.sql("VALUES ('A', 1, DATE'2020-01-01', DATE'2020-06-30'), ('A', 2, DATE'2020-07-01', NULL) "
+                         "AS versions(product, version, start, end)")
+    sold = spark.createDataFrame([("A", dt.date(2020, 6, 30)), ("A", dt.date(2024, 1, 1)), ("B", dt.date(2024, 1, 1))],
+                                 "sold string, day date")
+    monkeypatch.setattr(joins.broadcast_if_bounded, "__defaults__", (0,))
+    found = join_as_of(sold, F.col("sold"), "day", versions, F.col("product"), "start", "end", ["version"])
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.version or 0 for r in found.collect()) == [0, 1, 2]
