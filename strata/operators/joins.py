@@ -184,9 +184,12 @@ def orphans_not_in(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column)
 def unmatched(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column) -> DataFrame:
     """Rows of ``df`` with a NULL key or a key no reference row has (``LEFT JOIN ... IS NULL``).
 
-    The distinct reference keys are broadcast when proven small.
+    The distinct keys of ``df`` are compared with the reference first, which
+    moves a key once per task however many rows have it.  The rows are then
+    picked by the keys without a match, which are few in a sound table and
+    broadcast if so, instead of being shuffled whole.
     """
+    known = ref.select(ref_key.alias("__rk")).where(F.col("__rk").isNotNull()).distinct()
+    absent = df.select(key.alias("__rk")).distinct().join(broadcast_or_shuffle(known), "__rk", "left_anti").checkpoint()
     probe = df.withColumn("__pk", key)
-    keys = broadcast_if_bounded(
-        ref.select(ref_key.alias("__rk")).where(F.col("__rk").isNotNull()).distinct())
-    return probe.join(keys, F.col("__pk") == F.col("__rk"), "left_anti").drop("__pk")
+    return probe.join(broadcast_or_shuffle(absent), F.col("__pk").eqNullSafe(F.col("__rk")), "left_semi").drop("__pk")

@@ -241,3 +241,13 @@ def test_versions_that_are_no_small_table_are_not_broadcast(spark, monkeypatch):
     found = join_as_of(sold, F.col("sold"), "day", versions, F.col("product"), "start", "end", ["version"])
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.version or 0 for r in found.collect()) == [0, 1, 2]
+
+
+def test_rows_are_not_shuffled_to_find_the_few_without_a_match(spark, monkeypatch):
+    from strata.operators import joins
+    known = spark.createDataFrame([(i,) for i in range(50)], "r int")
+    rows = spark.createDataFrame([(i % 50, i) for i in range(300)] + [(99, 1), (99, 1), (None, 2)], "k int, v int")
+    monkeypatch.setattr(joins.broadcast_if_bounded, "__defaults__", (10,))
+    found = unmatched(rows, F.col("k"), known, F.col("r"))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((tuple(r) for r in found.collect()), key=repr) == [(99, 1), (99, 1), (None, 2)]
