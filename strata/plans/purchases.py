@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +64,71 @@ def purchase_sequences(sales: DataFrame, min_share: float = 0.05) -> DataFrame:
         triples.join(pairs.withColumnRenamed("customers", "before"), ["product_1", "product_2"]).select(*names, *shares))
 
 
+def best_products(customers: DataFrame, products: DataFrame, top: int, block: int = 100_000) -> DataFrame:
+    """(id, place, product, score): the ``top`` products of each customer by the product of their factors.
+
+    Both tables hold ``id`` and ``features``.  No score exceeds the length of
+    the customer's factors times that of the product's.  Products are therefore
+    tried from the longest factors to the shortest, and a customer is finished
+    as soon as no later product can enter the list.  The result is that of
+    trying all pairs.  Tasks get one ``block`` of products at a time.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    placed = surrogate_key(products.select((-length).alias("order"), "id", "features"), "nth", ["order", "id"]).checkpoint()
+    n_products = placed.count()
+    left = customers.select("id", "features", F.array().cast("array<int>").alias("products"),
+                            F.array().cast("array<float>").alias("scores"), F.lit(False).alias("finished"))
+    finished = []
+    for start in range(0, n_products, block):
+        rows = placed.where((F.col("nth") > start) & (F.col("nth") <= start + block)).orderBy("nth").collect()
+        ids = np.array([r.id for r in rows], np.int32)
+        factors = np.array([r.features for r in rows], np.float32)
+        lengths = np.array([-r.order for r in rows])
+
+        def tried(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for i in range(0, len(batch), 2048):
+                    yield _try_products(batch.iloc[i:i + 2048], ids, factors, lengths, top)
+
+        scored = left.mapInPandas(tried, left.schema).checkpoint()
+        finished.append(scored if start + block >= n_products else scored.where("finished"))
+        left = scored.where("NOT finished")
+        if left.isEmpty():
+            break
+    found = reduce(DataFrame.unionByName, finished)
+    return found.select("id", F.posexplode(F.arrays_zip("products", "scores")).alias("place", "found")).select(
+        "id", "place", F.col("found.products").alias("product"), F.col("found.scores").alias("score"))
+
+
+def _try_products(customers: pd.DataFrame, ids: np.ndarray, factors: np.ndarray, lengths: np.ndarray,
+                  top: int) -> pd.DataFrame:
+    """Merge the products, longest factors first, into each customer's best list."""
+    own = np.stack(customers["features"].to_numpy()).astype(np.float32)
+    reach = np.sqrt((own.astype(np.float64) ** 2).sum(1)) * (1 + 1e-5)  # room for rounding
+    best = np.full((len(own), top), -np.inf, np.float32)
+    chosen = np.full((len(own), top), -1, np.int32)
+    for i, (products, scores) in enumerate(zip(customers["products"], customers["scores"])):
+        best[i, :len(scores)], chosen[i, :len(scores)] = scores, products
+    active, start, step = np.arange(len(own)), 0, 256
+    while start < len(ids):
+        active = active[best[active, -1] < reach[active] * lengths[start]]
+        if not len(active):
+            break
+        part = slice(start, start + step)
+        # Added up factor by factor, as the model itself rounds its scores.
+        scores = sum(own[active, k, None] * factors[part, k] for k in range(factors.shape[1]))
+        scores = np.hstack([best[active], scores])
+        names = np.hstack([chosen[active], np.broadcast_to(ids[part], (len(active), len(ids[part])))])
+        first = np.argpartition(-scores, top - 1, axis=1)[:, :top]
+        first = np.take_along_axis(first, np.argsort(-np.take_along_axis(scores, first, 1), axis=1, kind="stable"), 1)
+        best[active], chosen[active] = np.take_along_axis(scores, first, 1), np.take_along_axis(names, first, 1)
+        start, step = start + step, min(2 * step, 4096)
+    finished = best[:, -1] >= reach * lengths[-1]
+    return pd.DataFrame({"id": customers["id"].to_numpy(), "features": customers["features"].to_numpy(),
+                         "products": [c[c >= 0] for c in chosen], "scores": [b[c >= 0] for b, c in zip(best, chosen)],
+                         "finished": finished})
+
+
 def product_recommendations(sales: DataFrame, at: dt.date, until: dt.date, top: int = 10) -> DataFrame:
     """The ``top`` products that each customer is likeliest to buy next, learned from all purchases before ``at``.
 
@@ -84,9 +153,9 @@ def product_recommendations(sales: DataFrame, at: dt.date, until: dt.date, top:
         return sales.sparkSession.createDataFrame([], schema)
     model = ALS(userCol="customer_id_number", itemCol="product_number", ratingCol="days", implicitPrefs=True, rank=4,
                 regParam=0.5, alpha=1.0, maxIter=10, seed=7).fit(learned)
-    best = model.recommendForAllUsers(top).select("customer_id_number", F.posexplode("recommendations").alias("place", "found"))
-    return (best.select("customer_id_number", (F.col("place") + 1).alias("rank"), "found.product_number",
-                        F.col("found.rating").cast("double").alias("score"))
+    best = best_products(model.userFactors, model.itemFactors, top)
+    return (best.select(F.col("id").alias("customer_id_number"), (F.col("place") + 1).alias("rank"),
+                        F.col("product").alias("product_number"), F.col("score").cast("double").alias("score"))
             .join(customers, "customer_id_number").join(broadcast_if_bounded(products), "product_number")
             .join(days.select("customer_id", "product", "bought"), ["customer_id", "product"], "left")
             .select("customer_id", "rank", F.col("product").alias("product_number"), "score",

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,23 @@ def test_recommendations_are_bought_as_often_as_best_sellers(spark):
     assert found.where("bought").count() >= 0.75 * hits
 
 
+def test_best_products_equal_all_pairs_without_trying_them(spark):
+    rng = np.random.default_rng(4)
+    own = rng.normal(1, 0.5, (300, 4)).astype(np.float32)
+    products = (rng.normal(1, 0.5, (3000, 4)) / np.arange(1, 3001)[:, None] ** 0.5).astype(np.float32)
+    frames = [spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(m)], "id int, features array<float>")
+              for m in (own, products)]
+    scores = own @ products.T
+    for block in (100_000, 700):
+        found = purchases.best_products(*frames, 10, block).collect()
+        assert len(found) == 3000
+        best = {(r.id, r.place): r.score for r in found}
+        assert all(r.score == pytest.approx(scores[r.id, r.product], rel=1e-5) for r in found)
+        assert np.allclose([[best[i, k] for k in range(10)] for i in range(300)], -np.sort(-scores, axis=1)[:, :10], rtol=1e-5)
+    few = purchases.best_products(frames[0], frames[1].where("id < 3"), 10).collect()
+    assert Counter(r.id for r in few) == {i: 3 for i in range(300)}
+
+
 def test_nothing_sold_gives_no_recommendations(spark):
     none = spark.createDataFrame([], SALES)
     assert purchases.product_recommendations(none, AT, UNTIL).count() == 0
