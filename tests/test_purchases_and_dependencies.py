@@ -131,3 +131,13 @@ def test_dependencies_equal_brute_force(spark, tolerance):
     assert all(r.n_rows == 203 for r in found)
     assert {(r.determinant, r.dependent): r.exceptions for r in found} == _rules(rows, "abcdef", int(203 * tolerance))
     assert dependencies(spark.createDataFrame([], "a int, b int")).count() == 0
+
+
+@pytest.mark.parametrize("rows_per_value", [15, 45])
+def test_dependencies_with_frequent_values_equal_brute_force(spark, rows_per_value):
+    rng = random.Random(5)
+    rows = [(rng.choice([1, 1, 1, 2, None]), rng.choice("xxxy"), rng.randrange(60), i // 3, (i // 3) % 7 if i % 50 else 9)
+            for i in range(300)]
+    found = dependencies(spark.createDataFrame(rows, "a int, b string, c bigint, d int, e int"), 0.03,
+                         rows_per_value=rows_per_value).collect()
+    assert {(r.determinant, r.dependent): r.exceptions for r in found} == _rules(rows, "abcde", 9)
