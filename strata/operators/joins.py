@@ -181,14 +181,33 @@ def orphans_not_in(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column)
             .drop("__pk"))
 
 
+def outside_reference(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column) -> Column | None:
+    """Whether a row's key is NULL or no reference row has it, if the reference keys are integers without a gap.
+
+    Surrogate keys are, and their first and last then tell all others.  None
+    if there is a gap or no key.
+    """
+    if not all(isinstance(t.select(k).schema[0].dataType, (T.IntegerType, T.LongType)) for t, k in ((df, key), (ref, ref_key))):
+        return None
+    known = ref.select(ref_key.cast("bigint").alias("k")).where("k IS NOT NULL").distinct()
+    found = known.agg(F.count("k").alias("n"), F.min("k").alias("first"), F.max("k").alias("last")).first()
+    if not found["n"] or found["last"] - found["first"] + 1 != found["n"]:
+        return None
+    return key.isNull() | ~key.between(int(found["first"]), int(found["last"]))
+
+
 def unmatched(df: DataFrame, key: Column, ref: DataFrame, ref_key: Column) -> DataFrame:
     """Rows of ``df`` with a NULL key or a key no reference row has (``LEFT JOIN ... IS NULL``).
 
-    The distinct keys of ``df`` are compared with the reference first, which
+    If the reference keys have no gap, their range picks the rows and none is
+    moved.  Else the distinct keys of ``df`` are compared with the reference first, which
     moves a key once per task however many rows have it.  The rows are then
     picked by the keys without a match, which are few in a sound table and
     broadcast if so, instead of being shuffled whole.
     """
+    outside = outside_reference(df, key, ref, ref_key)
+    if outside is not None:
+        return df.where(outside)
     known = ref.select(ref_key.alias("__rk")).where(F.col("__rk").isNotNull()).distinct()
     absent = df.select(key.alias("__rk")).distinct().join(broadcast_or_shuffle(known), "__rk", "left_anti").checkpoint()
     probe = df.withColumn("__pk", key)

@@ -251,3 +251,14 @@ def test_rows_are_not_shuffled_to_find_the_few_without_a_match(spark, monkeypatc
     found = unmatched(rows, F.col("k"), known, F.col("r"))
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted((tuple(r) for r in found.collect()), key=repr) == [(99, 1), (99, 1), (None, 2)]
+
+
+def test_gap_free_reference_keys_pick_rows_by_their_range(spark):
+    known = spark.createDataFrame([(i,) for i in range(1, 6)] + [(3,), (None,)], "r bigint")
+    rows = spark.createDataFrame([(0, 1), (1, 2), (5, 3), (6, 4), (6, 4), (None, 5)], "k bigint, v int")
+    missing = [(0, 1), (6, 4), (6, 4), (None, 5)]
+    found = unmatched(rows, F.col("k"), known, F.col("r"))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((tuple(r) for r in found.collect()), key=repr) == sorted(missing, key=repr)
+    with_gap = unmatched(rows, F.col("k"), known.where("r <> 3 OR r IS NULL"), F.col("r"))
+    assert sorted((tuple(r) for r in with_gap.collect()), key=repr) == sorted(missing, key=repr)
