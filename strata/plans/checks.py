@@ -19,7 +19,7 @@ from strata.functions.dates import is_invalid_int_date
 from strata.functions.measures import measure_violation
 from strata.functions.text import join_key, prefer, strip_chars
 from strata.operators import quality as q
-from strata.operators.joins import orphans_not_in, unmatched
+from strata.operators.joins import orphans_not_in, outside_reference, unmatched
 from strata.plans.gold import current_products, enriched_customers
 from strata.plans.silver import AS_OF
 
@@ -262,5 +262,15 @@ def bronze_quality_suite(spark: SparkSession, bronze: Tables, silver: Tables,
 
 def gold_integration_suite(spark: SparkSession, silver: Tables, gold: Tables,
                            folder: str) -> DataFrame:
+    """Run every gold check; store each one's rows below ``folder``.
+
+    The facts that lack a customer or a product are materialised once, and both
+    fact checks pick their rows from them, so the fact is built once.
+    """
+    fact = gold["fact_sales"]
+    missing = [outside_reference(fact, F.col(key), gold[dim], F.col(key))
+               for dim, key in (("dim_customers", "customer_key"), ("dim_products", "product_key"))]
+    if all(m is not None for m in missing):
+        gold = {**gold, "fact_sales": fact.where(missing[0] | missing[1]).checkpoint()}
     return run_suite(spark, {n: (lambda f=f: f(silver, gold))
                              for n, f in GOLD_CHECKS.items()}, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from support import rows_of, sf_dir
 from strata.plans import checks, jobs
+from strata.plans.gold import build_gold
 
 
 def test_bronze_suite_counts_equal_each_check(spark):
@@ -36,3 +37,19 @@ def test_refresh_counts_equal_table_jobs(spark):
         {t: n for (layer, t), n in want.items() if layer == "silver"}
     assert dict(rows_of(jobs.publish_gold(spark, folder))) == \
         {t: n for (layer, t), n in want.items() if layer == "gold"}
+
+
+def test_gold_suite_builds_the_fact_once(spark, tmp_path):
+    silver = jobs._silver(spark, sf_dir("odd"))
+    gold = build_gold(silver)
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    rows = gold["fact_sales"].count()
+    gold["fact_sales"] = gold["fact_sales"].mapInArrow(counted, gold["fact_sales"].schema)
+    checks.gold_integration_suite(spark, silver, gold, str(tmp_path / "findings"))
+    assert built.value == rows
