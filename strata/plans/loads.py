@@ -137,12 +137,9 @@ def delivery_to_gold(spark: SparkSession, base: Tables, lines: DataFrame, store:
     replaces its previous version, so a repeated run changes nothing.
     """
     load_silver(spark, merge_bronze(store, base, keep_deliveries(store, lines)), store)
-    publish_gold(spark, store)
-    flat = gold.fact_sales(
-        store.read("silver", "crm_sales_details"), store.read("gold", "dim_products"),
-        store.read("gold", "dim_customers"), ("product_number", "product_name", "category", "subcategory"),
-        ("customer_id", "country", "gender"))
-    return flat.select("order_number", "order_date", "product_number", "product_name", "category", "subcategory",
+    publish_gold(spark, store, flat_columns=(
+        ("product_number", "product_name", "category", "subcategory"), ("customer_id", "country", "gender")))
+    return store.read("gold", "flat_sales").select("order_number", "order_date", "product_number", "product_name", "category", "subcategory",
                        "customer_id", "country", "gender", "sales_amount", "quantity")
 
 
@@ -219,9 +216,14 @@ def read_layer(store: TableStore, layer: str, tables: list[str]) -> Tables:
 
 def publish_gold(spark: SparkSession, store: TableStore, run_id: str | None = None,
                  on_table: Callable[[str, str, float], None] | None = None,
+                 flat_columns: tuple[tuple[str, ...], tuple[str, ...]] | None = None,
                  **key_options) -> DataFrame:
     """Store both dimensions, build the fact from the stored dimensions, store it,
     and publish the three tables as named views.  Returns ``view_name, row_count``.
+
+    ``flat_columns`` names attributes of the product and of the customer.  The
+    fact is then stored with them as ``flat_sales`` first and taken from there,
+    so the sales are joined with the dimensions only once.
     """
     s = read_layer(store, "silver", SILVER_STEPS)
     dimensions = [
@@ -231,10 +233,16 @@ def publish_gold(spark: SparkSession, store: TableStore, run_id: str | None = No
             s["crm_prd_info"], s["erp_px_cat_g1v2"], **key_options)),
     ]
     _write_tables(store, "gold", dimensions, run_id, on_table, parallelism=2)
-    fact = [("fact_sales", lambda: gold.fact_sales(
-        s["crm_sales_details"], store.read("gold", "dim_products"),
-        store.read("gold", "dim_customers")))]
-    _write_tables(store, "gold", fact, run_id, on_table, parallelism=1)
+    def fact(*attributes: tuple[str, ...]) -> DataFrame:
+        return gold.fact_sales(s["crm_sales_details"], store.read("gold", "dim_products"),
+                               store.read("gold", "dim_customers"), *attributes)
+
+    steps = [("fact_sales", fact)]
+    if flat_columns:
+        attributes = [c for columns in flat_columns for c in columns]
+        steps = [("flat_sales", lambda: fact(*flat_columns)),
+                 ("fact_sales", lambda: store.read("gold", "flat_sales").drop(*attributes))]
+    _write_tables(store, "gold", steps, run_id, on_table, parallelism=1)
     for view in GOLD_VIEWS:
         store.publish_view("gold", view)
     return _count_rows(spark, [(v, store.read("gold", v)) for v in GOLD_VIEWS],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from support import sf_dir
 from strata.plans import jobs, loads, merges, reports, silver
 from strata.sources import extracts
 from strata.sources.schemas import BRONZE
@@ -80,3 +81,11 @@ def test_bronze_loads_from_a_folder_of_files(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "w"))
     assert [tuple(r) for r in store.read("bronze", "erp_px_cat_g1v2").collect()] == [("AB_CD", "Bikes", "Road", "Yes")]
     assert [r.file_name for r in store.read("reports", "unknown_files").collect()] == ["erp/other.csv"]
+
+
+def test_flat_sales_are_joined_once_and_read_back(spark, tmp_path):
+    flat = jobs.delivery_to_gold(spark, sf_dir("sf0.001"), str(tmp_path / "warehouse"))
+    assert "Join" not in flat._jdf.queryExecution().executedPlan().toString()
+    fact = TableStore(spark, str(tmp_path / "warehouse")).read("gold", "fact_sales")
+    assert fact.columns == jobs.fact_sales(spark, sf_dir("sf0.001")).columns
+    assert fact.count() == flat.count() > 0
