@@ -22,6 +22,19 @@ from strata.functions.text import join_key
 BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_BYTES = 64 << 20
 
+# Rows that one task of a shuffle sorts in memory, about.
+ROWS_PER_TASK = 500_000
+
+
+def shuffle_tasks(df: DataFrame, rows: int) -> int:
+    """Tasks that share ``rows`` rows so that the memory of each stays the same however many rows there are.
+
+    Never fewer than ``spark.sql.shuffle.partitions``.  Spark merges small
+    partitions by their compressed bytes, which for narrow rows puts millions
+    into one task; it leaves a number alone that ``repartition`` is given.
+    """
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_TASK))
+
 
 def _width(value: Column, kind: T.DataType) -> Column:
     """Bytes that a value takes in memory, about."""

@@ -65,24 +65,29 @@ def _struct_literal(row, key_type) -> Column:
 def surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
                   rows_per_bucket: int = 1_000_000, max_buckets: int = 2048,
                   sample_per_bucket: int = 30, chunk_rows: int = 1_000_000,
-                  seed: int = 17) -> DataFrame:
+                  seed: int = 17, unique: bool = False) -> DataFrame:
     """Prepend ``name``: 1..N over all rows ordered by ``order_by`` and then the
     remaining columns, ascending, NULLs first (binary string order).
 
     Rows identical in every column are interchangeable, so their keys are
-    consecutive and which copy gets which key does not matter.
+    consecutive and which copy gets which key does not matter.  ``unique`` says
+    that no two rows are identical, as after a grouping; they are then not
+    held in memory a second time to collapse them.
     """
     cols = list(df.columns)
     sort_cols = list(order_by) + [c for c in cols if c not in order_by]
 
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
-    chunked = (collapsed
-               .withColumn(_CHUNK, F.explode(F.sequence(
-                   F.lit(0).cast("bigint"),
-                   F.floor((F.col(_COPIES) - 1) / chunk_rows).cast("bigint"))))
-               .withColumn(_LEN, F.least(F.lit(chunk_rows).cast("bigint"),
-                                         F.col(_COPIES) - F.col(_CHUNK) * chunk_rows))
-               .drop(_COPIES))
+    if unique:
+        chunked = df.select("*", F.lit(0).cast("bigint").alias(_CHUNK), F.lit(1).cast("bigint").alias(_LEN))
+    else:
+        collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+        chunked = (collapsed
+                   .withColumn(_CHUNK, F.explode(F.sequence(
+                       F.lit(0).cast("bigint"),
+                       F.floor((F.col(_COPIES) - 1) / chunk_rows).cast("bigint"))))
+                   .withColumn(_LEN, F.least(F.lit(chunk_rows).cast("bigint"),
+                                             F.col(_COPIES) - F.col(_CHUNK) * chunk_rows))
+                   .drop(_COPIES))
     order_cols = sort_cols + [_CHUNK]
     # Materialise the collapsed rows once: the boundary sample and the
     # numbering both read them, and recomputing upstream joins is costly.  The

@@ -15,7 +15,7 @@ from strata.functions.dates import int_to_date, is_invalid_int_date, month_start
 from strata.functions.measures import amount_needs_repair, price_needs_repair
 from strata.functions.text import join_key
 from strata.operators.history import join_as_of
-from strata.operators.joins import left_lookup
+from strata.operators.joins import left_lookup, shuffle_tasks
 from strata.operators.keys import surrogate_key
 from strata.operators.profile import approx_distinct_by
 
@@ -227,7 +227,8 @@ def late_orders(sales: DataFrame, neighbours: int = 32, min_days: int = 14) -> D
 
     Orders are numbered without a single-task window and cut into blocks; each
     block also receives the orders next to it, so every order sees all its
-    neighbours and no group can outgrow its block.
+    neighbours and no group can outgrow its block.  The blocks are dealt to as
+    many tasks as the number of lines asks for.
 
     Returns ``sls_ord_num, order_date, neighbour_median_date, days_early, lines``.
     """
@@ -237,13 +238,15 @@ def late_orders(sales: DataFrame, neighbours: int = 32, min_days: int = 14) -> D
               .agg(F.max("sls_order_dt").alias("order_date"), F.count(F.lit(1)).alias("lines"))
               .select(F.length(digits).alias("__length"), digits.alias("__digits"), "sls_ord_num", "order_date",
                       "lines"))
-    placed = surrogate_key(orders, "__place", ["__length", "__digits", "sls_ord_num"])
+    placed = surrogate_key(orders, "__place", ["__length", "__digits", "sls_ord_num"], unique=True).drop(
+        "__length", "__digits")
     size = 64 * neighbours
     own = F.floor(F.col("__place") / size)
     blocks = F.array_distinct(F.array(own, F.floor((F.col("__place") - neighbours) / size),
                                       F.floor((F.col("__place") + neighbours) / size)))
     around = Window.partitionBy("__block").orderBy("__place").rowsBetween(-neighbours, neighbours)
-    dated = placed.withColumn("__block", F.explode(blocks)).withColumn(
+    dealt = placed.withColumn("__block", F.explode(blocks)).repartition(shuffle_tasks(sales, sales.count()), "__block")
+    dated = dealt.withColumn(
         "__median", F.percentile_approx(F.unix_date("order_date"), 0.5, 10_000).over(around))
     early = F.col("__median") - F.unix_date("order_date")
     return (dated.where((F.col("__block") == own) & (early > min_days))

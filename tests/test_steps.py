@@ -45,3 +45,21 @@ def test_late_orders_see_their_neighbours(spark):
                                   "sls_ord_num string, sls_order_dt date")
     found = reports.late_orders(sales).collect()
     assert {int(r.sls_ord_num[2:]) - first for r in found} == late
+
+
+def test_late_orders_share_tasks_by_rows(spark, monkeypatch):
+    from strata.operators import joins
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100, raising=False)
+    # Made up for the test: one order a day, all in time.
+    sales = spark.range(4000).select(F.concat(F.lit("SO"), F.col("id") + 1).alias("sls_ord_num"),
+                                     F.date_from_unix_date(F.col("id").cast("int")).alias("sls_order_dt"))
+    assert reports.late_orders(sales, neighbours=1).rdd.getNumPartitions() == 40
+
+
+def test_unique_rows_are_numbered_alike(spark):
+    from strata.operators.keys import surrogate_key
+    rows = spark.range(500).select((F.col("id") * 7 % 500).alias("a"), F.col("id").alias("b"))
+    want = [(i + 1, i) for i in range(500)]
+    for size in (1000, 60):
+        got = surrogate_key(rows, "k", ["a"], rows_per_bucket=size, unique=True).select("k", "a").collect()
+        assert sorted(tuple(r) for r in got) == want
