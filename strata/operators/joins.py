@@ -104,24 +104,33 @@ def hot_keys(df: DataFrame, key: str | Column, share: float = 0.01, tracked: int
     so no sample and no second pass is needed.  At most ``1 / share`` keys can
     qualify, so what is collected is bounded.
     """
+    return _counted_keys(df, key, share, tracked)[0]
+
+
+def _counted_keys(df: DataFrame, key: str | Column, share: float, tracked: int = 10_000) -> tuple[dict, int]:
+    """What ``hot_keys`` returns, and the number of all rows."""
     top = max(1, int(1 / share) + 1)
-    row = (df.select(_c(key).alias("key")).where("key IS NOT NULL")
-           .agg(F.expr(f"approx_top_k(key, {top}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    row = (df.select(_c(key).alias("key"))
+           .agg(F.expr(f"approx_top_k(key, {top}, {tracked}) FILTER (WHERE key IS NOT NULL)").alias("top"),
+                F.count("key").alias("n"), F.count(F.lit(1)).alias("rows"))
            .first())
-    return {t["item"]: t["count"] / row["n"] for t in row["top"] or [] if t["count"] >= share * row["n"]}
+    return {t["item"]: t["count"] / row["n"] for t in row["top"] or [] if t["count"] >= share * row["n"]}, row["rows"]
 
 
-def salted_left_join(big: DataFrame, small: DataFrame, key: str, hot: dict | None = None) -> DataFrame:
+def salted_left_join(big: DataFrame, small: DataFrame, key: str,
+                     counted: tuple[DataFrame, Column] | None = None) -> DataFrame:
     """Left equi-join on ``key`` that spreads hot and NULL keys of ``big`` over many tasks.
 
     A hot key gets as many salts as its share of the rows would fill average
     partitions; its rows are dealt to them by a hash of the whole row, and its
     rows in ``small`` are copied once per salt.  NULL keys match nothing, so
-    they go anywhere.  ``hot`` gives the keys' shares when a table upstream of
-    ``big`` has been counted already.
+    they go anywhere.  ``counted`` names a table upstream of ``big``, and its
+    column, to count the keys in.  The number of rows found there sets the
+    number of tasks, so none has to sort more of them as the table grows.
     """
-    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(big, key, max(0.001, 1 / partitions)) if hot is None else hot
+    shares, rows = _counted_keys(*(counted or (big, key)), 0.001)
+    partitions = shuffle_tasks(big, rows)
+    hot = {k: s for k, s in shares.items() if s >= 1 / partitions}
     any_task = F.xxhash64(*[F.col(c) for c in big.columns])
     salts = F.lit(1)
     if hot:
@@ -131,7 +140,8 @@ def salted_left_join(big: DataFrame, small: DataFrame, key: str, hot: dict | Non
         F.pmod(any_task, salts.cast("bigint"))))
     salted_small = small.where(F.col(key).isNotNull()).withColumn(
         "__salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts.cast("bigint") - 1)))
-    return salted_big.join(salted_small.hint("merge"), [key, "__salt"], "left").drop("__salt")
+    dealt = salted_big.repartition(partitions, key, "__salt")
+    return dealt.join(salted_small.hint("merge"), [key, "__salt"], "left").drop("__salt")
 
 
 def left_lookup(big: DataFrame, small: DataFrame, key: str, counted: tuple[DataFrame, Column] | None = None) -> DataFrame:
@@ -143,9 +153,7 @@ def left_lookup(big: DataFrame, small: DataFrame, key: str, counted: tuple[DataF
     bounded = broadcast_if_bounded(small)
     if bounded is not small:
         return big.join(bounded, key, "left")
-    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(*counted, max(0.001, 1 / partitions)) if counted else None
-    return salted_left_join(big, small, key, hot)
+    return salted_left_join(big, small, key, counted)
 
 
 def lookup_keys(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -170,6 +170,19 @@ def test_salted_join_equals_plain_join(spark):
     assert got == want
 
 
+def test_salted_join_shares_tasks_by_rows(spark, monkeypatch):
+    from strata.operators import joins
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100, raising=False)
+    big, small = spark.range(4000).selectExpr("id AS k", "id AS v"), spark.range(4000).selectExpr("id AS k", "-id AS w")
+    joined = joins.salted_left_join(big, small, "k")
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 4000
+    assert max(r["count"] for r in per_task) < 200
+    # Rows without a key take part too.
+    unknown = joins.salted_left_join(big.withColumn("k", F.lit(None).cast("bigint")), small, "k")
+    assert unknown.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
 def test_fact_lookup_without_broadcast_matches(spark, monkeypatch):
     from support import sf_dir
     from strata.operators import joins
